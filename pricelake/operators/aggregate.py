@@ -35,6 +35,32 @@ def monthly_mean(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, date: str = "
               .agg(F.count(F.col(value)).alias("n"), F.avg(value).alias(out)))
 
 
+def _year_spans(df: DataFrame, keys: Sequence[str], date: str, value: str) -> DataFrame:
+    seg = with_next(df, keys, date, value)
+    last_day = F.coalesce(F.date_sub(F.col("_next_date"), 1), F.col(date))
+    seg = seg.withColumn("_last", last_day).withColumn(
+        "year", F.explode(F.sequence(F.year(date), F.year("_last"))))
+    first_in_year = F.greatest(F.col(date), F.make_date(F.col("year"), F.lit(1), F.lit(1)))
+    last_in_year = F.least(F.col("_last"), F.make_date(F.col("year"), F.lit(12), F.lit(31)))
+    return seg.withColumn("_days", (F.datediff(last_in_year, first_in_year) + 1).cast("bigint"))
+
+
+def yearly_means(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, date: str = "obs_date",
+                 value: str = "value") -> DataFrame:
+    """Observed and calendar-weighted yearly means in a single aggregate.
+
+    Each observation's in-force span is split by year; the piece in the
+    observation's own year also counts it as an observed row.
+    """
+    own_year = F.col("year") == F.year(date)
+    return (_year_spans(df, keys, date, value)
+            .groupBy(*keys, "year")
+            .agg(F.count(F.when(own_year, F.col(value))).alias("n_observed"),
+                 F.sum("_days").alias("n_days"),
+                 F.avg(F.when(own_year, F.col(value))).alias("mean_observed"),
+                 (F.sum(F.col(value) * F.col("_days")) / F.sum("_days")).alias("mean_calendar")))
+
+
 def calendar_yearly_mean(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, date: str = "obs_date",
                          value: str = "value") -> DataFrame:
     """Mean over every calendar day, each observation weighted by the days it was in force.
@@ -44,14 +70,7 @@ def calendar_yearly_mean(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, date:
     one row per day, each in-force span is split by calendar year and weighted
     by its length, so the cost is one row per observation and year touched.
     """
-    seg = with_next(df, keys, date, value)
-    last_day = F.coalesce(F.date_sub(F.col("_next_date"), 1), F.col(date))
-    seg = seg.withColumn("_last", last_day).withColumn(
-        "year", F.explode(F.sequence(F.year(date), F.year("_last"))))
-    first_in_year = F.greatest(F.col(date), F.make_date(F.col("year"), F.lit(1), F.lit(1)))
-    last_in_year = F.least(F.col("_last"), F.make_date(F.col("year"), F.lit(12), F.lit(31)))
-    days = F.datediff(last_in_year, first_in_year) + 1
-    return (seg.withColumn("_days", days.cast("bigint"))
+    return (_year_spans(df, keys, date, value)
                .groupBy(*keys, "year")
                .agg(F.sum("_days").alias("n_days"),
                     (F.sum(F.col(value) * F.col("_days")) / F.sum("_days")).alias("mean_calendar")))
