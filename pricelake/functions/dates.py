@@ -24,7 +24,7 @@ MICROS_PER_DAY = 86_400_000_000
 def to_business_date(col: Column, formats: Sequence[str]) -> Column:
     """The first declared format that reads the whole trimmed text; none gives null."""
     text = F.trim(col)
-    return F.coalesce(*[F.try_to_date(text, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
 
 
 def local_date(ts: Column, tz: str | Column) -> Column:

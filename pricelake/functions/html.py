@@ -56,3 +56,32 @@ def first_element_text(body: Column, tag: str, css_class: str) -> Column:
     pattern = (rf"(?is)<{tag}\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?{css_class}(?:\s[^\"]*)?\"[^>]*>"
                rf"(.*?)</{tag}>")
     return F.nullif(F.regexp_extract(body, pattern, 1), F.lit(""))
+
+
+def element_text(body: Column, tag: str, css_class: str) -> Column:
+    """Text of the first element with the class: tags and comments removed, trimmed."""
+    inner = first_element_text(body, tag, css_class)
+    return F.trim(F.regexp_replace(F.regexp_replace(inner, r"(?s)<!--.*?-->", ""), r"<[^>]*>", ""))
+
+
+def first_table_rows(body: Column) -> Column:
+    """Cell texts of every complete row of the first table: ``array<array<string>>``."""
+    first = F.try_element_at(tables(body), F.lit(1))
+    return F.transform(rows(first), lambda r: cells(r))
+
+
+# Content of a div that holds no other div: text, comments and non-div tags.
+_FLAT_DIV = r"<div\b[^>]*>((?:[^<]|<(?!/?div\b))*)</div>"
+_FLAT_DIV_SKIP = r"<div\b[^>]*>(?:[^<]|<(?!/?div\b))*</div>"
+GRID_ROW = (r"(?is)<div\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?grid(?:\s[^\"]*)?\"[^>]*>"
+            r"((?:\s*" + _FLAT_DIV_SKIP + r")*)\s*</div>")
+
+
+def grid_rows(body: Column) -> Column:
+    """Inner markup of every complete grid row: a ``div.grid`` whose children are flat divs."""
+    return F.regexp_extract_all(body, F.lit(GRID_ROW), 1)
+
+
+def grid_cells(row: Column) -> Column:
+    """Raw inner markup of each child div of a grid row."""
+    return F.regexp_extract_all(row, F.lit("(?is)" + _FLAT_DIV), 1)

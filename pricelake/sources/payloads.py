@@ -64,8 +64,9 @@ def table_row_arrays(payloads: DataFrame, table_index: int = 0, keep: tuple[str,
 
 
 def json_array_at(body: Column, path: str) -> Column:
-    """Elements (compact JSON text) of the array at a path, or null when absent."""
-    return F.from_json(F.get_json_object(body, F.lit(path)), "array<string>")
+    """Elements (compact JSON text) of the array at a path, or null when absent or not an array."""
+    found = F.get_json_object(body, path)
+    return F.when(F.ltrim(found).startswith("["), F.from_json(found, "array<string>"))
 
 
 def json_records(payloads: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def xml_records(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .select("payload_id", *keep, "rec_pos",
                     F.col("_r._Date").alias("date_text"), F.col("_r._Id").alias("id"),
                     F.col("_r.Nominal").alias("nominal"), F.col("_r.Value").alias("value_text"),
-                    F.col("_r.VunitRate").alias("vunit_rate"), F.col("_r._Code").alias("code"),
+                    F.col("_r.VunitRate").alias("vunit_rate"), F.col("_r._Code").alias("metal_code"),
                     F.col("_r.Buy").alias("buy"), F.col("_r.Sell").alias("sell")))
 
 
