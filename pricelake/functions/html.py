@@ -71,8 +71,8 @@ def first_table_rows(body: Column) -> Column:
 
 
 # Content of a div that holds no other div: text, comments and non-div tags.
-_FLAT_DIV = r"<div\b[^>]*>((?:[^<]|<(?!/?div\b))*)</div>"
-_FLAT_DIV_SKIP = r"<div\b[^>]*>(?:[^<]|<(?!/?div\b))*</div>"
+_FLAT_DIV = r"<div\b[^>]*>((?:[^<]++|<(?!/?div\b))*)</div>"
+_FLAT_DIV_SKIP = r"<div\b[^>]*>(?:[^<]++|<(?!/?div\b))*</div>"
 GRID_ROW = (r"(?is)<div\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?grid(?:\s[^\"]*)?\"[^>]*>"
             r"((?:\s*" + _FLAT_DIV_SKIP + r")*)\s*</div>")
 
@@ -85,3 +85,30 @@ def grid_rows(body: Column) -> Column:
 def grid_cells(row: Column) -> Column:
     """Raw inner markup of each child div of a grid row."""
     return F.regexp_extract_all(row, F.lit("(?is)" + _FLAT_DIV), 1)
+
+
+def _class_open(tag: str, css_class: str) -> str:
+    return rf"<{tag}\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?{css_class}(?:\s[^\"]*)?\"[^>]*>"
+
+
+def elements(body: Column, tag: str, css_class: str) -> Column:
+    """Whole markup of every complete element with the tag and class, in document order.
+
+    The element may hold other elements of its own tag one level deep (a grid
+    row of cells); deeper nesting of the same tag is not matched.
+    """
+    flat = rf"(?:[^<]++|<(?!/?{tag}\b))*"
+    inner = rf"(?:[^<]++|<(?!/?{tag}\b)|<{tag}\b[^>]*>{flat}</{tag}>)*"
+    return F.regexp_extract_all(body, F.lit(rf"(?is)({_class_open(tag, css_class)}{inner}</{tag}>)"), 1)
+
+
+def markup_text(markup: Column) -> Column:
+    """Concatenated text of markup: comments and tags removed, surrounding white space trimmed."""
+    no_comments = F.regexp_replace(markup, r"(?s)<!--.*?-->", "")
+    return F.regexp_replace(F.regexp_replace(no_comments, r"<[^>]*>", ""), r"^\s+|\s+$", "")
+
+
+def child_elements(markup: Column) -> Column:
+    """Markup of each direct child element of an element."""
+    inner = F.regexp_extract(markup, r"(?is)^<[a-z][a-z0-9]*\b[^>]*>(.*)</[a-z][a-z0-9]*>$", 1)
+    return F.regexp_extract_all(inner, F.lit(r"(?is)<([a-z][a-z0-9]*)\b[^>]*>(?:(?!</?\1\b).)*</\1>"), 0)

@@ -66,3 +66,21 @@ def feed_exchange_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_bank_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.bank_report(_payloads(spark, data_dir))
+
+
+def feed_csv_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.csv_history(_payloads(spark, data_dir))
+
+
+def payload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Normalise every stored payload; return the rejected ones with their reason.
+
+    Observations and rejects are written below ``out_dir`` (default: a folder
+    of this job below the shared folder).
+    """
+    from pricelake.session import job_dir
+    from pricelake.sources import quarantine
+
+    out_dir = out_dir or job_dir(spark, "normalise", data_dir)
+    paths = quarantine.normalise(spark, _payloads(spark, data_dir), read_table(spark, data_dir, "code_map"), out_dir)
+    return quarantine.read_rejects(spark, paths["rejects"])

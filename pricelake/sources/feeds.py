@@ -335,6 +335,44 @@ def bank_report(payloads: DataFrame) -> DataFrame:
                 .where(F.col("field").isNotNull()))
 
 
+CSV_SCHEMA = "date_text string, cny string, usd string"
+CSV_FIELDS = ("mean_cny", "mean_usd")
+
+
+def csv_lines(text: Column) -> Column:
+    """Data lines of a CSV text (the header line and empty lines dropped), as parsed structs.
+
+    The header's quoted names may hold commas; cells are read positionally as
+    date, CNY mean and USD mean, and empty or missing cells are null.
+    """
+    lines = F.filter(F.split(text, r"\r?\n"), lambda ln, i: (i >= 1) & (F.trim(ln) != ""))
+    return F.transform(lines, lambda ln: F.from_csv(ln, CSV_SCHEMA, {"mode": "PERMISSIVE"}))
+
+
+def csv_observations(rows: DataFrame) -> DataFrame:
+    """Observations from ``payload_id, series_id, row_pos, _l`` rows of parsed CSV lines.
+
+    Unlike the other feeds, a missing series stays null here: the series is
+    attached later from the payload's hint.
+    """
+    out = rows.select("payload_id", "series_id", "row_pos",
+                      F.try_to_date(F.trim(F.col("_l.date_text")), dates.ISO).alias("obs_date"),
+                      F.col("_l.cny").alias("cny"), F.col("_l.usd").alias("usd"))
+    out = _melt(out.where(F.col("obs_date").isNotNull()),
+                {"mean_cny": F.trim(F.col("cny")).try_cast("double"),
+                 "mean_usd": F.trim(F.col("usd")).try_cast("double")},
+                ("payload_id", "series_id", "obs_date", "row_pos"))
+    return out.select(*OUT)
+
+
+def csv_history(payloads: DataFrame) -> DataFrame:
+    """Stored CSV histories: ISO date, CNY mean and USD mean per line."""
+    p = of_feed(payloads, "csv_history")
+    rows = p.select("payload_id", F.col("series_hint").alias("series_id"),
+                    F.posexplode(csv_lines(F.col("body"))).alias("row_pos", "_l"))
+    return _out(csv_observations(rows))
+
+
 # Parsers that need only the payload table, by feed name.
 PARSERS = {
     "fx_table": fx_table,
@@ -349,6 +387,7 @@ PARSERS = {
     "index_history": index_history,
     "exchange_summary": exchange_summary,
     "bank_report": bank_report,
+    "csv_history": csv_history,
 }
 
 

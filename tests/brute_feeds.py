@@ -377,3 +377,26 @@ READERS = {
     "dual_currency": dual_currency, "index_history": index_history,
     "exchange_summary": exchange_summary, "bank_report": bank_report,
 }
+
+
+def csv_history(p):
+    import csv
+
+    out = []
+    lines = [ln for ln in p["body"].splitlines()[1:] if ln.strip()]
+    for pos, line in enumerate(lines):
+        cells = next(csv.reader([line])) + [None, None, None]
+        try:
+            d = dt.date.fromisoformat(cells[0].strip())
+        except (ValueError, AttributeError):
+            continue
+        for f, c in (("mean_cny", cells[1]), ("mean_usd", cells[2])):
+            try:
+                v = float(c) if c not in (None, "") else None
+            except ValueError:
+                v = None
+            out.append((p["payload_id"], p["series_hint"], f, d, v, pos))
+    return out
+
+
+READERS["csv_history"] = csv_history

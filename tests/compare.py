@@ -57,8 +57,10 @@ def _sort_key(row, digits=6):
             out.append((0, ""))
         elif isinstance(v, bool):
             out.append((1, str(v)))
-        elif isinstance(v, (int, float)):
-            out.append((2, f"{round(float(v), digits):+.6e}"))
+        elif isinstance(v, int):
+            out.append((2, v))
+        elif isinstance(v, float):
+            out.append((2, float(f"{v:.{digits}e}")))
         else:
             out.append((3, str(v)))
     return tuple(out)
