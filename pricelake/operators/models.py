@@ -1,0 +1,414 @@
+"""Time-series models of one series, on numpy arrays.
+
+These are the per-series kernels behind the model jobs: each takes the
+settled values of one series in date order (a few thousand numbers at most,
+one per business day) and returns plain Python rows.  Spark groups the series
+and runs the kernels in parallel with ``applyInPandas``; nothing here sees more
+than one series.
+
+Estimators:
+
+* ARIMA(1,1,1): exact Gaussian likelihood of the differenced series by the
+  Kalman filter, variance concentrated out, maximised by Nelder-Mead over
+  ``tanh``-transformed coefficients (so ``|phi|, |theta| < 1``).
+* ARMA(p, q) orders for search and ranking: Hannan-Rissanen two-stage least
+  squares (a long autoregression gives the innovations, then one regression).
+* Seasonal (0,1,0)(2,1,0) with period 5: ordinary least squares on the doubly
+  differenced values.
+* GARCH(p, q): the ARMA representation of squared deviations, fitted by
+  Hannan-Rissanen, coefficients clipped to the admissible region.
+* Augmented Dickey-Fuller: OLS with lag length chosen by AIC, p-values from
+  MacKinnon's response-surface approximation.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+Z975 = 1.959964
+
+
+# ---------------------------------------------------------------- optimiser
+
+def nelder_mead(f, x0, step=0.5, tol=1e-8, max_iter=400):
+    """Minimise ``f`` from ``x0`` with the Nelder-Mead simplex method."""
+    n = len(x0)
+    pts = [np.asarray(x0, float)] + [np.asarray(x0, float) + step * np.eye(n)[i] for i in range(n)]
+    vals = [f(p) for p in pts]
+    for _ in range(max_iter):
+        order = np.argsort(vals)
+        pts, vals = [pts[i] for i in order], [vals[i] for i in order]
+        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+            break
+        centre = np.mean(pts[:-1], axis=0)
+        refl = centre + (centre - pts[-1])
+        fr = f(refl)
+        if fr < vals[0]:
+            exp = centre + 2 * (centre - pts[-1])
+            fe = f(exp)
+            pts[-1], vals[-1] = (exp, fe) if fe < fr else (refl, fr)
+        elif fr < vals[-2]:
+            pts[-1], vals[-1] = refl, fr
+        else:
+            con = centre + 0.5 * (pts[-1] - centre)
+            fc = f(con)
+            if fc < vals[-1]:
+                pts[-1], vals[-1] = con, fc
+            else:
+                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
+                vals = [vals[0]] + [f(p) for p in pts[1:]]
+    best = int(np.argmin(vals))
+    return pts[best], vals[best]
+
+
+# ---------------------------------------------------------------- ARIMA(1,1,1)
+
+def arma11_filter(w, phi, theta):
+    """Kalman filter of a zero-mean ARMA(1,1) with unit innovation variance.
+
+    Returns (sum of v^2/F, sum of log F, one-step prediction of the next value).
+    """
+    g0 = (1 + 2 * phi * theta + theta * theta) / (1 - phi * phi)
+    a1, a2 = 0.0, 0.0
+    p11, p12, p22 = g0, theta, theta * theta
+    ssq, sumlog = 0.0, 0.0
+    for obs in w:
+        f = p11
+        v = obs - a1
+        ssq += v * v / f
+        sumlog += math.log(f)
+        k1, k2 = p11 / f, p12 / f
+        u1, u2 = a1 + k1 * v, a2 + k2 * v
+        q11, q12, q22 = p11 - k1 * p11, p12 - k1 * p12, p22 - k2 * p12
+        a1, a2 = phi * u1 + u2, 0.0
+        p11 = phi * phi * q11 + 2 * phi * q12 + q22 + 1.0
+        p12, p22 = theta, theta * theta
+    return ssq, sumlog, a1
+
+
+def fit_arima111(x):
+    """Exact maximum likelihood ARIMA(1,1,1) without constant; None when it cannot be fitted."""
+    w = np.diff(np.asarray(x, float))
+    m = len(w)
+
+    def nll(u):
+        phi, theta = math.tanh(u[0]), math.tanh(u[1])
+        ssq, sumlog, _ = arma11_filter(w, phi, theta)
+        if not np.isfinite(ssq) or ssq <= 0:
+            return 1e300
+        return 0.5 * m * math.log(ssq / m) + 0.5 * sumlog
+
+    best = None
+    for start in ((0.0, 0.0), (0.5, -0.5), (-0.5, 0.5)):
+        u, val = nelder_mead(nll, start)
+        if best is None or val < best[1]:
+            best = (u, val)
+    u, _ = best
+    phi, theta = math.tanh(u[0]), math.tanh(u[1])
+    ssq, sumlog, next_w = arma11_filter(w, phi, theta)
+    sigma2 = ssq / m
+    loglik = -0.5 * m * (math.log(2 * math.pi * sigma2) + 1) - 0.5 * sumlog
+    if not np.isfinite(loglik):
+        return None
+    k = 3
+    return {"phi": phi, "theta": theta, "sigma2": sigma2, "loglik": loglik, "n": m,
+            "aic": -2 * loglik + 2 * k, "bic": -2 * loglik + k * math.log(m), "next_w": next_w}
+
+
+def level_psi(ar, ma, h):
+    """Psi weights of the level of an ARIMA(p,1,q): cumulative sums of the ARMA psi weights."""
+    psi = [1.0]
+    for j in range(1, h):
+        v = ma[j - 1] if j - 1 < len(ma) else 0.0
+        v += sum(ar[i] * psi[j - 1 - i] for i in range(len(ar)) if j - 1 - i >= 0)
+        psi.append(v)
+    return np.cumsum(psi)
+
+
+def arima111_forecast(x, horizon=3):
+    """Rows (step, forecast, lower, upper) and the fit, or (None, None) when it fails."""
+    if len(x) < 20:
+        return None, None
+    fit = fit_arima111(x)
+    if fit is None:
+        return None, None
+    phi, last = fit["phi"], float(x[-1])
+    psi = level_psi([phi], [fit["theta"]], horizon)
+    rows, level, w_hat = [], last, fit["next_w"]
+    for h in range(1, horizon + 1):
+        level += w_hat
+        se = math.sqrt(fit["sigma2"] * float(np.sum(psi[:h] ** 2)))
+        rows.append((h, level, level - Z975 * se, level + Z975 * se))
+        w_hat *= phi
+    return rows, fit
+
+
+# ---------------------------------------------------------------- least squares helpers
+
+def lagmat(v, lags):
+    """Columns v[t - l] for each lag, rows t = max(lags)..len(v)-1."""
+    top = max(lags) if lags else 0
+    return np.column_stack([v[top - l:len(v) - l] for l in lags]) if lags else np.empty((len(v) - top, 0))
+
+
+def ols(y, X):
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    resid = y - X @ beta
+    return beta, resid
+
+
+def hannan_rissanen(w, ar_lags, ma_lags, const=False):
+    """Two-stage least squares ARMA fit; returns coefficients, residuals and fit statistics."""
+    n = len(w)
+    top = max(ar_lags + ma_lags + [0])
+    long_order = min(max(2 * top, 10), max(n // 4, 1))
+    if n - long_order < 10 or n - top - long_order < len(ar_lags) + len(ma_lags) + 5:
+        return None
+    X0 = lagmat(w, list(range(1, long_order + 1)))
+    _, e0 = ols(w[long_order:], X0)
+    e = np.concatenate([np.zeros(long_order), e0])
+    start = long_order + top
+    y = w[start:]
+    cols = [w[start - l:n - l] for l in ar_lags] + [e[start - l:n - l] for l in ma_lags]
+    if const:
+        cols = [np.ones(len(y))] + cols
+    X = np.column_stack(cols) if cols else np.empty((len(y), 0))
+    if X.shape[1]:
+        if np.linalg.matrix_rank(X) < X.shape[1]:
+            return None
+        beta, resid = ols(y, X)
+    else:
+        beta, resid = np.empty(0), y.copy()
+    m = len(y)
+    sigma2 = float(resid @ resid) / m
+    if not sigma2 > 0:
+        return None
+    k = X.shape[1] + 1
+    loglik = -0.5 * m * (math.log(2 * math.pi * sigma2) + 1)
+    off = 1 if const else 0
+    return {"const": float(beta[0]) if const else 0.0,
+            "ar": dict(zip(ar_lags, beta[off:off + len(ar_lags)].tolist())),
+            "ma": dict(zip(ma_lags, beta[off + len(ar_lags):].tolist())),
+            "sigma2": sigma2, "loglik": loglik, "n": m, "k": k,
+            "aic": -2 * loglik + 2 * k, "bic": -2 * loglik + k * math.log(m),
+            "resid": np.concatenate([np.zeros(start), resid]), "innov": e}
+
+
+def arma_forecast(w, fit, horizon):
+    """Recursive forecasts of an ARMA fit, future innovations zero."""
+    hist, eps = list(map(float, w)), list(map(float, fit["resid"]))
+    out = []
+    for _ in range(horizon):
+        v = fit["const"] + sum(c * hist[-l] for l, c in fit["ar"].items())
+        v += sum(c * eps[-l] for l, c in fit["ma"].items())
+        hist.append(v)
+        eps.append(0.0)
+        out.append(v)
+    return out
+
+
+def dense(coefs, order):
+    return [coefs.get(i, 0.0) for i in range(1, order + 1)]
+
+
+# ---------------------------------------------------------------- order search
+
+def auto_arima(x, horizon=3, max_order=5):
+    """Stepwise search of ARIMA(p,1,q) by AIC, then forecasts with 95 % intervals.
+
+    Starts from (2,2), (0,0), (1,0), (0,1) and moves p or q by one while the
+    information criterion improves.
+    """
+    w = np.diff(np.asarray(x, float))
+    seen = {}
+
+    def score(p, q):
+        if (p, q) not in seen:
+            seen[(p, q)] = hannan_rissanen(w, list(range(1, p + 1)), list(range(1, q + 1)))
+        f = seen[(p, q)]
+        return f["aic"] if f else math.inf
+
+    best = min(((2, 2), (0, 0), (1, 0), (0, 1)), key=lambda o: score(*o))
+    improved = True
+    while improved:
+        improved = False
+        p, q = best
+        for cand in ((p + 1, q), (p - 1, q), (p, q + 1), (p, q - 1), (p + 1, q + 1), (p - 1, q - 1)):
+            if 0 <= cand[0] <= max_order and 0 <= cand[1] <= max_order and score(*cand) < score(*best):
+                best, improved = cand, True
+    fit = seen.get(best)
+    if not fit:
+        return None, None, best
+    p, q = best
+    preds = arma_forecast(w, fit, horizon)
+    psi = level_psi(dense(fit["ar"], p), dense(fit["ma"], q), horizon)
+    rows, level = [], float(x[-1])
+    for h in range(1, horizon + 1):
+        level += preds[h - 1]
+        se = math.sqrt(fit["sigma2"] * float(np.sum(psi[:h] ** 2)))
+        rows.append((h, level, level - Z975 * se, level + Z975 * se))
+    return rows, fit, best
+
+
+def seasonal_candidates(x, period=5, max_pq=3, max_seasonal=1):
+    """Every ARIMA(p,1,q)(P,1,Q)_period candidate fitted on the doubly differenced values.
+
+    Returns rows (p, q, P, Q, aic, bic, status) with status 'failed' when the
+    fit is impossible (too few values or a singular design).
+    """
+    x = np.asarray(x, float)
+    w = np.diff(x)
+    w = w[period:] - w[:-period] if len(w) > period else np.empty(0)
+    rows = []
+    for p in range(max_pq + 1):
+        for q in range(max_pq + 1):
+            for sp in range(max_seasonal + 1):
+                for sq in range(max_seasonal + 1):
+                    ar = list(range(1, p + 1)) + [period * i for i in range(1, sp + 1)]
+                    ma = list(range(1, q + 1)) + [period * i for i in range(1, sq + 1)]
+                    fit = hannan_rissanen(w, ar, ma) if len(w) else None
+                    if fit is None:
+                        rows.append((p, q, sp, sq, None, None, "failed"))
+                    else:
+                        rows.append((p, q, sp, sq, fit["aic"], fit["bic"], "ok"))
+    return rows
+
+
+# ---------------------------------------------------------------- seasonal least squares
+
+def sarima_010_210(x, horizon=3, period=5):
+    """Seasonal ARIMA (0,1,0)(2,1,0)_period by OLS on doubly differenced values.
+
+    w_t = (x_t - x_{t-1}) - (x_{t-p} - x_{t-p-1}); w_t = a w_{t-p} + b w_{t-2p}.
+    Forecasts of w are made recursively and both differences undone.
+    """
+    x = [float(v) for v in x]
+    n = len(x)
+    w = {t: (x[t] - x[t - 1]) - (x[t - period] - x[t - period - 1]) for t in range(period + 1, n)}
+    ts = [t for t in w if t - 2 * period in w]
+    if not ts:
+        return None
+    y = np.array([w[t] for t in ts])
+    X = np.array([[w[t - period], w[t - 2 * period]] for t in ts])
+    if np.linalg.matrix_rank(X) < 2:
+        return None
+    (a, b), resid = ols(y, X)
+    xs, ws = list(x), dict(w)
+    out = []
+    for h in range(1, horizon + 1):
+        t = n - 1 + h
+        ws[t] = a * ws[t - period] + b * ws[t - 2 * period]
+        xs.append(xs[t - 1] + xs[t - period] - xs[t - period - 1] + ws[t])
+        out.append((h, float(a), float(b), xs[t]))
+    m = len(y)
+    sigma2 = float(resid @ resid) / m
+    loglik = -0.5 * m * (math.log(2 * math.pi * sigma2) + 1) if sigma2 > 0 else None
+    return out, {"a": float(a), "b": float(b), "sigma2": sigma2, "loglik": loglik, "n": m}
+
+
+# ---------------------------------------------------------------- GARCH
+
+def garch_arma(eps, p=7, q=7):
+    """GARCH(p, q) from the ARMA(max(p,q), q) form of squared deviations.
+
+    Returns omega, alpha (p), beta (q), or None.  Negative coefficients are set
+    to zero and the persistence is kept below one.
+    """
+    e2 = np.asarray(eps, float) ** 2
+    order = max(p, q)
+    fit = hannan_rissanen(e2, list(range(1, order + 1)), list(range(1, q + 1)), const=True)
+    if fit is None:
+        return None
+    beta = np.clip([-fit["ma"].get(j, 0.0) for j in range(1, q + 1)], 0, None)
+    alpha = np.clip([fit["ar"].get(i, 0.0) - (beta[i - 1] if i <= q else 0.0) for i in range(1, p + 1)], 0, None)
+    persistence = float(alpha.sum() + beta.sum())
+    if persistence >= 0.999:
+        scale = 0.999 / persistence
+        alpha, beta = alpha * scale, beta * scale
+        persistence = 0.999
+    omega = float(np.mean(e2)) * (1 - persistence)
+    if not omega > 0:
+        return None
+    return {"omega": omega, "alpha": alpha.tolist(), "beta": beta.tolist(), "persistence": persistence,
+            "n": len(e2)}
+
+
+def garch_variances(eps, fit):
+    """One-step conditional variances sigma2_t for every t, started at the sample variance."""
+    e2 = np.asarray(eps, float) ** 2
+    p, q = len(fit["alpha"]), len(fit["beta"])
+    start = float(np.mean(e2))
+    s2 = []
+    for t in range(len(e2)):
+        v = fit["omega"]
+        v += sum(fit["alpha"][i] * (e2[t - 1 - i] if t - 1 - i >= 0 else start) for i in range(p))
+        v += sum(fit["beta"][j] * (s2[t - 1 - j] if t - 1 - j >= 0 else start) for j in range(q))
+        s2.append(v)
+    return s2
+
+
+# ---------------------------------------------------------------- unit roots
+
+# MacKinnon (1994) response surface, regression with a constant, one variable:
+# tau bounds and polynomial coefficients (in tau) for small and large p-values.
+ADF_TAU_MAX, ADF_TAU_MIN, ADF_TAU_STAR = 2.74, -18.83, -1.61
+ADF_SMALL_P = (2.1659, 1.4412, 0.038269)
+ADF_LARGE_P = (1.7339, 0.93202, -0.12745, -0.010368)
+
+
+def adf_pvalue(tau):
+    if tau > ADF_TAU_MAX:
+        return 1.0
+    if tau < ADF_TAU_MIN:
+        return 0.0
+    coefs = ADF_SMALL_P if tau <= ADF_TAU_STAR else ADF_LARGE_P
+    z = sum(c * tau ** i for i, c in enumerate(coefs))
+    return 0.5 * math.erfc(-z / math.sqrt(2))
+
+
+def adf(x, max_lag=None):
+    """Augmented Dickey-Fuller test with a constant; lag length by AIC.
+
+    Returns (statistic, p-value, used lag, observations) or None.
+    """
+    x = np.asarray(x, float)
+    n = len(x)
+    if n < 10:
+        return None
+    dx = np.diff(x)
+    if max_lag is None:
+        max_lag = int(math.ceil(12 * (n / 100) ** 0.25))
+    max_lag = max(0, min(max_lag, n // 2 - 3))
+
+    def design(k, start):
+        y = dx[start:]
+        cols = [np.ones(len(y)), x[start:n - 1]] + [dx[start - i:len(dx) - i] for i in range(1, k + 1)]
+        return y, np.column_stack(cols)
+
+    best_k, best_aic = 0, math.inf
+    for k in range(max_lag + 1):
+        y, X = design(k, max_lag)
+        _, r = ols(y, X)
+        s2 = float(r @ r) / len(y)
+        if s2 <= 0:
+            continue
+        aic = len(y) * math.log(s2) + 2 * X.shape[1]
+        if aic < best_aic:
+            best_k, best_aic = k, aic
+    y, X = design(best_k, best_k)
+    beta, r = ols(y, X)
+    dof = len(y) - X.shape[1]
+    if dof <= 0:
+        return None
+    s2 = float(r @ r) / dof
+    try:
+        cov = s2 * np.linalg.inv(X.T @ X)
+    except np.linalg.LinAlgError:
+        return None
+    se = math.sqrt(cov[1, 1]) if cov[1, 1] > 0 else 0.0
+    if se == 0:
+        return None
+    tau = float(beta[1] / se)
+    return tau, adf_pvalue(tau), best_k, len(y)
