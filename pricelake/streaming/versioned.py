@@ -1,0 +1,75 @@
+"""A table kept as immutable versions, one folder per micro-batch, plus a manifest.
+
+Writing a new version never touches the files the current version is read
+from, and the manifest is replaced atomically after the data is written: a
+failure in between leaves the previous version current and the retried batch
+writes the same folder again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pricelake.sources import sinks
+
+
+class VersionedTable:
+    """Parts (for example one per source) each pointing at the version that last rewrote them."""
+
+    def __init__(self, root: str, schema: T.StructType):
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def manifest(self, spark: SparkSession) -> dict:
+        return sinks.read_manifest(spark, self.root) or {"epoch": -1, "parts": {}}
+
+    def applied(self, spark: SparkSession, epoch: int) -> bool:
+        """True when this micro-batch (or a later one) is already part of the table."""
+        return epoch <= self.manifest(spark)["epoch"]
+
+    def read(self, spark: SparkSession, parts=None) -> DataFrame:
+        """Current rows of the listed parts (all parts when None)."""
+        m = self.manifest(spark)
+        col = m.get("part_col")
+        frames = []
+        for key, path in sorted(m["parts"].items()):
+            if parts is not None and key not in parts:
+                continue
+            if col:
+                # a part folder holds the rows of one value of the partition column
+                data = T.StructType([f for f in self.schema.fields if f.name != col])
+                frames.append(spark.read.schema(data).parquet(f"{self.root}/{path}")
+                              .withColumn(col, F.lit(key)).select(*self.schema.fieldNames()))
+            else:
+                frames.append(spark.read.schema(self.schema).parquet(f"{self.root}/{path}"))
+        if not frames:
+            return spark.createDataFrame([], self.schema)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def commit(self, spark: SparkSession, epoch: int, df: DataFrame, parts: list[str] | None,
+               part_col: str | None = None) -> None:
+        """Write ``df`` as version ``epoch`` and make it current for ``parts``.
+
+        With ``part_col`` the version is partitioned by it and each listed part
+        points at its own sub-folder; otherwise the single part '' is replaced.
+        """
+        folder = f"v{epoch:012d}"
+        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        if part_col:
+            writer.partitionBy(part_col).parquet(f"{self.root}/{folder}")
+        else:
+            writer.parquet(f"{self.root}/{folder}")
+        m = self.manifest(spark)
+        if part_col:
+            m["part_col"] = part_col
+            for p in parts or []:
+                m["parts"][p] = f"{folder}/{part_col}={p}"
+        else:
+            m["parts"] = {"": folder}
+        m["epoch"] = epoch
+        sinks.write_manifest(spark, self.root, m)
