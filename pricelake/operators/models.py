@@ -65,27 +65,94 @@ def nelder_mead(f, x0, step=0.5, tol=1e-8, max_iter=400):
 
 # ---------------------------------------------------------------- ARIMA(1,1,1)
 
+def linear_recurrence(y, c):
+    """``e[t] = y[t] + c[t] * e[t-1]`` with ``e[0] = y[0]``, by a log-depth scan.
+
+    ``c`` is a scalar or one coefficient per step (``c[0]`` is unused).  Each
+    doubling step adds the contribution of the previous ``s`` terms at once
+    (Hillis-Steele), so the recursion costs ``log2(n)`` vector passes.
+    """
+    e = np.array(y, dtype=float)
+    n = len(e)
+    if np.ndim(c) == 0:
+        s, cs = 1, float(c)
+        while s < n and cs != 0.0:
+            e[s:] += cs * e[:-s]
+            cs *= cs
+            s *= 2
+        return e
+    coef = np.broadcast_to(np.asarray(c, dtype=float), (n,)).copy()
+    if n:
+        coef[0] = 0.0
+    s = 1
+    while s < n and np.any(coef[s:] != 0.0):
+        e[s:] += coef[s:] * e[:-s]
+        coef[s:] = coef[s:] * coef[:-s]
+        coef[:s] = 0.0
+        s *= 2
+    return e
+
+
+def arma11_variances(n, phi, theta):
+    """Prediction variances ``F[0..n-1]`` of the ARMA(1,1) Kalman filter, in closed form.
+
+    With ``d = F - 1`` the filter gives ``d[t+1] = theta^2 d[t] / (1 + d[t])``,
+    whose solution is ``d[t] = g^t d[0] / (1 + d[0] (1 - g^t) / (1 - g))`` for
+    ``g = theta^2``; ``F[0]`` is the stationary variance of the process.
+    """
+    g = theta * theta
+    d0 = (1 + 2 * phi * theta + g) / (1 - phi * phi) - 1.0
+    t = np.arange(n, dtype=float)
+    gt = g ** t
+    geo = (1.0 - gt) / (1.0 - g) if 1.0 - g > 1e-12 else t
+    return 1.0 + gt * d0 / (1.0 + d0 * geo)
+
+
+def _warmup_length(n, phi, theta):
+    """Steps before ``F - 1`` falls below double precision (then ``F`` is 1 to machine accuracy)."""
+    g = theta * theta
+    d0 = (1 + 2 * phi * theta + g) / (1 - phi * phi) - 1.0
+    if not np.isfinite(d0) or g >= 1.0 - 1e-12:
+        return n
+    if d0 <= 1e-17 or g == 0.0:
+        return min(n, 1)
+    return min(n, int(math.ceil(math.log(1e-17 / d0) / math.log(g))) + 1)
+
+
 def arma11_filter(w, phi, theta):
     """Kalman filter of a zero-mean ARMA(1,1) with unit innovation variance.
 
     Returns (sum of v^2/F, sum of log F, one-step prediction of the next value).
+    The innovations obey ``v[t] = w[t] - phi*w[t-1] - (theta/F[t-1])*v[t-1]``.
+    During the short warm-up, where ``F`` (in closed form) still differs from
+    1, the recurrence runs with per-step coefficients; afterwards with the
+    constant ``-theta``, where the scan stops as soon as ``theta^(2^k)``
+    vanishes.  Both are vectorised.
     """
-    g0 = (1 + 2 * phi * theta + theta * theta) / (1 - phi * phi)
-    a1, a2 = 0.0, 0.0
-    p11, p12, p22 = g0, theta, theta * theta
-    ssq, sumlog = 0.0, 0.0
-    for obs in w:
-        f = p11
-        v = obs - a1
-        ssq += v * v / f
-        sumlog += math.log(f)
-        k1, k2 = p11 / f, p12 / f
-        u1, u2 = a1 + k1 * v, a2 + k2 * v
-        q11, q12, q22 = p11 - k1 * p11, p12 - k1 * p12, p22 - k2 * p12
-        a1, a2 = phi * u1 + u2, 0.0
-        p11 = phi * phi * q11 + 2 * phi * q12 + q22 + 1.0
-        p12, p22 = theta, theta * theta
-    return ssq, sumlog, a1
+    w = np.asarray(w, float)
+    n = len(w)
+    if n == 0:
+        return 0.0, 0.0, 0.0
+    with np.errstate(all="ignore"):
+        y = w.copy()
+        y[1:] -= phi * w[:-1]
+        head = max(1, _warmup_length(n, phi, theta))
+        f = arma11_variances(head, phi, theta)
+        c = np.empty(head)
+        c[0] = 0.0
+        c[1:] = -theta / f[:-1]
+        v = linear_recurrence(y[:head], c)
+        ssq = float(np.sum(v * v / f))
+        sumlog = float(np.sum(np.log(f)))
+        last_v, last_f = v[-1], f[-1]
+        if head < n:
+            tail = y[head:].copy()
+            tail[0] -= theta / f[-1] * v[-1]
+            v = linear_recurrence(tail, -theta)
+            ssq += float(v @ v)
+            last_v, last_f = v[-1], 1.0
+        next_w = phi * w[-1] + theta / last_f * last_v
+    return ssq, sumlog, float(next_w)
 
 
 def fit_arima111(x):

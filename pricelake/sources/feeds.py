@@ -74,13 +74,16 @@ def _data_rows(payloads: DataFrame, skip: int, keep: tuple[str, ...] = ("series_
     rows = html.first_table_rows(F.col("body"))
     if limit is not None:
         rows = F.slice(rows, 1, limit)
-    header = F.try_element_at(rows, F.lit(1))
-    data = F.filter(rows, lambda r, i: i >= skip)
+    # The table is parsed once, in its own projection: the header test below
+    # runs per row and must read the parsed rows, not parse the body again.
+    staged = payloads.select("payload_id", *keep, rows.alias("_rows"))
+    header = F.try_element_at(F.col("_rows"), F.lit(1))
+    data = F.filter(F.col("_rows"), lambda r, i: i >= skip)
     if drop_header_repeats:
-        data = F.filter(data, lambda r: ~F.coalesce(
-            F.try_element_at(r, F.lit(1)) == F.try_element_at(header, F.lit(1)), F.lit(False)))
-    return payloads.select("payload_id", *keep, header.alias("header"),
-                           F.posexplode(data).alias("row_pos", "cells"))
+        first = F.try_element_at(header, F.lit(1))
+        data = F.filter(data, lambda r: ~F.coalesce(F.try_element_at(r, F.lit(1)) == first, F.lit(False)))
+    return staged.select("payload_id", *keep, header.alias("header"),
+                         F.posexplode(data).alias("row_pos", "cells"))
 
 
 def _cell(i: int) -> Column:

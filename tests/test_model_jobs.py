@@ -99,3 +99,38 @@ def test_adf_separates_random_walk_from_noise():
     walk = np.cumsum(noise)
     assert models.adf(noise)[1] < 0.01
     assert models.adf(walk)[1] > 0.05
+
+
+def _kalman_loop(w, phi, theta):
+    """The ARMA(1,1) Kalman filter written out step by step."""
+    p11 = (1 + 2 * phi * theta + theta * theta) / (1 - phi * phi)
+    a1, ssq, sumlog = 0.0, 0.0, 0.0
+    for obs in w:
+        v = obs - a1
+        ssq += v * v / p11
+        sumlog += math.log(p11)
+        a1 = phi * obs + theta / p11 * v
+        p11 = 1 + theta * theta * (1 - 1 / p11)
+    return ssq, sumlog, a1
+
+
+@pytest.mark.parametrize("phi,theta", [(0.0, 0.0), (0.5, -0.5), (-0.9, 0.95), (0.99, -0.99), (0.3, 0.999),
+                                       (math.tanh(3), math.tanh(-4)), (0.0, 0.3), (0.4, 0.0)])
+@pytest.mark.parametrize("n", [1, 2, 3, 57, 3000])
+def test_vectorised_filter_equals_loop(phi, theta, n):
+    w = np.random.default_rng(n).normal(size=n) * 10 + np.linspace(0, 5, n)
+    for got, want in zip(models.arma11_filter(w, phi, theta), _kalman_loop(w, phi, theta)):
+        assert got == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+def test_linear_recurrence_equals_loop():
+    rng = np.random.default_rng(7)
+    y, c = rng.normal(size=1000), rng.uniform(-1, 1, size=1000)
+    want, prev = [], 0.0
+    for t in range(1000):
+        prev = y[t] + (c[t] * prev if t else 0.0)
+        want.append(prev)
+    assert np.allclose(models.linear_recurrence(y, c), want, rtol=1e-12, atol=1e-12)
+    assert np.allclose(models.linear_recurrence(y, -0.7)[:3], [y[0], y[1] - 0.7 * y[0],
+                                                                y[2] - 0.7 * y[1] + 0.49 * y[0]])
+    assert models.linear_recurrence([], 0.5).size == 0
