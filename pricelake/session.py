@@ -39,8 +39,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that write tables (histories, catalogs, stream state) put them below
     this folder so that every executor sees them and lineage can be cut by a
-    written table.  When the setting is absent (a laptop or a test session) a
-    private folder is created and registered as the checkpoint folder.
+    written table.  When the setting is absent a local session gets a private
+    folder, registered as the checkpoint folder; a cluster session is refused,
+    since a machine-local folder is not visible to its executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -48,6 +49,9 @@ def shared_dir(spark: SparkSession) -> str:
         current = jsc.sc().getCheckpointDir()
         path = current.get() if current.isDefined() else None
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        # a single-process session (laptop, tests): every task sees the local disk
         path = tempfile.mkdtemp(prefix="pricelake-")
         log.warning("spark.checkpoint.dir is unset; using %s", path)
     spark.sparkContext.setCheckpointDir(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,48 @@ def refresh_stream(spark: SparkSession, landing: str, store: str, checkpoint: st
     return history_table(store).read(spark)
 
 
+# ---------------------------------------------------------------- upserts by month
+
+MONTH = "month"
+
+
+def month_of(date_col: str) -> Column:
+    """Partition value of a dated row: its year and month, ``yyyy-MM``."""
+    return F.date_format(F.col(date_col), "yyyy-MM")
+
+
+def _with_month(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(MONTH, T.StringType())])
+
+
+def upsert_handler(table: VersionedTable, keys: list[str], date_col: str):
+    """foreachBatch function: replace the rows of the updated keys, month by month.
+
+    The table is partitioned by the month of ``date_col``; a micro-batch reads
+    and rewrites only the months its updates fall in, so its cost follows the
+    late data it carries, not the size of the table.  Only the list of those
+    months (at most one per calendar month) reaches the driver.
+    """
+    cols = table.schema.fieldNames()
+
+    def handle(updates: DataFrame, epoch: int) -> None:
+        spark = updates.sparkSession
+        if table.applied(spark, epoch):
+            return
+        updates = updates.withColumn(MONTH, month_of(date_col)).select(*cols).persist()
+        try:
+            months = sorted(r[0] for r in updates.select(MONTH).distinct().collect())
+            if not months:
+                return
+            current = table.read(spark, months)
+            kept = current.join(updates.select(*keys), keys, "left_anti")
+            table.commit(spark, epoch, kept.unionByName(updates), months, part_col=MONTH)
+        finally:
+            updates.unpersist()
+
+    return handle
+
+
 # ---------------------------------------------------------------- daily spot close
 
 DAILY_CLOSE = T.StructType([
@@ -74,55 +116,67 @@ DAILY_CLOSE = T.StructType([
     T.StructField("close", T.DoubleType()), T.StructField("high", T.DoubleType()),
     T.StructField("low", T.DoubleType()), T.StructField("n_ticks", T.LongType()),
 ])
+DAILY_PRICES = _with_month(T.StructType(DAILY_CLOSE.fields[:5]))
+DAILY_COUNTS = _with_month(T.StructType(DAILY_CLOSE.fields[:2] + DAILY_CLOSE.fields[5:]))
+DAY_KEYS = ["series_id", "trading_day"]
 
 
-def readable_price(price) -> F.Column:
+def readable_price(price: Column) -> Column:
     """Tick price text without commas and white space, when it is then a plain decimal."""
     text = F.regexp_replace(price, r"[,\s]", "")
     return F.when(text.rlike(r"^-?\d+(?:\.\d+)?$"), text.cast("double"))
 
 
-def daily_close_updates(ticks: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
-    """Streaming aggregate of readable ticks per series and trading day.
-
-    A tick delivered again (same series, instant and price) is one tick: the
-    count is the size of the set of distinct (instant, price) pairs of the day,
-    and repeats cannot move the close, high or low.  No watermark: a tick
-    counts however late it arrives; the state is one entry per series and day,
-    holding that day's distinct ticks.
-    """
+def readable_ticks(ticks: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
+    """Ticks with a readable price, dated by their trading day in ``tz``."""
     t = ticks.select("tick_id", "series_id", "event_ms", readable_price(F.col("price")).alias("px"))
-    t = t.where(F.col("px").isNotNull()).withColumn(
+    return t.where(F.col("px").isNotNull()).withColumn(
         "trading_day", dates.local_date(F.timestamp_millis(F.col("event_ms")), tz))
+
+
+def daily_price_updates(ticks: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
+    """Streaming aggregate of close, high and low per series and trading day.
+
+    A tick delivered again carries the instant and price of the first delivery
+    and a later id, so counting every copy changes neither the high, the low
+    nor the close (latest instant, ties to the smallest id of any copy).  No
+    watermark: a tick counts however late it arrives; the state is one row of
+    three numbers per series and day.
+    """
     order = F.struct(F.col("event_ms"), (-F.col("tick_id")).alias("first"))
-    agg = t.groupBy("series_id", "trading_day").agg(
-        F.max_by("px", order).alias("close"), F.max("px").alias("high"), F.min("px").alias("low"),
-        F.collect_set(F.struct("event_ms", "px")).alias("_ticks"))
-    return agg.select("series_id", "trading_day", "close", "high", "low",
-                      F.size("_ticks").cast("long").alias("n_ticks"))
+    return readable_ticks(ticks, tz).groupBy(*DAY_KEYS).agg(
+        F.max_by("px", order).alias("close"), F.max("px").alias("high"), F.min("px").alias("low"))
 
 
-def upsert_handler(table: VersionedTable, keys: list[str]):
-    """foreachBatch function: replace the rows of the updated keys in a small current table."""
-    def handle(updates: DataFrame, epoch: int) -> None:
-        spark = updates.sparkSession
-        if table.applied(spark, epoch):
-            return
-        cols = table.schema.fieldNames()
-        current = table.read(spark)
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        table.commit(spark, epoch, kept.unionByName(updates.select(*cols)), None)
+def daily_count_updates(ticks: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
+    """Streaming count of distinct ticks (series, instant, price) per series and trading day.
 
-    return handle
+    The deduplication state holds one key per distinct tick, spread over the
+    state partitions by the hash of that key, so a busy series is not held by
+    one task; the count itself is one number per series and day.
+    """
+    t = readable_ticks(ticks, tz).dropDuplicates(["series_id", "event_ms", "px"])
+    return t.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("n_ticks"))
 
 
 def spot_daily_close_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
                             files_per_batch: int = 1) -> DataFrame:
-    """Daily close, high, low and tick count per series from the tick stream; returns the table."""
-    table = VersionedTable(store, DAILY_CLOSE)
-    updates = daily_close_updates(landing_stream(spark, landing, SPOT_TICKS, files_per_batch))
-    run_available(updates, upsert_handler(table, ["series_id", "trading_day"]), checkpoint, "update")
-    return table.read(spark)
+    """Daily close, high, low and tick count per series from the tick stream; returns the table.
+
+    Two checkpointed streaming aggregations over the same landing folder keep
+    the prices and the distinct-tick counts, each upserted into its own
+    month-partitioned table; the daily table is their join on series and day
+    (both hold exactly the days with a readable tick).
+    """
+    ticks = lambda: landing_stream(spark, landing, SPOT_TICKS, files_per_batch)
+    prices = VersionedTable(f"{store}/prices", DAILY_PRICES)
+    counts = VersionedTable(f"{store}/counts", DAILY_COUNTS)
+    run_available(daily_price_updates(ticks()), upsert_handler(prices, DAY_KEYS, "trading_day"),
+                  f"{checkpoint}/prices", "update")
+    run_available(daily_count_updates(ticks()), upsert_handler(counts, DAY_KEYS, "trading_day"),
+                  f"{checkpoint}/counts", "update")
+    return (prices.read(spark).join(counts.read(spark).drop(MONTH), DAY_KEYS)
+            .select(*DAILY_CLOSE.fieldNames()))
 
 
 # ---------------------------------------------------------------- current official rates
@@ -132,6 +186,8 @@ CURRENT_RATES = T.StructType([
     T.StructField("rate_date", T.DateType()), T.StructField("lot_size", T.IntegerType()),
     T.StructField("rate", T.DoubleType()),
 ])
+CURRENT_RATES_STORE = _with_month(CURRENT_RATES)
+RATE_KEYS = ["bank_code", "currency", "rate_date"]
 
 
 def current_rate_updates(rates: DataFrame) -> DataFrame:
@@ -143,18 +199,21 @@ def current_rate_updates(rates: DataFrame) -> DataFrame:
     r = rates.withColumn("currency", clean_currency("currency"))
     order = F.struct("fetched_at", "batch_id", F.col("rate").isNotNull().alias("has_rate"), "rate",
                      F.col("lot_size").isNotNull().alias("has_lot"), "lot_size")
-    picked = r.groupBy("bank_code", "currency", "rate_date").agg(
-        F.max_by(F.struct("lot_size", "rate"), order).alias("_r"))
-    return picked.select("bank_code", "currency", "rate_date", "_r.lot_size", "_r.rate")
+    picked = r.groupBy(*RATE_KEYS).agg(F.max_by(F.struct("lot_size", "rate"), order).alias("_r"))
+    return picked.select(*RATE_KEYS, "_r.lot_size", "_r.rate")
+
+
+def current_rates_table(store: str) -> VersionedTable:
+    return VersionedTable(store, CURRENT_RATES_STORE)
 
 
 def fx_rates_stream_upsert(spark: SparkSession, landing: str, store: str, checkpoint: str,
                            files_per_batch: int = 1) -> DataFrame:
     """Current table of official rates kept from the rate stream; returns the table."""
-    table = VersionedTable(store, CURRENT_RATES)
+    table = current_rates_table(store)
     updates = current_rate_updates(landing_stream(spark, landing, FX_RATES, files_per_batch))
-    run_available(updates, upsert_handler(table, ["bank_code", "currency", "rate_date"]), checkpoint, "update")
-    return table.read(spark)
+    run_available(updates, upsert_handler(table, RATE_KEYS, "rate_date"), checkpoint, "update")
+    return table.read(spark).select(*CURRENT_RATES.fieldNames())
 
 
 # ---------------------------------------------------------------- payload intake

@@ -15,8 +15,20 @@ from pyspark.sql import types as T
 from pricelake.sources import sinks
 
 
+# Characters Spark escapes (as %XX) in the folder names of partition values.
+_ESCAPED = set(chr(c) for c in range(1, 32)) | set('"#%\'*/:=?\\\x7f{[]^')
+
+# Folder-level partition column of a partitioned version; the part column itself stays in the files.
+PART = "_part"
+
+
+def part_folder(value: str) -> str:
+    """Folder name Spark gives the partition ``PART=value``."""
+    return PART + "=" + "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
+
+
 class VersionedTable:
-    """Parts (for example one per source) each pointing at the version that last rewrote them."""
+    """Parts (for example one per source or month) each pointing at the version that last rewrote them."""
 
     def __init__(self, root: str, schema: T.StructType):
         self.root = root.rstrip("/")
@@ -30,45 +42,36 @@ class VersionedTable:
         return epoch <= self.manifest(spark)["epoch"]
 
     def read(self, spark: SparkSession, parts=None) -> DataFrame:
-        """Current rows of the listed parts (all parts when None)."""
+        """Current rows of the listed parts (all parts when None), as one scan over their folders."""
         m = self.manifest(spark)
-        col = m.get("part_col")
-        frames = []
-        for key, path in sorted(m["parts"].items()):
-            if parts is not None and key not in parts:
-                continue
-            if col:
-                # a part folder holds the rows of one value of the partition column
-                data = T.StructType([f for f in self.schema.fields if f.name != col])
-                frames.append(spark.read.schema(data).parquet(f"{self.root}/{path}")
-                              .withColumn(col, F.lit(key)).select(*self.schema.fieldNames()))
-            else:
-                frames.append(spark.read.schema(self.schema).parquet(f"{self.root}/{path}"))
-        if not frames:
+        paths = [f"{self.root}/{path}" for key, path in sorted(m["parts"].items())
+                 if parts is None or key in parts]
+        if not paths:
             return spark.createDataFrame([], self.schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return spark.read.schema(self.schema).parquet(*paths)
 
     def commit(self, spark: SparkSession, epoch: int, df: DataFrame, parts: list[str] | None,
                part_col: str | None = None) -> None:
         """Write ``df`` as version ``epoch`` and make it current for ``parts``.
 
-        With ``part_col`` the version is partitioned by it and each listed part
-        points at its own sub-folder; otherwise the single part '' is replaced.
+        With ``part_col`` the version is written in one folder per value of
+        that column (the column is kept in the files too, so any set of parts
+        reads back as one scan) and each listed part points at its folder;
+        every listed part must have rows in ``df``.  Without it the single
+        part '' is replaced.
         """
         folder = f"v{epoch:012d}"
-        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        out = df.select(*self.schema.fieldNames())
         if part_col:
-            writer.partitionBy(part_col).parquet(f"{self.root}/{folder}")
+            (out.withColumn(PART, F.col(part_col).cast("string")).write.mode("overwrite")
+                .partitionBy(PART).parquet(f"{self.root}/{folder}"))
         else:
-            writer.parquet(f"{self.root}/{folder}")
+            out.write.mode("overwrite").parquet(f"{self.root}/{folder}")
         m = self.manifest(spark)
         if part_col:
             m["part_col"] = part_col
             for p in parts or []:
-                m["parts"][p] = f"{folder}/{part_col}={p}"
+                m["parts"][p] = f"{folder}/{part_folder(p)}"
         else:
             m["parts"] = {"": folder}
         m["epoch"] = epoch
