@@ -84,3 +84,17 @@ def payload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or job_dir(spark, "normalise", data_dir)
     paths = quarantine.normalise(spark, _payloads(spark, data_dir), read_table(spark, data_dir, "code_map"), out_dir)
     return quarantine.read_rejects(spark, paths["rejects"])
+
+
+def normalised_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every stored payload of every feed normalised into one observation table, with its feed.
+
+    The same run writes the rejects (see :func:`payload_quarantine`); a feed
+    whose parser fails keeps what an earlier run wrote for it.
+    """
+    from pricelake.session import job_dir
+    from pricelake.sources import quarantine
+
+    out_dir = out_dir or job_dir(spark, "normalise", data_dir)
+    paths = quarantine.normalise(spark, _payloads(spark, data_dir), read_table(spark, data_dir, "code_map"), out_dir)
+    return quarantine.read_observations(spark, paths["observations"])
