@@ -102,7 +102,9 @@ def upsert_handler(table: VersionedTable, keys: list[str], date_col: str):
                 return
             current = table.read(spark, months)
             kept = current.join(updates.select(*keys), keys, "left_anti")
-            table.commit(spark, epoch, kept.unionByName(updates), months, part_col=MONTH)
+            # one task and one file per month: a month holds one row per key and day
+            merged = kept.unionByName(updates).repartition(MONTH)
+            table.commit(spark, epoch, merged, months, part_col=MONTH)
         finally:
             updates.unpersist()
 
