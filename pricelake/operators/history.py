@@ -193,6 +193,21 @@ DEFAULT_RULES = {
 
 _ROW_COLS = ("obs_date", "value", "unit", "fetched_at", "batch_id", "row_pos")
 
+# Rules whose choice for a day depends only on the rows of that day.
+DATE_KEYED = (NEWEST_LAST, NEWEST_FIRST, OLDEST_FIRST, NEWEST_USABLE, DISTINCT)
+
+
+def history_part(rules: Mapping[str, str] = DEFAULT_RULES, default: str = DISTINCT) -> Column:
+    """Storage part of a history row: ``source/year`` under a date-keyed rule, else ``source``.
+
+    A batch under a date-keyed rule can only change the years it carries, so
+    those sources are stored by year and only the touched years are rewritten;
+    a rule that looks across dates (first of each value, full refresh) needs
+    the whole source.
+    """
+    by_year = F.concat_ws("/", F.col("source"), F.year("obs_date").cast("string"))
+    return F.when(_rule_of(rules, default).isin(*DATE_KEYED), by_year).otherwise(F.col("source"))
+
 
 def _rule_of(rules: Mapping[str, str], default: str) -> Column:
     expr = F.lit(default)

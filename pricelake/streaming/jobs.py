@@ -41,21 +41,29 @@ def refresh_handler(store: str, rules=history.DEFAULT_RULES):
 
     Every revision rule picks rows by a total order (or keeps distinct rows),
     so folding batch by batch gives the same survivors as one full refresh,
-    whatever the split of rows into micro-batches.  Only the sources present
-    in the micro-batch are rewritten.
+    whatever the split of rows into micro-batches.  The history is stored in
+    parts (a year of a source under a date-keyed rule, else the whole source)
+    and only the parts the micro-batch touches are read and rewritten; only
+    the list of those parts reaches the driver.
     """
     table = history_table(store)
+    part = history.history_part(rules)
+    cols = HISTORY.fieldNames()
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         if table.applied(spark, epoch):
             return
-        sources = [r.source for r in batch.select("source").distinct().collect()]
-        if not sources:
-            return
-        current = table.read(spark, sources)
-        merged = history.apply_revision_rules(current.unionByName(batch.select(*HISTORY.fieldNames())), rules)
-        table.commit(spark, epoch, merged.select(*HISTORY.fieldNames()), sources, part_col="source")
+        batch = batch.select(*cols).persist()
+        try:
+            parts = sorted(r[0] for r in batch.select(part.alias("p")).distinct().collect())
+            if not parts:
+                return
+            current = table.read(spark, parts)
+            merged = history.apply_revision_rules(current.unionByName(batch), rules)
+            table.commit(spark, epoch, merged.select(*cols), parts, part_col=part)
+        finally:
+            batch.unpersist()
 
     return handle
 

@@ -8,7 +8,7 @@ writes the same folder again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,25 +51,26 @@ class VersionedTable:
         return spark.read.schema(self.schema).parquet(*paths)
 
     def commit(self, spark: SparkSession, epoch: int, df: DataFrame, parts: list[str] | None,
-               part_col: str | None = None) -> None:
+               part_col: str | Column | None = None) -> None:
         """Write ``df`` as version ``epoch`` and make it current for ``parts``.
 
-        With ``part_col`` the version is written in one folder per value of
-        that column (the column is kept in the files too, so any set of parts
+        With ``part_col`` (a column name or an expression over the columns)
+        the version is written in one folder per value of it (the columns stay
+        in the files, so any set of parts
         reads back as one scan) and each listed part points at its folder;
         every listed part must have rows in ``df``.  Without it the single
         part '' is replaced.
         """
         folder = f"v{epoch:012d}"
         out = df.select(*self.schema.fieldNames())
-        if part_col:
-            (out.withColumn(PART, F.col(part_col).cast("string")).write.mode("overwrite")
+        if part_col is not None:
+            part = F.col(part_col) if isinstance(part_col, str) else part_col
+            (out.withColumn(PART, part.cast("string")).write.mode("overwrite")
                 .partitionBy(PART).parquet(f"{self.root}/{folder}"))
         else:
             out.write.mode("overwrite").parquet(f"{self.root}/{folder}")
         m = self.manifest(spark)
-        if part_col:
-            m["part_col"] = part_col
+        if part_col is not None:
             for p in parts or []:
                 m["parts"][p] = f"{folder}/{part_folder(p)}"
         else:

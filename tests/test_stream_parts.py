@@ -1,0 +1,38 @@
+"""The streaming history refresh rewrites only the parts a micro-batch touches."""
+
+import datetime as dt
+
+from pricelake.streaming import jobs
+
+COLS = "source string, series_id string, field string, obs_date date, value double, unit string, " \
+       "fetched_at timestamp, batch_id long, row_pos long"
+
+
+def _rows(spark, rows):
+    return spark.createDataFrame(rows, COLS)
+
+
+def test_late_row_rewrites_its_year_only(spark, tmp_path):
+    d, t = dt.date, dt.datetime
+    handle = jobs.refresh_handler(str(tmp_path / "history"))
+    table = jobs.history_table(str(tmp_path / "history"))
+    first = _rows(spark, [
+        ("fix_grid", "g", "am", d(2023, 5, 2), 10.0, "USD", t(2023, 5, 3), 1, 0),
+        ("fix_grid", "g", "am", d(2024, 5, 2), 11.0, "USD", t(2024, 5, 3), 2, 0),
+        ("exchange_summary", "cu", "cash", d(2024, 5, 2), 9.0, "USD", t(2024, 5, 3), 3, 0),
+        ("exchange_summary", "cu", "cash", d(2023, 5, 2), 9.0, "USD", t(2024, 5, 3), 3, 1),
+    ])
+    handle(first, 0)
+    before = table.manifest(spark)["parts"]
+    assert sorted(before) == ["exchange_summary", "fix_grid/2023", "fix_grid/2024"]
+    # a revision of a 2023 fix arrives late, in a batch of its own
+    late = _rows(spark, [("fix_grid", "g", "am", d(2023, 5, 2), 10.5, "USD", t(2025, 1, 9), 4, 0)])
+    handle(late, 1)
+    after = table.manifest(spark)["parts"]
+    assert {k for k in after if after[k] != before[k]} == {"fix_grid/2023"}
+    got = {(r.source, r.obs_date.year): r.value for r in table.read(spark).collect() if r.source == "fix_grid"}
+    assert got == {("fix_grid", 2023): 10.5, ("fix_grid", 2024): 11.0}
+    # first of each value ignores the date, so the whole source is one part
+    assert table.read(spark, ["exchange_summary"]).count() == 1
+    handle(late, 1)
+    assert table.manifest(spark)["parts"] == after
