@@ -138,12 +138,16 @@ def take_by_position(df: DataFrame, n: int = 10, end: str = "last", batch: str =
                      pos: str = "row_pos") -> DataFrame:
     """First or last ``n`` rows of each batch in source order, whatever their dates.
 
-    Copies of a row share ``(batch_id, row_pos)`` and count once.
+    Copies of a row share ``(batch_id, row_pos)`` and count once: they share
+    a dense rank, and are dropped only after the cut.  The rank filter is
+    planned as a ``WindowGroupLimit`` before the exchange, so a map task ships
+    at most ``n`` positions of each batch (with their copies), and even a batch
+    holding a large share of all rows costs no more than that to shuffle.
     """
     if end not in ("first", "last"):
         raise ValueError("end must be 'first' or 'last'")
     order = F.col(pos).asc() if end == "first" else F.col(pos).desc()
     w = Window.partitionBy(batch).orderBy(order)
-    return (df.dropDuplicates([batch, pos])
-              .withColumn("_rn", F.row_number().over(w))
-              .where(F.col("_rn") <= n).drop("_rn"))
+    return (df.withColumn("_rk", F.dense_rank().over(w))
+              .where(F.col("_rk") <= n).drop("_rk")
+              .dropDuplicates([batch, pos]))
