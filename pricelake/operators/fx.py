@@ -55,15 +55,21 @@ def daily_cross(cross: DataFrame) -> DataFrame:
 
 
 def convert(prices: DataFrame, cross: DataFrame, date: str = "obs_date", value: str = "value",
-            rate: str = "cross_rate", price_scale: int | None = 3, rate_scale: int | None = 4) -> DataFrame:
+            rate: str = "cross_rate", price_scale: int | None = 3, rate_scale: int | None = 4,
+            rate_first_scale: int | None = None) -> DataFrame:
     """Prices times the same day's cross rate; days without a rate are dropped.
 
-    The rate side holds at most one row per calendar day, so its size is
-    bounded by the calendar; the join strategy is left to adaptive execution
-    (broadcast below the size threshold, sort-merge above it).
+    Rounding is half to even: the converted price to ``price_scale`` places
+    and the shown rate to ``rate_scale`` places (``None`` leaves a value
+    unrounded).  ``rate_first_scale`` rounds the rate before multiplying, as
+    some published tables do.  The rate side holds at most one row per
+    calendar day, so its size is bounded by the calendar; the join strategy is
+    left to adaptive execution (broadcast below the size threshold,
+    sort-merge above it).
     """
     joined = prices.join(cross.withColumnRenamed("rate_date", date), date)
-    usd = F.col(value) * F.col(rate)
+    applied = F.col(rate) if rate_first_scale is None else F.bround(F.col(rate), rate_first_scale)
+    usd = F.col(value) * applied
     shown = F.col(rate)
     if price_scale is not None:
         usd = F.bround(usd, price_scale)
