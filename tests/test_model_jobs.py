@@ -134,3 +134,68 @@ def test_linear_recurrence_equals_loop():
     assert np.allclose(models.linear_recurrence(y, -0.7)[:3], [y[0], y[1] - 0.7 * y[0],
                                                                 y[2] - 0.7 * y[1] + 0.49 * y[0]])
     assert models.linear_recurrence([], 0.5).size == 0
+
+
+def _arima210(n=3000, seed=3):
+    rng = np.random.default_rng(seed)
+    e, w = rng.normal(size=n), np.zeros(n)
+    for t in range(2, n):
+        w[t] = 0.6 * w[t - 1] - 0.3 * w[t - 2] + e[t]
+    return 100 + np.cumsum(w), w
+
+
+def test_auto_arima_forecasts_like_the_true_model():
+    x, w = _arima210()
+    rows, fit, (p, q) = models.auto_arima(x, 3)
+    assert p >= 1 and fit["sigma2"] == pytest.approx(1.0, rel=0.1)
+    true_next = x[-1] + 0.6 * w[-1] - 0.3 * w[-2]
+    step, forecast, lower, upper = rows[0]
+    assert step == 1 and abs(forecast - true_next) < 0.3
+    assert lower < forecast < upper and upper - lower == pytest.approx(2 * 1.959964 * math.sqrt(fit["sigma2"]))
+    assert [r[0] for r in rows] == [1, 2, 3] and rows[2][3] - rows[2][2] > upper - lower
+
+
+def test_seasonal_search_lists_every_candidate_and_finds_the_season():
+    rng = np.random.default_rng(4)
+    n = 2000
+    e, w = rng.normal(size=n), np.zeros(n)
+    for t in range(5, n):
+        w[t] = 0.6 * w[t - 5] + e[t]
+    u = np.zeros(n)
+    for t in range(n):
+        u[t] = w[t] + (u[t - 5] if t >= 5 else 0.0)
+    x = np.cumsum(u)
+    cands = models.seasonal_candidates(x, period=5, max_pq=3, max_seasonal=1)
+    assert len(cands) == 4 * 4 * 2 * 2
+    best = min((c for c in cands if c[6] == "ok"), key=lambda c: c[4])
+    assert best[2] == 1
+    assert {c[6] for c in models.seasonal_candidates(x[:12])} == {"failed"}
+
+
+def test_garch_tells_clustered_volatility_from_noise():
+    rng = np.random.default_rng(5)
+    n, omega, alpha, beta = 20000, 0.1, 0.1, 0.8
+    eps, s2 = np.zeros(n), omega / (1 - alpha - beta)
+    for t in range(n):
+        if t:
+            s2 = omega + alpha * eps[t - 1] ** 2 + beta * s2
+        eps[t] = math.sqrt(s2) * rng.normal()
+    clustered = models.garch_arma(eps, 1, 1)
+    noise = models.garch_arma(rng.normal(size=n), 1, 1)
+    assert clustered["persistence"] > 0.4 and noise["persistence"] < 0.1
+    v = np.array(models.garch_variances(eps, clustered))
+    assert (v > 0).all() and v.mean() == pytest.approx(eps.var(), rel=0.05)
+
+
+def test_model_summary_criteria_follow_the_likelihood(spark, sf001):
+    rows = mj.model_summary(spark, sf001).collect()
+    assert rows
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.source, r.series_id, r.field, r.model), []).append(r)
+    for key, terms in groups.items():
+        k = len(terms)
+        first = terms[0]
+        assert first.aic == pytest.approx(-2 * first.loglik + 2 * k, rel=1e-9), key
+        assert first.bic == pytest.approx(-2 * first.loglik + k * math.log(first.n_obs), rel=1e-9), key
+        assert any(t.term == "sigma2" and t.estimate > 0 for t in terms)
