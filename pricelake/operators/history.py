@@ -209,6 +209,33 @@ def history_part(rules: Mapping[str, str] = DEFAULT_RULES, default: str = DISTIN
     return F.when(_rule_of(rules, default).isin(*DATE_KEYED), by_year).otherwise(F.col("source"))
 
 
+def mirror_lag(quotes: DataFrame, pairs: Sequence[tuple[str, str]],
+               series: Sequence[str] = ("series_id", "field"), date: str = "obs_date",
+               value: str = "value") -> DataFrame:
+    """Last usable date of each side of every mirror pair, per series, and how far one lags.
+
+    Columns: ``feed_a, feed_b``, the series columns, ``last_a, last_b``,
+    ``leader`` (the feed with the later date, null when equal or one side is
+    missing) and ``lag_days``.  A series carried by one side only still gets
+    a row, with the other side null.  Both steps are aggregates, so a busy
+    series is reduced on the map side.
+    """
+    sources = [src for p in pairs for src in p]
+    last = (quotes.where(F.col("source").isin(sources) & usable(value))
+            .groupBy("source", *series).agg(F.max(date).alias("_last")))
+    rows = []
+    for a, b in pairs:
+        side = last.where(F.col("source").isin(a, b)).groupBy(*series).agg(
+            F.max(F.when(F.col("source") == a, F.col("_last"))).alias("last_a"),
+            F.max(F.when(F.col("source") == b, F.col("_last"))).alias("last_b"))
+        rows.append(side.select(F.lit(a).alias("feed_a"), F.lit(b).alias("feed_b"), *series, "last_a", "last_b"))
+    out = reduce(lambda x, y: x.unionByName(y), rows)
+    leader = (F.when(F.col("last_a") > F.col("last_b"), F.col("feed_a"))
+              .when(F.col("last_b") > F.col("last_a"), F.col("feed_b")))
+    return out.select("*", leader.alias("leader"),
+                      F.abs(F.datediff(F.col("last_a"), F.col("last_b"))).alias("lag_days"))
+
+
 def _rule_of(rules: Mapping[str, str], default: str) -> Column:
     expr = F.lit(default)
     for source, rule in rules.items():

@@ -304,6 +304,26 @@ SELECT a, b, series_id, field, db, vb FROM both_sides WHERE db > da
 """
 
 
+def mirror_feed_lag(spark: SparkSession, data_dir: str, pairs=MIRROR_PAIRS) -> DataFrame:
+    """Per mirror pair and series: the last settled date of each feed and the days one lags."""
+    return history.mirror_lag(_quotes(spark, data_dir), list(pairs))
+
+
+MIRROR_FEED_LAG_SQL = """
+WITH last AS (
+  SELECT source, series_id, field, max(obs_date) AS d
+  FROM quotes WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL),
+pairs(a, b) AS (VALUES ('exchange_summary', 'cash_settlement'), ('fix_grid', 'fix_json')),
+sides AS (
+  SELECT a AS feed_a, b AS feed_b, series_id, field,
+         max(CASE WHEN source = a THEN d END) AS last_a, max(CASE WHEN source = b THEN d END) AS last_b
+  FROM pairs JOIN last ON last.source IN (a, b) GROUP BY ALL)
+SELECT *, CASE WHEN last_a > last_b THEN feed_a WHEN last_b > last_a THEN feed_b END AS leader,
+       abs(datediff('day', last_b, last_a))::INTEGER AS lag_days
+FROM sides
+"""
+
+
 def export_history_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every source's history as CSV (one folder per source) and read it back."""
     out_dir = out_dir or job_dir(spark, "csv_export", data_dir)

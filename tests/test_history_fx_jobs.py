@@ -18,6 +18,7 @@ CASES = [
     (hj.unpublished_rows, hj.UNPUBLISHED_ROWS_SQL),
     (hj.duplicate_census, hj.DUPLICATE_CENSUS_SQL),
     (hj.daily_refresh, hj.DAILY_REFRESH_SQL),
+    (hj.mirror_feed_lag, hj.MIRROR_FEED_LAG_SQL),
     (hj.replace_history_snapshot, hj.REPLACE_HISTORY_SNAPSHOT_SQL),
     (hj.reconcile_mirror_feeds, hj.RECONCILE_MIRROR_FEEDS_SQL),
     (hj.export_history_csv, hj.EXPORT_HISTORY_CSV_SQL),
