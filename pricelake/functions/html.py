@@ -19,6 +19,12 @@ CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
 TD = r"(?is)<td\b[^>]*>(.*?)</td>"
 
 
+def _class_attr(css_class: str) -> str:
+    """A class attribute, in double or single quotes, whose white-space separated list holds the class."""
+    return (rf"\bclass\s*=\s*(?:\"(?:[^\"]*\s)?{css_class}(?:\s[^\"]*)?\""
+            rf"|'(?:[^']*\s)?{css_class}(?:\s[^']*)?')")
+
+
 def tables(body: Column) -> Column:
     """Inner markup of every table, in document order."""
     return F.regexp_extract_all(body, F.lit(TABLE), 1)
@@ -44,7 +50,7 @@ def class_blocks(body: Column, tag: str, css_class: str) -> Column:
     Each element runs to the next such opening tag (or the end of the body);
     callers take the complete child elements they need from it.
     """
-    start = rf"(?is)<{tag}\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?{css_class}(?:\s[^\"]*)?\"[^>]*>"
+    start = rf"(?is)<{tag}\b[^>]*{_class_attr(css_class)}[^>]*>"
     marked = F.regexp_replace(body, start, "\u0001")
     parts = F.split(marked, "\u0001")
     return F.when(F.size(parts) > 1, F.slice(parts, 2, F.size(parts) - 1)).otherwise(
@@ -53,7 +59,7 @@ def class_blocks(body: Column, tag: str, css_class: str) -> Column:
 
 def first_element_text(body: Column, tag: str, css_class: str) -> Column:
     """Inner markup of the first element with the class, up to its closing tag."""
-    pattern = (rf"(?is)<{tag}\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?{css_class}(?:\s[^\"]*)?\"[^>]*>"
+    pattern = (rf"(?is)<{tag}\b[^>]*{_class_attr(css_class)}[^>]*>"
                rf"(.*?)</{tag}>")
     return F.nullif(F.regexp_extract(body, pattern, 1), F.lit(""))
 
@@ -88,7 +94,7 @@ def grid_cells(row: Column) -> Column:
 
 
 def _class_open(tag: str, css_class: str) -> str:
-    return rf"<{tag}\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?{css_class}(?:\s[^\"]*)?\"[^>]*>"
+    return rf"<{tag}\b[^>]*{_class_attr(css_class)}[^>]*>"
 
 
 def elements(body: Column, tag: str, css_class: str) -> Column:
@@ -112,3 +118,10 @@ def child_elements(markup: Column) -> Column:
     """Markup of each direct child element of an element."""
     inner = F.regexp_extract(markup, r"(?is)^<[a-z][a-z0-9]*\b[^>]*>(.*)</[a-z][a-z0-9]*>$", 1)
     return F.regexp_extract_all(inner, F.lit(r"(?is)<([a-z][a-z0-9]*)\b[^>]*>(?:(?!</?\1\b).)*</\1>"), 0)
+
+
+def element_attribute(markup: Column, name: str) -> Column:
+    """Value of attribute ``name`` on the opening tag of an element's markup, or null."""
+    pattern = rf"(?is)^<[a-z][a-z0-9]*\b[^>]*?\s{name}\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"
+    return F.coalesce(F.nullif(F.regexp_extract(markup, pattern, 1), F.lit("")),
+                      F.nullif(F.regexp_extract(markup, pattern, 2), F.lit("")))

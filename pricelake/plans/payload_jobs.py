@@ -175,13 +175,20 @@ def extract_html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("payload_id", F.col("table_pos").cast("int"), F.col("row_pos").cast("int"), "cells")
 
 
-def extract_elements(spark: SparkSession, data_dir: str, tag: str = "div", css_class: str = "grid") -> DataFrame:
-    """Text and direct-child texts of every element with the tag and class, in document order."""
+def extract_elements(spark: SparkSession, data_dir: str, tag: str = "div", css_class: str = "grid",
+                     attr: str | None = None) -> DataFrame:
+    """Text and direct-child texts of every element with the tag and class, in document order.
+
+    With ``attr`` the value of that attribute of each element is added as ``attr_value``
+    (``attr='href'`` on ``a`` elements lists links).
+    """
     p = _payloads(spark, data_dir).where(F.col("content_type") == "text/html")
     elems = p.select("payload_id", F.posexplode(html.elements(F.col("body"), tag, css_class)).alias("elem_pos", "_m"))
-    return elems.select("payload_id", F.col("elem_pos").cast("int"),
-                        html.markup_text(F.col("_m")).alias("text"),
-                        F.transform(html.child_elements(F.col("_m")), html.markup_text).alias("children"))
+    out = elems.select("payload_id", F.col("elem_pos").cast("int"),
+                       html.markup_text(F.col("_m")).alias("text"),
+                       F.transform(html.child_elements(F.col("_m")), html.markup_text).alias("children"),
+                       *([html.element_attribute(F.col("_m"), attr).alias("attr_value")] if attr else []))
+    return out
 
 
 def extract_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,12 +36,14 @@ def xml_ok(body: Column) -> Column:
     return xml_parsed(body).getField("_corrupt_record").isNull() & ~is_blank(body)
 
 
-def table_rows(payloads: DataFrame, table_index: int | None = 0, keep: tuple[str, ...] = ()) -> DataFrame:
+def table_rows(payloads: DataFrame, table_index: int | None = 0, keep: tuple[str, ...] = (),
+               header_row: int = 0, skip_rows: int = 0) -> DataFrame:
     """One row per table row: payload_id, table_pos, row_pos, cells (plus ``keep`` columns).
 
     With ``table_index`` only that table is read; with ``None`` every table.
-    The header (cells of the table's first row) rides along for feeds that
-    address columns by name.
+    Row ``header_row`` of each table rides along as ``header`` for feeds that
+    address columns by name; the first ``skip_rows`` rows are left out, and
+    ``row_pos`` stays the row's position in its table.
     """
     base = payloads.select("payload_id", *keep, html.tables(F.col("body")).alias("_tables"))
     if table_index is None:
@@ -51,9 +53,10 @@ def table_rows(payloads: DataFrame, table_index: int | None = 0, keep: tuple[str
                              F.try_element_at("_tables", F.lit(table_index + 1)).alias("_t"))
     rowed = tabled.select("payload_id", *keep, "table_pos",
                           F.transform(html.rows(F.col("_t")), lambda r: html.cells(r)).alias("_rows"))
-    return rowed.select("payload_id", *keep, "table_pos",
-                        F.try_element_at("_rows", F.lit(1)).alias("header"),
-                        F.posexplode("_rows").alias("row_pos", "cells"))
+    out = rowed.select("payload_id", *keep, "table_pos",
+                       F.try_element_at("_rows", F.lit(header_row + 1)).alias("header"),
+                       F.posexplode("_rows").alias("row_pos", "cells"))
+    return out.where(F.col("row_pos") >= skip_rows) if skip_rows else out
 
 
 def table_row_arrays(payloads: DataFrame, table_index: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -69,16 +72,20 @@ def json_array_at(body: Column, path: str) -> Column:
     return F.when(F.ltrim(found).startswith("["), F.from_json(found, "array<string>"))
 
 
-def json_records(payloads: DataFrame) -> DataFrame:
+def json_records(payloads: DataFrame, path: str | None = None) -> DataFrame:
     """One row per element of the price array of each JSON payload.
 
-    The array is the first of: the body itself, ``data.prices``,
+    The array is the one at ``path`` (a JSON path such as ``$.data.prices``)
+    when given; otherwise the first of: the body itself, ``data.prices``,
     ``data.spotPrices``, ``data``.  Elements are re-serialised as compact JSON.
     """
     body = F.col("body")
     top = F.when(F.ltrim(body).startswith("["), F.from_json(body, "array<string>"))
-    found = F.coalesce(top, json_array_at(body, "$.data.prices"), json_array_at(body, "$.data.spotPrices"),
-                       json_array_at(body, "$.data"))
+    if path is not None:
+        found = top if path == "$" else json_array_at(body, path)
+    else:
+        found = F.coalesce(top, json_array_at(body, "$.data.prices"), json_array_at(body, "$.data.spotPrices"),
+                           json_array_at(body, "$.data"))
     return (payloads.where(json_ok(body))
             .select("payload_id", F.posexplode(found).alias("elem_pos", "elem")))
 
@@ -95,6 +102,24 @@ def xml_records(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                     F.col("_r.Buy").alias("buy"), F.col("_r.Sell").alias("sell")))
 
 
+def xml_rows(payloads: DataFrame, row_tag: str = "Record", attributes: tuple[str, ...] = (),
+             children: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``row_tag`` element of well-formed XML payloads, named attributes and children as text.
+
+    Columns: payload_id, ``keep``, rec_pos, then one column per attribute and
+    per child element, named as in the document; values stay text, so a
+    decimal comma is never read as a thousands mark.
+    """
+    fields = [f"_{a}: string" for a in attributes] + [f"{c}: string" for c in children]
+    schema = f"{row_tag} array<struct<{', '.join(fields)}>>, _corrupt_record string"
+    parsed = payloads.select("payload_id", *keep, F.from_xml(
+        F.col("body"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}).alias("_x"))
+    return (parsed.where(F.col("_x._corrupt_record").isNull() & ~is_blank(F.col("body")))
+            .select("payload_id", *keep, F.posexplode(f"_x.{row_tag}").alias("rec_pos", "_r"))
+            .select("payload_id", *keep, "rec_pos", *[F.col(f"_r._{a}").alias(a) for a in attributes],
+                    *[F.col(f"_r.{c}").alias(c) for c in children]))
+
+
 SCRIPT_JSON = r"(?is)<script\b[^>]*type\s*=\s*\"application/(?:ld\+)?json\"[^>]*>(.*?)</script>"
 
 

@@ -73,3 +73,39 @@ def test_xml_records_attributes_and_children_as_text(spark):
         (1, 1, "05.03.2024", "R01239", "10", "98,1", "9,81", None, None, None),
         (3, 0, "05.03.2024", None, None, None, None, "1", "6 100,5", "6 200,5"),
     ]
+
+
+def test_header_row_and_skipped_rows(spark):
+    page = [(1, "<table><tr><td>Prices</td></tr><tr><th>Date</th><th>Value</th></tr>"
+                "<tr><td>05.03.2024</td><td>1</td></tr></table>")]
+    got = P.table_rows(_pages(spark, page), header_row=1, skip_rows=2).collect()
+    assert [(r.row_pos, list(r.header), list(r.cells)) for r in got] == [(2, ["Date", "Value"], ["05.03.2024", "1"])]
+
+
+def test_element_attribute(spark):
+    page = [(1, '<ul><li class="m"><a class="m" href="/copper">Cu</a></li>'
+                "<a class='m' data-x=\"1\" href='/zinc'>Zn</a><a class=\"m\">none</a></ul>")]
+    got = (_pages(spark, page)
+           .select(F.posexplode(html.elements(F.col("body"), "a", "m")).alias("pos", "m"))
+           .select("pos", html.markup_text(F.col("m")).alias("text"),
+                   html.element_attribute(F.col("m"), "href").alias("href"))
+           .orderBy("pos").collect())
+    assert [(r.text, r.href) for r in got] == [("Cu", "/copper"), ("Zn", "/zinc"), ("none", None)]
+
+
+def test_json_records_at_a_path(spark):
+    bodies = [(1, '{"data":{"prices":[{"a":1}],"other":[{"b":2},{"b":3}]}}'), (2, '[1,2]')]
+    got = [(r.payload_id, r.elem) for r in P.json_records(_pages(spark, bodies), "$.data.other")
+           .orderBy("payload_id", "elem_pos").collect()]
+    assert got == [(1, '{"b":2}'), (1, '{"b":3}')]
+    top = [(r.payload_id, r.elem) for r in P.json_records(_pages(spark, bodies), "$").collect()]
+    assert top == [(2, "1"), (2, "2")]
+
+
+def test_xml_rows_with_any_row_tag(spark):
+    bodies = [(1, '<Metall><Item Date="05.03.2024" Code="2"><Sell>85,10</Sell></Item>'
+                  '<Item Date="06.03.2024" Code="3"></Item></Metall>'),
+              (2, "<Metall><Item Date="), (3, "   ")]
+    got = [tuple(r) for r in P.xml_rows(_pages(spark, bodies), "Item", ("Date", "Code"), ("Sell",))
+           .orderBy("payload_id", "rec_pos").collect()]
+    assert got == [(1, 0, "05.03.2024", "2", "85,10"), (1, 1, "06.03.2024", "3", None)]
