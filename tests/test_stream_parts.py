@@ -36,3 +36,16 @@ def test_late_row_rewrites_its_year_only(spark, tmp_path):
     assert table.read(spark, ["exchange_summary"]).count() == 1
     handle(late, 1)
     assert table.manifest(spark)["parts"] == after
+
+
+def test_interrupted_manifest_write_leaves_the_last_version(spark, tmp_path):
+    from pricelake.sources import sinks
+
+    root = str(tmp_path / "table")
+    sinks.write_manifest(spark, root, {"epoch": 0, "parts": {"a": "v0"}})
+    sinks.write_manifest(spark, root, {"epoch": 1, "parts": {"a": "v1"}})
+    # a writer that died before its rename leaves only a temporary file behind
+    (tmp_path / "table" / sinks.MANIFESTS / "00000000000000000002.json.dead.tmp").write_text("{")
+    assert sinks.read_manifest(spark, root) == {"epoch": 1, "parts": {"a": "v1"}}
+    sinks.write_manifest(spark, root, {"epoch": 2, "parts": {"a": "v2"}})
+    assert sinks.read_manifest(spark, root)["epoch"] == 2
