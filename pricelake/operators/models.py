@@ -15,8 +15,9 @@ Estimators:
   squares (a long autoregression gives the innovations, then one regression).
 * Seasonal (0,1,0)(2,1,0) with period 5: ordinary least squares on the doubly
   differenced values.
-* GARCH(p, q): the ARMA representation of squared deviations, fitted by
-  Hannan-Rissanen, coefficients clipped to the admissible region.
+* GARCH(p, q): Gaussian quasi-maximum likelihood by BFGS with exact
+  gradients, started from the ARMA representation of squared deviations
+  fitted by Hannan-Rissanen (coefficients clipped to the admissible region).
 * Augmented Dickey-Fuller: OLS with lag length chosen by AIC, p-values from
   MacKinnon's response-surface approximation.
 """
@@ -402,18 +403,144 @@ def garch_arma(eps, p=7, q=7):
             "n": len(e2)}
 
 
+def garch_filter(x, beta):
+    """``y[t] = x[t] + sum_j beta[j-1] * y[t-j]`` with zero start, along the first axis of ``x``.
+
+    The recursion is factored into first-order sections, one per root of
+    ``z^q - beta_1 z^(q-1) - ... - beta_q`` (complex in general), each run as
+    a log-depth scan; for admissible coefficients every root lies inside the
+    unit circle, so each scan stops once the root's powers fall below double
+    precision.
+    """
+    beta = np.asarray(beta, float)
+    y = np.array(x, dtype=complex)
+    if beta.size and np.any(beta != 0.0):
+        for r in np.roots(np.concatenate([[1.0], -beta])):
+            s, c = 1, complex(r)
+            # further terms are below double precision relative to the ones already summed
+            while s < len(y) and abs(c) > 1e-17:
+                y[s:] += c * y[:-s]
+                c *= c
+                s *= 2
+    return y.real
+
+
+def _lagged(v, lag, fill):
+    """``v`` shifted down by ``lag`` rows, the first ``lag`` rows set to ``fill``."""
+    out = np.empty_like(v)
+    out[:lag] = fill
+    out[lag:] = v[:len(v) - lag]
+    return out
+
+
+def garch_sigma2(e2, omega, alpha, beta, backcast, grad=False):
+    """Conditional variances of a GARCH(p, q); values before the sample are ``backcast``.
+
+    With ``grad`` also returns their derivatives by (omega, alpha..., beta...),
+    which obey the same recursion and are filtered in the same pass.
+    """
+    n, p, q = len(e2), len(alpha), len(beta)
+    cols = [np.ones(n)] + [_lagged(e2, i, backcast) for i in range(1, p + 1)]
+    x = np.full(n, float(omega)) + sum(a * c for a, c in zip(alpha, cols[1:]))
+    start = np.zeros(n)
+    for j, b in enumerate(beta, start=1):
+        start[:j] += b * backcast
+    s2 = garch_filter(x + start, beta)
+    if not grad:
+        return s2
+    cols += [_lagged(s2, j, backcast) for j in range(1, q + 1)]
+    return s2, garch_filter(np.column_stack(cols), beta)
+
+
+def garch_qml(eps, p=7, q=7, start=None, max_iter=200):
+    """GARCH(p, q) by Gaussian quasi-maximum likelihood (Bollerslev, 1986).
+
+    Coefficients are optimised as logarithms (so they stay positive) by BFGS
+    with a backtracking line search that rejects non-stationary steps
+    (persistence of one or more).  Pre-sample values are the mean square of
+    ``eps``.  ``start`` is a fit to begin from (by default the least-squares
+    fit of :func:`garch_arma`).  Returns the fit, or None.
+    """
+    eps = np.asarray(eps, float)
+    e2 = eps * eps
+    n = len(e2)
+    backcast = float(np.mean(e2)) if n else 0.0
+    if n < 4 * (p + q) + 20 or not backcast > 0:
+        return None
+    start = start or garch_arma(eps, p, q)
+    if start is None:
+        alpha0, beta0 = [0.05 / p] * p, [0.85 / q] * q
+    else:
+        alpha0 = [max(a, 1e-3) for a in start["alpha"]]
+        beta0 = [max(b, 1e-3) for b in start["beta"]]
+        total = sum(alpha0) + sum(beta0)
+        if total > 0.98:
+            alpha0, beta0 = [a * 0.98 / total for a in alpha0], [b * 0.98 / total for b in beta0]
+    omega0 = backcast * (1 - sum(alpha0) - sum(beta0))
+    u = np.log(np.array([omega0] + alpha0 + beta0))
+
+    def objective(u, grad=False):
+        theta = np.exp(u)
+        if theta[1:].sum() >= 1.0:
+            return (math.inf, None) if grad else math.inf
+        with np.errstate(all="ignore"):
+            out = garch_sigma2(e2, theta[0], theta[1:p + 1], theta[p + 1:], backcast, grad)
+            s2, d = out if grad else (out, None)
+            if not np.all(s2 > 0) or not np.all(np.isfinite(s2)):
+                return (math.inf, None) if grad else math.inf
+            nll = 0.5 * float(np.sum(np.log(s2) + e2 / s2))
+            if not grad:
+                return nll
+            w = 0.5 * (1.0 / s2 - e2 / (s2 * s2))
+            return nll, (w @ d) * theta
+
+    f, g = objective(u, True)
+    if not np.isfinite(f):
+        return None
+    h = np.eye(len(u))
+    for _ in range(max_iter):
+        direction = -h @ g
+        if direction @ g >= 0:
+            h, direction = np.eye(len(u)), -g
+        step, accepted = 1.0, False
+        while step > 1e-10:
+            cand = u + step * direction
+            fc = objective(cand)
+            if fc <= f + 1e-4 * step * (direction @ g):
+                accepted = True
+                break
+            step *= 0.5
+        if not accepted:
+            break
+        fc, gc = objective(cand, True)
+        sv, yv = cand - u, gc - g
+        done = abs(f - fc) <= 1e-10 * (abs(f) + 1e-10)
+        u, f, g = cand, fc, gc
+        if done or np.max(np.abs(g)) < 1e-6:
+            break
+        sy = sv @ yv
+        if sy > 1e-12:
+            rho = 1.0 / sy
+            i = np.eye(len(u))
+            h = (i - rho * np.outer(sv, yv)) @ h @ (i - rho * np.outer(yv, sv)) + rho * np.outer(sv, sv)
+    theta = np.exp(u)
+    alpha, beta = theta[1:p + 1], theta[p + 1:]
+    k = 1 + p + q
+    loglik = -f - 0.5 * n * math.log(2 * math.pi)
+    return {"omega": float(theta[0]), "alpha": alpha.tolist(), "beta": beta.tolist(),
+            "persistence": float(alpha.sum() + beta.sum()), "n": n, "backcast": backcast,
+            "loglik": loglik, "aic": -2 * loglik + 2 * k, "bic": -2 * loglik + k * math.log(n)}
+
+
 def garch_variances(eps, fit):
-    """One-step conditional variances sigma2_t for every t, started at the sample variance."""
+    """One-step conditional variances sigma2_t for every t of ``eps`` under a fitted GARCH.
+
+    Pre-sample values are the fit's backcast (the mean square of the fitted
+    sample), or the mean square of ``eps`` for a fit without one.
+    """
     e2 = np.asarray(eps, float) ** 2
-    p, q = len(fit["alpha"]), len(fit["beta"])
-    start = float(np.mean(e2))
-    s2 = []
-    for t in range(len(e2)):
-        v = fit["omega"]
-        v += sum(fit["alpha"][i] * (e2[t - 1 - i] if t - 1 - i >= 0 else start) for i in range(p))
-        v += sum(fit["beta"][j] * (s2[t - 1 - j] if t - 1 - j >= 0 else start) for j in range(q))
-        s2.append(v)
-    return s2
+    backcast = fit.get("backcast", float(np.mean(e2)))
+    return garch_sigma2(e2, fit["omega"], fit["alpha"], fit["beta"], backcast).tolist()
 
 
 # ---------------------------------------------------------------- unit roots

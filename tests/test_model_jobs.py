@@ -185,6 +185,38 @@ def test_garch_tells_clustered_volatility_from_noise():
     assert clustered["persistence"] > 0.4 and noise["persistence"] < 0.1
     v = np.array(models.garch_variances(eps, clustered))
     assert (v > 0).all() and v.mean() == pytest.approx(eps.var(), rel=0.05)
+    qml = models.garch_qml(eps, 1, 1)
+    assert qml["alpha"][0] == pytest.approx(alpha, abs=0.02) and qml["beta"][0] == pytest.approx(beta, abs=0.04)
+    assert qml["omega"] == pytest.approx(omega, rel=0.3) and qml["loglik"] >= clustered_loglik(eps, clustered)
+    # without clustering the ARCH part vanishes (beta alone is not identified then)
+    assert sum(models.garch_qml(rng.normal(size=5000), 1, 1)["alpha"]) < 0.03
+
+
+def clustered_loglik(eps, fit):
+    e2 = np.asarray(eps) ** 2
+    s2 = models.garch_sigma2(e2, fit["omega"], fit["alpha"], fit["beta"], float(np.mean(e2)))
+    return -0.5 * float(np.sum(np.log(2 * np.pi) + np.log(s2) + e2 / s2))
+
+
+def test_garch_variances_follow_the_recursion():
+    rng = np.random.default_rng(6)
+    e2 = rng.normal(size=300) ** 2
+    omega, alpha, beta, back = 0.1, [0.05, 0.02, 0.01], [0.5, 0.2, 0.1], 1.0
+    want = []
+    for t in range(len(e2)):
+        v = omega + sum(a * (e2[t - 1 - i] if t - 1 - i >= 0 else back) for i, a in enumerate(alpha))
+        v += sum(b * (want[t - 1 - j] if t - 1 - j >= 0 else back) for j, b in enumerate(beta))
+        want.append(v)
+    assert np.allclose(models.garch_sigma2(e2, omega, alpha, beta, back), want, rtol=1e-12)
+    s2, grad = models.garch_sigma2(e2, omega, alpha, beta, back, grad=True)
+    theta, h = np.array([omega, *alpha, *beta]), 1e-6
+    for k in range(len(theta)):
+        up, down = theta.copy(), theta.copy()
+        up[k] += h
+        down[k] -= h
+        num = (models.garch_sigma2(e2, up[0], up[1:4], up[4:], back)
+               - models.garch_sigma2(e2, down[0], down[1:4], down[4:], back)) / (2 * h)
+        assert np.allclose(grad[:, k], num, atol=1e-6)
 
 
 def test_model_summary_criteria_follow_the_likelihood(spark, sf001):
