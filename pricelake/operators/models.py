@@ -452,10 +452,15 @@ def garch_sigma2(e2, omega, alpha, beta, backcast, grad=False):
     return s2, garch_filter(np.column_stack(cols), beta)
 
 
+# Smallest GARCH intercept, as a share of the sample mean square: keeps the long-run variance positive.
+OMEGA_FLOOR = 1e-8
+
+
 def garch_qml(eps, p=7, q=7, start=None, max_iter=200):
     """GARCH(p, q) by Gaussian quasi-maximum likelihood (Bollerslev, 1986).
 
-    Coefficients are optimised as logarithms (so they stay positive) by BFGS
+    Coefficients are optimised as logarithms (so they stay positive; the
+    intercept above a small floor) by BFGS
     with a backtracking line search that rejects non-stationary steps
     (persistence of one or more).  Pre-sample values are the mean square of
     ``eps``.  ``start`` is a fit to begin from (by default the least-squares
@@ -476,12 +481,21 @@ def garch_qml(eps, p=7, q=7, start=None, max_iter=200):
         total = sum(alpha0) + sum(beta0)
         if total > 0.98:
             alpha0, beta0 = [a * 0.98 / total for a in alpha0], [b * 0.98 / total for b in beta0]
-    omega0 = backcast * (1 - sum(alpha0) - sum(beta0))
-    u = np.log(np.array([omega0] + alpha0 + beta0))
+    omega0 = max(1 - sum(alpha0) - sum(beta0), 10 * OMEGA_FLOOR)
+    u = np.log(np.array([omega0 - OMEGA_FLOOR] + alpha0 + beta0))
+
+    def params(u):
+        """(omega, alpha..., beta...) and their derivatives by ``u``; omega stays above its floor."""
+        with np.errstate(over="ignore"):
+            jac = np.exp(u)
+        jac[0] *= backcast
+        theta = jac.copy()
+        theta[0] += OMEGA_FLOOR * backcast
+        return theta, jac
 
     def objective(u, grad=False):
-        theta = np.exp(u)
-        if theta[1:].sum() >= 1.0:
+        theta, jac = params(u)
+        if not np.all(np.isfinite(theta)) or theta[1:].sum() >= 1.0:
             return (math.inf, None) if grad else math.inf
         with np.errstate(all="ignore"):
             out = garch_sigma2(e2, theta[0], theta[1:p + 1], theta[p + 1:], backcast, grad)
@@ -492,7 +506,7 @@ def garch_qml(eps, p=7, q=7, start=None, max_iter=200):
             if not grad:
                 return nll
             w = 0.5 * (1.0 / s2 - e2 / (s2 * s2))
-            return nll, (w @ d) * theta
+            return nll, (w @ d) * jac
 
     f, g = objective(u, True)
     if not np.isfinite(f):
@@ -523,7 +537,7 @@ def garch_qml(eps, p=7, q=7, start=None, max_iter=200):
             rho = 1.0 / sy
             i = np.eye(len(u))
             h = (i - rho * np.outer(sv, yv)) @ h @ (i - rho * np.outer(yv, sv)) + rho * np.outer(sv, sv)
-    theta = np.exp(u)
+    theta, _ = params(u)
     alpha, beta = theta[1:p + 1], theta[p + 1:]
     k = 1 + p + q
     loglik = -f - 0.5 * n * math.log(2 * math.pi)

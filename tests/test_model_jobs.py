@@ -230,4 +230,6 @@ def test_model_summary_criteria_follow_the_likelihood(spark, sf001):
         first = terms[0]
         assert first.aic == pytest.approx(-2 * first.loglik + 2 * k, rel=1e-9), key
         assert first.bic == pytest.approx(-2 * first.loglik + k * math.log(first.n_obs), rel=1e-9), key
-        assert any(t.term == "sigma2" and t.estimate > 0 for t in terms)
+        scale = "omega" if key[3].startswith("garch") else "sigma2"
+        assert any(t.term == scale and t.estimate > 0 for t in terms), key
+    assert any(key[3] == "garch_7_7" for key in groups)
