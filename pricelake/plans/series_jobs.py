@@ -208,12 +208,20 @@ def filter_dates(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(20
     return settle(quotes).select(*KEYS, "obs_date", "value")
 
 
-FILTER_DATES_SQL = with_ctes(SETTLED_CTE) + """
+def filter_dates_sql(as_of: dt.date = dt.date(2026, 12, 31), lookback_days: int = 31,
+                     closed_only: bool = True) -> str:
+    """DuckDB SQL stating what :func:`filter_dates` returns for these parameters."""
+    day = f"DATE '{as_of.isoformat()}'"
+    open_day = f" AND obs_date < {day}" if closed_only else ""
+    return with_ctes(SETTLED_CTE) + f"""
 SELECT source, series_id, field, obs_date, value FROM settled
-WHERE obs_date BETWEEN DATE '2026-12-31' - 31 AND DATE '2026-12-31' AND obs_date < DATE '2026-12-31'
+WHERE obs_date BETWEEN {day} - {int(lookback_days)} AND {day}{open_day}
 """
 
 
+FILTER_DATES_SQL = filter_dates_sql()
+
+
 def take_by_position(spark: SparkSession, data_dir: str, n: int = 10, end: str = "last") -> DataFrame:
     """The last (or first) ``n`` landed rows of each batch in source order."""
     quotes = read_table(spark, data_dir, "quotes")

@@ -31,3 +31,15 @@ def test_job_matches_sql(spark, sf001, job, sql):
 
 def test_sort_history_order(spark, sf001):
     assert_same(sj.sort_history(spark, sf001), duck(sf001), sj.SORT_HISTORY_SQL, ordered=True)
+
+
+@pytest.mark.parametrize("closed_only", [True, False])
+def test_filter_dates_inside_the_data(spark, sf001, closed_only):
+    import datetime as dt
+
+    from pricelake.plans import series_jobs as sj
+
+    as_of = dt.date(2020, 6, 30)
+    got = sj.filter_dates(spark, sf001, as_of=as_of, lookback_days=45, closed_only=closed_only)
+    want = sj.filter_dates_sql(as_of, 45, closed_only)
+    assert assert_same(got, duck(sf001), want) > 0
