@@ -279,7 +279,9 @@ def apply_revision_rules(quotes: DataFrame, rules: Mapping[str, str] = DEFAULT_R
     kept = (full.join(F.broadcast(newest_batch), "source")
                 .where(F.struct("fetched_at", "batch_id") == F.col("_nb"))
                 .drop("_nb")
-                .dropDuplicates(["batch_id", "row_pos"]))
+                # copies share the whole row; a table row read into several
+                # series or fields shares only its position
+                .dropDuplicates(["batch_id", "row_pos", "series_id", "field", "obs_date"]))
     return picked.unionByName(kept.select(*picked.columns))
 
 

@@ -324,6 +324,36 @@ FROM sides
 """
 
 
+def refresh_from_payloads(spark: SparkSession, data_dir: str, store: str | None = None,
+                          pairs=MIRROR_PAIRS) -> DataFrame:
+    """The whole update from stored payloads: normalise, merge by each feed's rule, reconcile mirrors.
+
+    Every stored payload is normalised into observations (broken ones go to
+    the rejects, see :func:`pricelake.plans.feed_jobs.payload_quarantine`);
+    each observation takes its batch and fetch time from its payload (a
+    narrow projection of the payload table, joined on the id) and its feed
+    as source.  The histories are merged under each feed's revision rule and
+    stored, then the lagging feed of each mirror pair receives the leading
+    feed's latest row.  Columns: ``source, series_id, field, obs_date, value,
+    origin_source`` (the feed a row came from; differs from ``source`` only
+    for reconciled rows).
+    """
+    from pricelake.plans.feed_jobs import normalised_observations
+
+    obs = normalised_observations(spark, data_dir)
+    meta = read_table(spark, data_dir, "feed_payloads").select("payload_id", "batch_id", "fetched_at")
+    landed = obs.join(meta, "payload_id").select(
+        F.col("feed").alias("source"), "series_id", "field", "obs_date", "value",
+        F.lit(None).cast("string").alias("unit"), "batch_id", "row_pos", "fetched_at")
+    store = store or job_dir(spark, "payload_refresh", data_dir)
+    stored, _ = refresh_histories(spark, landed, store)
+    copies = history.reconcile_latest(stored, list(pairs))
+    kept = stored.select("source", "series_id", "field", "obs_date", "value", F.col("source").alias("origin_source"))
+    copied = copies.select(F.col("target_source").alias("source"), "series_id", "field", "obs_date", "value",
+                           "origin_source")
+    return kept.unionByName(copied)
+
+
 def export_history_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every source's history as CSV (one folder per source) and read it back."""
     out_dir = out_dir or job_dir(spark, "csv_export", data_dir)
