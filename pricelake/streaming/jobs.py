@@ -246,7 +246,9 @@ def ingest_handler(out_dir: str, code_map: DataFrame):
             obs = obs.unionByName(p)
         (obs.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(f"{out_dir}/observations"))
-        rej = quarantine.rejects(batch, code_map).withColumn("epoch", F.lit(epoch).cast("long"))
+        observed = (batch.sparkSession.read.schema(INGESTED).parquet(f"{out_dir}/observations")
+                    .where(F.col("epoch") == epoch).select("payload_id"))
+        rej = quarantine.rejects(batch, code_map, observed=observed).withColumn("epoch", F.lit(epoch).cast("long"))
         (rej.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("epoch").parquet(f"{out_dir}/rejects"))
         batch.unpersist()

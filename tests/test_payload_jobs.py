@@ -122,3 +122,22 @@ def test_sentinel_policies(spark, sf001):
     assert null.count() == zero.count() > drop.count()
     assert zero.where("c1 = '-' or c2 = '-' or c3 = '-'").count() == 0
     assert null.where("c1 is null or c2 is null or c3 is null").count() >= null.count() - drop.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejects_from_observed_ids_equal_a_full_second_parse(spark, folder):
+    from functools import reduce
+
+    from pricelake.sources import quarantine
+    from pricelake.tables import read_table
+    from tests.compare import sf_dir
+
+    path = sf_dir(folder)
+    payloads = read_table(spark, path, "feed_payloads")
+    code_map = read_table(spark, path, "code_map")
+    observed = reduce(lambda a, b: a.unionByName(b),
+                      [quarantine.parse(payloads, code_map, f).select("payload_id") for f in quarantine.FEEDS])
+    full = quarantine.rejects(payloads, code_map)
+    quick = quarantine.rejects(payloads, code_map, observed=observed)
+    assert full.count() > 0
+    assert full.exceptAll(quick).count() == 0 and quick.exceptAll(full).count() == 0
