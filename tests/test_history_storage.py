@@ -1,4 +1,4 @@
-"""The streaming history refresh rewrites only the parts a micro-batch touches."""
+"""History storage and mirror checks on small hand-made rows: parts rewritten, manifests, lag."""
 
 import datetime as dt
 
@@ -49,3 +49,27 @@ def test_interrupted_manifest_write_leaves_the_last_version(spark, tmp_path):
     assert sinks.read_manifest(spark, root) == {"epoch": 1, "parts": {"a": "v1"}}
     sinks.write_manifest(spark, root, {"epoch": 2, "parts": {"a": "v2"}})
     assert sinks.read_manifest(spark, root)["epoch"] == 2
+
+
+def test_mirror_lag_on_small_rows(spark):
+    import math
+
+    from pricelake.operators import history
+
+    d, t = dt.date, dt.datetime
+    rows = _rows(spark, [
+        ("fix_grid", "au", "am", d(2024, 3, 4), 2050.0, "USD", t(2024, 3, 5), 1, 0),
+        ("fix_grid", "au", "am", d(2024, 3, 6), math.nan, "USD", t(2024, 3, 7), 2, 0),  # unusable
+        ("fix_json", "au", "am", d(2024, 3, 5), 2051.0, "USD", t(2024, 3, 6), 3, 0),
+        ("fix_grid", "ag", "am", d(2024, 3, 5), 23.1, "USD", t(2024, 3, 6), 1, 1),
+        ("fix_json", "ag", "am", d(2024, 3, 5), 23.2, "USD", t(2024, 3, 6), 3, 1),
+        ("fix_json", "pt", "am", d(2024, 3, 1), 900.0, "USD", t(2024, 3, 2), 4, 0),
+        ("other", "au", "am", d(2024, 3, 9), 1.0, "USD", t(2024, 3, 9), 5, 0),
+    ])
+    got = {(r.series_id, r.field): (r.last_a, r.last_b, r.leader, r.lag_days)
+           for r in history.mirror_lag(rows, [("fix_grid", "fix_json")]).collect()}
+    assert got == {
+        ("au", "am"): (d(2024, 3, 4), d(2024, 3, 5), "fix_json", 1),
+        ("ag", "am"): (d(2024, 3, 5), d(2024, 3, 5), None, 0),
+        ("pt", "am"): (None, d(2024, 3, 1), None, None),
+    }
