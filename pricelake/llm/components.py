@@ -12,13 +12,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from every linked node.
 
     ``links`` has two columns of one orderable type; the result has ``node``
-    and ``root`` for every node that has a link to another one.  Each pass hangs every node's larger neighbours on its
-    smallest neighbour, then every node's smaller neighbours likewise, which
-    shortens all paths at once, so the passes grow with the logarithm of the
-    longest path.  Only minima are aggregated; no neighbour list is built.
+    and ``root`` for every node that has a link to another one.  Each pass
+    hangs every node's larger neighbours on its smallest neighbour, then every
+    node's smaller neighbours likewise, which shortens all paths at once, so
+    the passes grow with the logarithm of the longest path.  Only minima are
+    aggregated; no neighbour list is built.
     """
     a, b = links.columns
-    state = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node != root").distinct()
+    state = write_once(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node != root").distinct(),
+                       "links")
     seen = None
     while True:
         both = state.union(state.select("root", "node"))
