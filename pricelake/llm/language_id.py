@@ -113,8 +113,8 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     letter, and for all texts if no row has a language.  ``accepted`` is false
     where the score is below the calibrated threshold.
     """
-    known = docs.where(~held_out(F.col(id_col)) & F.col(text_col).isNotNull())
-    vectors, labels = labelled_vectors(known, id_col, text_col, lang_col, sample, subwords)
+    known = docs.where(~held_out(F.col(id_col)) & F.col(text_col).isNotNull()).select(id_col, lang_col)
+    vectors, labels = labelled_vectors(docs.select(id_col, text_col), known, sample, subwords)
     model = LanguageModel(vectors, labels) if len(vectors) else None
     docs = docs.select(F.col(id_col), F.col(text_col).alias("text"))
 

@@ -74,8 +74,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     alike; ids and other columns never enter a score.
     """
     docs = docs.select(F.col(id_col), F.col(text_col).alias("text"))
-    known = labels.where(~held_out(F.col(id_col))).groupBy(id_col).agg(F.max(label_col).alias("_label"))
-    vectors, names = labelled_vectors(docs.join(known, id_col), id_col, "text", "_label", sample, terms)
+    known = labels.where(~held_out(F.col(id_col))).select(id_col, label_col)
+    vectors, names = labelled_vectors(docs, known, sample, terms)
     voters = Voters(vectors, names.astype(float)) if len(vectors) > 1 else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,17 +33,19 @@ def held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(5)) == 0
 
 
-def labelled_vectors(rows: DataFrame, id_col: str, text_col: str, label_col: str, limit: int,
+def labelled_vectors(docs: DataFrame, labels: DataFrame, limit: int,
                      vector: Callable[[bytes], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and labels of at most ``limit`` labelled rows, chosen evenly by a hash of their id.
+    """Vectors and labels of at most ``limit`` labelled documents, chosen evenly by a hash of their id.
 
+    ``docs`` has columns id and text, ``labels`` id and label, in this order.
+    The choice needs only the labels, so the documents are filtered in place.
     The vectors are made on the executors; the driver receives ``limit`` of
     them at most.  Rows without a label or id are not used.
     """
-    rows = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label"))
-    rows = rows.where("id is not null and label is not null")
-    chosen = rows.select("id", F.xxhash64("id").alias("draw")).orderBy("draw", "id").limit(limit).select("id").distinct()
-    chosen = rows.join(F.broadcast(chosen), "id", "left_semi").select("id", "text", "label")
+    docs, labels = docs.toDF("id", "text"), labels.toDF("id", "label").where("id is not null and label is not null")
+    labels = labels.groupBy("id").agg(F.max(F.col("label").cast("string")).alias("label"))
+    chosen = labels.orderBy(F.xxhash64("id"), "id").limit(limit)
+    chosen = docs.join(F.broadcast(chosen), "id").select("id", "text", "label")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,7 +53,7 @@ def labelled_vectors(rows: DataFrame, id_col: str, text_col: str, label_col: str
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(made, pa.binary())],
                                              ["id", "label", "vector"])
 
-    kind = rows.schema["id"].dataType.simpleString()
+    kind = docs.schema["id"].dataType.simpleString()
     found = chosen.mapInArrow(run, f"id {kind}, label string, vector binary").orderBy("id").limit(limit).collect()
     if not found:
         return np.empty((0, 0), np.float32), np.empty(0, str)
