@@ -4,8 +4,8 @@ Lines are parsed like log messages, to a fixed depth: first by their number
 of words, then by their leading words, with fields that hold digits as
 wildcards.  In each leaf, lines that agree on most words form one template,
 in which the differing words become wildcards too.  Templates that recur in
-many different documents (licence notes, navigation, signatures) are dropped
-from all of them.
+many different documents (licence notes, navigation, signatures) stay in the
+first of them and are dropped from the others.
 """
 
 from __future__ import annotations
@@ -102,20 +102,24 @@ def _leaf_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def recurring_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
-    """All lines of ``rows`` (_row, text) and the masked lines whose template recurs.
+    """All lines of ``rows`` (_row, _id, text) and the masked lines whose template recurs.
 
-    The first result has _row, number, leaf, line and companion, the second
-    only line.
+    The first result has _row, _id, number, leaf, line and companion.  The
+    second has line and ``first``, the (_id, _row) of the first document that
+    holds the line's template.
     """
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, *line) for row, text in enumerate(as_bytes(batch.column(1))) for line in parse(text)]
+            found = [(row, *line) for row, text in enumerate(as_bytes(batch.column(2))) for line in parse(text)]
             if found:
                 owner, *columns = zip(*found)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), *[pa.array(c, pa.int64()) for c in columns]],
-                                                 ["_row", "number", "leaf", "line", "companion"])
+                own = batch.select([0, 1]).take(pa.array(owner)).columns
+                yield pa.RecordBatch.from_arrays([*own, *[pa.array(c, pa.int64()) for c in columns]],
+                                                 ["_row", "_id", "number", "leaf", "line", "companion"])
 
-    lines = write_once(rows.mapInArrow(places, "_row long, number long, leaf long, line long, companion long"), "lines")
+    kind = rows.schema["_id"].dataType.simpleString()
+    lines = write_once(rows.select("_row", "_id", "text").mapInArrow(
+        places, f"_row long, _id {kind}, number long, leaf long, line long, companion long"), "lines")
     seen = lines.select("leaf", "line", "companion").distinct()
     often = lambda df, key: (df.select(key, "companion").distinct().groupBy(key).agg(F.count("*").alias("n"))
                              .where(F.col("n") >= min_documents).select(key))
@@ -149,20 +153,25 @@ def recurring_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tupl
     formed = placed.repartition("leaf").sortWithinPartitions("leaf", "line").mapInArrow(_leaf_templates, "line long, template long")
     formed = write_once(formed.distinct(), "line-templates")
     recurring = often(seen.select("line", "companion").join(formed, "line"), "template")
-    return lines, formed.join(recurring, "template").select("line").distinct()
+    repeated = formed.join(recurring, "template")
+    # Documents without an id come last.
+    first = lines.groupBy("line").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("first"))
+    first = repeated.join(first, "line").groupBy("template").agg(F.min("first").alias("first"))
+    return lines, repeated.join(first, "template").select("line", "first")
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Id, ``text`` without recurring lines, ``n_lines`` (lines with words) and ``n_dropped`` of every row.
 
-    Lines without words stay where they are.  Null texts stay null; repeated
-    rows give repeated results.
+    A recurring template stays in the document with the smallest id, so no
+    content is lost from the table as a whole.  Lines without words stay where
+    they are.  Null texts stay null.
     """
     rows = write_once(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
                       .withColumn("_row", F.monotonically_increasing_id()), "line-documents")
-    lines, recurring = recurring_lines(rows.select("_row", "text"), min_documents)
-    marked = lines.join(recurring.withColumn("drop", F.lit(True)), "line", "left")
+    lines, recurring = recurring_lines(rows, min_documents)
+    marked = lines.join(recurring, "line", "left").withColumn("drop", F.col("first._row") != F.col("_row"))
     per_row = marked.groupBy("_row").agg(F.count("*").alias("n_lines"), F.collect_list(F.when(F.col("drop"), F.col("number"))).alias("gone"))
     kept = F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("gone", k.cast("bigint")))
     return rows.join(per_row, "_row", "left").select(

@@ -33,7 +33,7 @@ comment comments disqus replies related recommended share sharing social newslet
 widget pagination pager toolbar""".split())
 # Opening one of these ends an open element of the second list.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "option": ("option",)}
-MAX_DEPTH = 60        # deeper elements count as children of the element at this depth
+MAX_DEPTH = 60        # deeper elements count as neighbours of the one at this depth
 
 
 class Block(NamedTuple):
@@ -103,11 +103,10 @@ def read_page(html: str) -> tuple[str, list[Block]]:
                 stack.pop()
             element = _opened(tag, token["attributes"], stack[-1])
             if tag not in VOID:
+                if len(stack) == MAX_DEPTH:
+                    stack.pop()
                 stack[-1].children.append(element)
-                if len(stack) < MAX_DEPTH:
-                    stack.append(element)
-                else:
-                    stack[-1] = element
+                stack.append(element)
     if at < len(html) and not in_head:
         pieces.append(html[at:])
     flush()

@@ -19,7 +19,7 @@ WINDOW = 5
 RULES = (
     "few_words",          # fewer than 10 words
     "repeated_windows",   # over 20 % of the words lie in repeated 5-word windows
-    "symbols",            # over one symbol in ten characters
+    "symbols",            # over one symbol in twenty characters
     "duplicate_lines",    # over 30 % of the lines with words repeat an earlier line
     "capitals",           # over 60 % of at least 50 ASCII letters are capitals
     "few_letters",        # under half of the characters are letters
@@ -29,7 +29,8 @@ RULES = (
 # Policies are versioned: a changed policy gets a new name, so stored verdicts stay explainable.
 POLICIES = {
     "base-1": ("few_words", "repeated_windows"),
-    "web-1": RULES,
+    "web-1": ("few_words", "repeated_windows", "symbols", "capitals", "few_letters", "long_words"),
+    "strict-1": RULES,
 }
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -80,7 +81,7 @@ def measure(text: bytes) -> tuple[int, ...]:
     failures = (
         n_words < 10,
         100 * repeats > 20 * n_words,
-        10 * symbols > chars,
+        20 * symbols > chars,
         10 * dup_lines > 3 * len(lines),
         ascii_letters >= 50 and 10 * capitals > 6 * ascii_letters,
         2 * letters < chars,
