@@ -77,10 +77,10 @@ def first_table_rows(body: Column) -> Column:
 
 
 # Content of a div that holds no other div: text, comments and non-div tags.
-_FLAT_DIV = r"<div\b[^>]*>((?:[^<]++|<(?!/?div\b))*)</div>"
-_FLAT_DIV_SKIP = r"<div\b[^>]*>(?:[^<]++|<(?!/?div\b))*</div>"
+_FLAT_DIV = r"<div\b[^>]*>((?:[^<]++|<(?!/?div\b))*+)</div>"
+_FLAT_DIV_SKIP = r"<div\b[^>]*>(?:[^<]++|<(?!/?div\b))*+</div>"
 GRID_ROW = (r"(?is)<div\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?grid(?:\s[^\"]*)?\"[^>]*>"
-            r"((?:\s*" + _FLAT_DIV_SKIP + r")*)\s*</div>")
+            r"((?:\s*+" + _FLAT_DIV_SKIP + r")*+)\s*</div>")
 
 
 def grid_rows(body: Column) -> Column:
@@ -97,15 +97,21 @@ def _class_open(tag: str, css_class: str) -> str:
     return rf"<{tag}\b[^>]*{_class_attr(css_class)}[^>]*>"
 
 
+NESTING = 8
+
+
 def elements(body: Column, tag: str, css_class: str) -> Column:
     """Whole markup of every complete element with the tag and class, in document order.
 
-    The element may hold other elements of its own tag one level deep (a grid
-    row of cells); deeper nesting of the same tag is not matched.
+    Elements may lie inside each other, up to ``NESTING`` deep in their own
+    tag.  Each match is captured by a look-ahead, so that the search goes on
+    inside it, and all repetitions are possessive, so that long elements need
+    no stack.
     """
-    flat = rf"(?:[^<]++|<(?!/?{tag}\b))*"
-    inner = rf"(?:[^<]++|<(?!/?{tag}\b)|<{tag}\b[^>]*>{flat}</{tag}>)*"
-    return F.regexp_extract_all(body, F.lit(rf"(?is)({_class_open(tag, css_class)}{inner}</{tag}>)"), 1)
+    inner = rf"(?:[^<]++|<(?!/?{tag}\b))*+"
+    for _ in range(NESTING):
+        inner = rf"(?:[^<]++|<(?!/?{tag}\b)|<{tag}\b[^>]*>{inner}</{tag}>)*+"
+    return F.regexp_extract_all(body, F.lit(rf"(?is)(?=({_class_open(tag, css_class)}{inner}</{tag}>))<"), 1)
 
 
 def markup_text(markup: Column) -> Column:

@@ -130,8 +130,9 @@ def autocovariances(df: DataFrame, max_lag: int = 10, keys: Sequence[str] = SERI
         x = x.withColumn(f"_l{k}", F.lag("_d", k).over(w))
     sums = [F.sum(F.col("_d") * F.col("_d")).alias("_c0")] + [
         F.sum(F.col("_d") * F.col(f"_l{k}")).alias(f"_c{k}") for k in range(1, max_lag + 1)]
-    c = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums)
-    c = c.where((F.col("n") > max_lag) & (F.col("_c0") > 0))
+    c = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("_low"), F.max("_x").alias("_high"), *sums)
+    # A flat series is told by its values: rounding can leave its variance just above zero.
+    c = c.where((F.col("n") > max_lag) & (F.col("_low") < F.col("_high")))
     acf = F.array(*[F.coalesce(F.col(f"_c{k}"), F.lit(0.0)) / F.col("_c0") for k in range(max_lag + 1)])
     return c.select(*keys, "n", acf.alias("acf"))
 
@@ -149,6 +150,72 @@ def acf(df: DataFrame, max_lag: int = 10, keys: Sequence[str] = SERIES_KEYS, dat
     return out.select(*keys, F.col("lag").cast("int"), F.col("_z.acf").alias("acf"), F.col("_z.band").alias("band"))
 
 
+def seasonal_forecast(df: DataFrame, horizon: int = 3, min_values: int = 30, keys: Sequence[str] = SERIES_KEYS,
+                      date: str = "obs_date", value: str = "value") -> DataFrame:
+    """Forecasts of ``w[t] = a * w[t-5] + b * w[t-10]``, where w is the series differenced at lags 1 and 5.
+
+    The fit is a least-squares regression on two variables, so five grouped
+    sums hold all it needs.  ``unique`` tells whether it has one solution;
+    where it has many (flat or strictly periodic series) the smallest is
+    taken.  Series with fewer than ``min_values`` values are absent.
+    """
+    w = _ordered(keys, date)
+    x = df.select(*keys, date, F.col(value).alias("_x"))
+    past = {k: F.lag("_x", k).over(w) for k in (1, 5, 6)}
+    change = F.col("_x") - past[1] - past[5] + past[6]
+    noise = 1e-13 * (F.abs("_x") + F.abs(past[1]) + F.abs(past[5]) + F.abs(past[6]))   # what rounding leaves of a zero
+    x = x.withColumn("_w", F.when(F.abs(change) <= noise, F.lit(0.0)).otherwise(change))
+    x = x.withColumn("_w5", F.lag("_w", 5).over(w)).withColumn("_w10", F.lag("_w", 10).over(w))
+    both = F.col("_w10").isNotNull()
+    last = lambda c, n: F.transform(F.slice(F.sort_array(F.collect_list(F.struct(date, c)), asc=False), 1, n), lambda s: s[c])
+    sums = {"s11": ("_w5", "_w5"), "s12": ("_w5", "_w10"), "s22": ("_w10", "_w10"), "y1": ("_w5", "_w"), "y2": ("_w10", "_w")}
+    fit = x.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), last("_x", 6).alias("_xs"), last("_w", 10).alias("_ws"),
+        *[F.sum(F.when(both, F.col(p) * F.col(q))).alias(name) for name, (p, q) in sums.items()]).where(F.col("_n") >= min_values)
+    det, size = F.expr("s11 * s22 - s12 * s12"), F.expr("s11 + s22")
+    fit = fit.withColumn("unique", det > F.expr("1e-10 * s11 * s22"))
+    solve = lambda exact, y: F.when(F.col("unique"), F.expr(exact) / det).when(size > 0, F.col(y) / size).otherwise(F.lit(0.0))
+    fit = fit.withColumn("a", solve("y1 * s22 - y2 * s12", "y1")).withColumn("b", solve("y2 * s11 - y1 * s12", "y2"))
+
+    # Newest values first: each step puts the next change and the next value in front.
+    def step(state: Column, _: Column) -> Column:
+        xs, ws = state["xs"], state["ws"]
+        change = F.col("a") * F.get(ws, F.lit(4)) + F.col("b") * F.get(ws, F.lit(9))
+        return F.struct(F.concat(F.array(F.get(xs, F.lit(0)) + F.get(xs, F.lit(4)) - F.get(xs, F.lit(5)) + change), xs).alias("xs"),
+                        F.concat(F.array(change), ws).alias("ws"))
+
+    ahead = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.struct(F.col("_xs").alias("xs"), F.col("_ws").alias("ws")), step)
+    return (fit.select(*keys, "a", "b", "unique", F.posexplode(F.reverse(F.slice(ahead["xs"], 1, horizon))).alias("step", "forecast"))
+            .select(*keys, (F.col("step") + 1).cast("int").alias("step"), "a", "b", "unique", "forecast"))
+
+
+def best_forecast(df: DataFrame, holdout: int = 3, window: int = 3, min_values: int = 30, keys: Sequence[str] = SERIES_KEYS,
+                  date: str = "obs_date", value: str = "value") -> DataFrame:
+    """Forecasts by the better of the moving average and the seasonal regression, with both holdout errors.
+
+    ``rmse_seasonal`` is null where the seasonal fit is impossible or not
+    unique; the average wins then and in ties.  Series with fewer than
+    ``holdout + window + 1`` values are absent.
+    """
+    keys = list(keys)
+    x = positioned(df, keys, date).where(F.col("n") >= holdout + window + 1)
+    train, test = x.where(F.col("pos") <= F.col("n") - holdout), x.where(F.col("pos") > F.col("n") - holdout)
+    actual = test.select(*keys, (F.col("pos") - F.col("n") + holdout).cast("int").alias("step"), F.col(value).alias("_actual"))
+    averaged = moving_average_forecast(train, window, holdout, keys, date, value).select(*keys, "step", F.col("forecast").alias("_average"))
+    seasonal = (seasonal_forecast(train, holdout, min_values, keys, date, value).where("unique")
+                .select(*keys, "step", F.col("forecast").alias("_seasonal")))
+    error = lambda c: F.sqrt(F.avg(F.pow(F.col(c) - F.col("_actual"), F.lit(2))))
+    scores = (actual.join(averaged, [*keys, "step"]).join(seasonal, [*keys, "step"], "left").groupBy(*keys)
+              .agg(error("_average").alias("rmse_average"), error("_seasonal").alias("rmse_seasonal")))
+    better = F.coalesce(F.col("rmse_seasonal") < F.col("rmse_average"), F.lit(False))
+    return (moving_average_forecast(x, window, holdout, keys, date, value).select(*keys, "step", F.col("forecast").alias("_average"))
+            .join(seasonal_forecast(x, holdout, min_values, keys, date, value)
+                  .select(*keys, "step", F.col("forecast").alias("_seasonal")), [*keys, "step"], "left")
+            .join(scores, keys)
+            .select(*keys, "step", F.when(better, "seasonal").otherwise("average").alias("model"),
+                    F.when(better, F.col("_seasonal")).otherwise(F.col("_average")).alias("forecast"), "rmse_average", "rmse_seasonal"))
+
+
 def _durbin_levinson(r) -> list[float]:
     """Partial autocorrelations from autocorrelations (index 0 is lag 0)."""
     r = list(r)

@@ -18,7 +18,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,8 +104,6 @@ def merge_distinct_values(old: DataFrame, new: DataFrame,
     if not consecutive_only:
         out = _pick(both, [*series, value], [date, "batch_id", "row_pos"], arrival_order(), newest=False)
         return out.select(*series, *cols)
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*series).orderBy(date, *ARRIVAL)
     prev = F.lag(F.col(value)).over(w)
     first = F.lag(F.lit(1)).over(w).isNull()
@@ -271,6 +269,9 @@ def apply_revision_rules(quotes: DataFrame, rules: Mapping[str, str] = DEFAULT_R
     picked = (selected.groupBy("source", "series_id", "field", g_date.alias("_gd"), value_key.alias("_gv"))
               .agg(row)
               .select("source", "series_id", "field", *[F.col(f"_row.{c}").alias(c) for c in _ROW_COLS]))
+    # a key read only as null or NaN has no usable row: its value is null
+    unread = (_rule_of(rules, default) == NEWEST_USABLE) & ~usable("value")
+    picked = picked.withColumn("value", F.when(~unread, F.col("value")))
     if not full_sources:
         return picked
     full = df.where(F.col("source").isin(full_sources)).drop("_rule")
@@ -291,6 +292,41 @@ def newest_batch_rows(quotes: DataFrame, sources: Sequence[str]) -> DataFrame:
                                 {s: NEWEST_BATCH for s in sources}, default=NEWEST_BATCH)
 
 
+def revisions(quotes: DataFrame) -> DataFrame:
+    """Readings whose value differs from the reading before it, numbered from 1 per key.
+
+    Readings of a (source, series, field, date) are compared in order of
+    arrival; NaN counts as null and null equals null.  Copies of a row stand
+    next to it and never differ.  One window pass; a key holds the re-reads of
+    one day.
+    """
+    key = ["source", "series_id", "field", "obs_date"]
+    order = Window.partitionBy(*key).orderBy("fetched_at", "batch_id", "row_pos")
+    read = quotes.select(*key, "fetched_at", "batch_id", "row_pos", F.when(usable("value"), F.col("value")).alias("new_value"))
+    read = read.withColumn("old_value", F.lag("new_value").over(order)).withColumn("_first", F.row_number().over(order) == 1)
+    changed = read.where(~F.col("_first") & ~F.col("new_value").eqNullSafe(F.col("old_value")))
+    return changed.select(*key, F.row_number().over(order).alias("revision_no"), "old_value", "new_value",
+                          F.col("fetched_at").alias("revised_at"))
+
+
+def consolidate(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
+    """One value per (series, field, date) over all sources, the series' home source first.
+
+    A reading counts if it is not null, NaN or 0.  Each source is settled to
+    its last such reading before sources meet, so a busy series is reduced on
+    the map side.  ``spread`` is the largest minus the smallest settled value.
+    """
+    key = ["series_id", "field", "obs_date"]
+    arrival = F.struct("fetched_at", "batch_id", "row_pos")
+    settled = (quotes.where(usable("value") & (F.col("value") != 0)).groupBy("source", *key)
+               .agg(F.max(arrival).alias("_at"), F.max_by("value", arrival).alias("value")))
+    homes = instruments.select("series_id", "home_source")
+    settled = settled.join(homes, "series_id", "left").withColumn("_home", F.coalesce(F.col("source") == F.col("home_source"), F.lit(False)))
+    best = F.max_by(F.struct("value", "source", "_home"), F.struct("_home", "_at", "source")).alias("_best")
+    return (settled.groupBy(*key).agg(best, F.count(F.lit(1)).alias("n_sources"), (F.max("value") - F.min("value")).alias("spread"))
+            .select(*key, "_best.value", "_best.source", F.col("_best._home").alias("from_home"), "n_sources", "spread"))
+
+
 EMPTY_HISTORY = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("series_id", T.StringType()),
     T.StructField("field", T.StringType()), T.StructField("obs_date", T.DateType()),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from pricelake.sources import feeds
 from pricelake.tables import read_table
@@ -78,10 +79,10 @@ def payload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     Observations and rejects are written below ``out_dir`` (default: a folder
     of this job below the shared folder).
     """
-    from pricelake.session import job_dir
+    from pricelake.session import run_dir
     from pricelake.sources import quarantine
 
-    out_dir = out_dir or job_dir(spark, "normalise", data_dir)
+    out_dir = out_dir or run_dir(spark, "normalise")
     paths = quarantine.normalise(spark, _payloads(spark, data_dir), read_table(spark, data_dir, "code_map"), out_dir)
     return quarantine.read_rejects(spark, paths["rejects"])
 
@@ -89,12 +90,29 @@ def payload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 def normalised_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every stored payload of every feed normalised into one observation table, with its feed.
 
-    The same run writes the rejects (see :func:`payload_quarantine`); a feed
-    whose parser fails keeps what an earlier run wrote for it.
+    The same run writes the rejects (see :func:`payload_quarantine`), which
+    also list every payload of a feed whose parser failed.
     """
-    from pricelake.session import job_dir
+    from pricelake.session import run_dir
     from pricelake.sources import quarantine
 
-    out_dir = out_dir or job_dir(spark, "normalise", data_dir)
+    out_dir = out_dir or run_dir(spark, "normalise")
     paths = quarantine.normalise(spark, _payloads(spark, data_dir), read_table(spark, data_dir, "code_map"), out_dir)
     return quarantine.read_observations(spark, paths["observations"])
+
+
+def settlement_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each metal's history of cash, three-month price and stock from every table of all settlement pages.
+
+    The history is written below ``out_dir`` (by default a new folder) as
+    comma-separated text with a header, one folder per metal, and read back.
+    """
+    from pricelake.session import run_dir
+    from pricelake.sources import sinks
+
+    out_dir = out_dir or run_dir(spark, "settlement_history")
+    found = feeds.settlement_history(_payloads(spark, data_dir))
+    sinks.export_csv(found.repartition("series_id"), out_dir, ["series_id"])
+    schema = T.StructType([*(T.StructField(c, found.schema[c].dataType) for c in ("obs_date", "cash", "three_month", "stock")),
+                           T.StructField("series_id", T.StringType())])
+    return sinks.read_csv_export(spark, out_dir, schema).select(*found.columns)

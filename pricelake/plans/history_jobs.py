@@ -12,8 +12,9 @@ from pricelake.operators import aggregate, history
 from pricelake.operators.settle import latest_rows, settle
 from pricelake.operators.series import latest_n
 from pricelake.plans.sql import LATEST_CTE, SETTLED_CTE, with_ctes
-from pricelake.session import job_dir
+from pricelake.session import job_dir, run_dir
 from pricelake.sources import sinks
+from pricelake.streaming.versioned import VersionedTable
 from pricelake.tables import read_table
 
 KEY = list(history.KEY)
@@ -204,14 +205,17 @@ HISTORY_SCHEMA = T.StructType([
 
 def refresh_histories(spark: SparkSession, quotes: DataFrame, store: str,
                       rules=history.DEFAULT_RULES) -> tuple[DataFrame, list[str]]:
-    """Apply each source's revision rule and write one history per source.
+    """Apply each source's revision rule and store one history per source.
 
-    A source whose surviving rows equal what is stored is not rewritten.  The
-    returned frame reads the stored table back, which also cuts the lineage.
+    The merge is computed and written once, as a new version of the store.  A
+    source whose surviving rows equal what is stored keeps its files; one that
+    has vanished from ``quotes`` leaves the store.  The returned frame reads
+    this version, also after later runs.
     """
-    survivors = history.apply_revision_rules(quotes, rules).select(*HISTORY_SCHEMA.fieldNames())
-    changed = sinks.write_changed_partitions(spark, survivors, store, "source", HISTORY_SCHEMA)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(store), changed
+    survivors = history.apply_revision_rules(quotes, rules)
+    table = VersionedTable(store, HISTORY_SCHEMA)
+    changed = table.replace(spark, survivors, "source")
+    return table.read(spark), changed
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -241,7 +245,8 @@ WITH ranked AS (
 newest_batch AS (
   SELECT batch_id AS nb FROM quotes WHERE source = 'bank_metals'
   ORDER BY fetched_at DESC, batch_id DESC LIMIT 1)
-SELECT source, series_id, field, obs_date, value, batch_id FROM ranked
+SELECT source, series_id, field, obs_date,
+       CASE WHEN source <> 'fix_json' OR NOT isnan(value) THEN value END AS value, batch_id FROM ranked
 WHERE (source = 'fix_grid' AND r_newest_last = 1)
    OR (source = 'index_history' AND r_newest_first = 1)
    OR (source IN ('cash_settlement', 'dual_currency') AND r_oldest = 1)
@@ -258,14 +263,12 @@ def replace_history_snapshot(spark: SparkSession, data_dir: str,
                              store: str | None = None) -> DataFrame:
     """Full-refresh sources: the newest batch of each replaces everything stored for it.
 
-    Only the partitions of the listed sources are overwritten (dynamic
-    partition overwrite); other sources in the same table are untouched.
+    ``store`` holds one version per run; the newest batch of every listed
+    source becomes the current version as a whole.
     """
-    store = store or job_dir(spark, "snapshots", data_dir)
-    rows = history.newest_batch_rows(_quotes(spark, data_dir), sources).select(*HISTORY_SCHEMA.fieldNames())
-    sinks.overwrite_partitions(rows, store, ["source"])
-    stored = spark.read.schema(HISTORY_SCHEMA).parquet(store).where(F.col("source").isin(list(sources)))
-    return stored.select(*KEY, "value", "batch_id", "row_pos")
+    table = VersionedTable(store or job_dir(spark, "snapshots", data_dir), HISTORY_SCHEMA)
+    table.replace(spark, history.newest_batch_rows(_quotes(spark, data_dir), sources), "source")
+    return table.read(spark).select(*KEY, "value", "batch_id", "row_pos")
 
 
 REPLACE_HISTORY_SNAPSHOT_SQL = """
@@ -356,7 +359,7 @@ def refresh_from_payloads(spark: SparkSession, data_dir: str, store: str | None
 
 def export_history_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every source's history as CSV (one folder per source) and read it back."""
-    out_dir = out_dir or job_dir(spark, "csv_export", data_dir)
+    out_dir = out_dir or run_dir(spark, "csv_export")
     hist = latest_rows(_quotes(spark, data_dir))
     sinks.export_csv(hist.select("series_id", "field", "obs_date", "value", "source"), out_dir, ["source"])
     schema = T.StructType([
@@ -371,10 +374,13 @@ EXPORT_HISTORY_CSV_SQL = with_ctes(LATEST_CTE) + "SELECT * FROM latest"
 
 
 def publish_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All histories and per-unit rates as one long table partitioned by dataset."""
+    """All histories and per-unit rates as one long table partitioned by dataset.
+
+    ``out_dir`` must be new; by default each run gets a folder of its own.
+    """
     from pricelake.operators import fx as fxops
 
-    out_dir = out_dir or job_dir(spark, "catalog", data_dir)
+    out_dir = out_dir or run_dir(spark, "catalog")
     hist = latest_rows(_quotes(spark, data_dir)).select(
         F.col("source").alias("dataset"), F.col("series_id").alias("instrument"),
         F.col("field").alias("measure"), F.col("obs_date").alias("date"), "value")
@@ -384,7 +390,7 @@ def publish_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.lit("rate_per_unit").alias("measure"), F.col("rate_date").alias("date"),
         F.col("per_unit").alias("value"))
     catalog = hist.unionByName(rates)
-    sinks.overwrite_partitions(catalog, out_dir, ["dataset"])
+    catalog.write.partitionBy("dataset").parquet(out_dir)
     schema = T.StructType([
         T.StructField("instrument", T.StringType()), T.StructField("measure", T.StringType()),
         T.StructField("date", T.DateType()), T.StructField("value", T.DoubleType()),
@@ -404,3 +410,39 @@ SELECT 'fx_rates', bank_code || '/' || currency, 'rate_per_unit', rate_date, per
 
 
 PUBLISH_CATALOG_SQL = _publish_catalog_sql()
+
+
+def quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change a source made to a value it had published: old value, new value, when."""
+    return history.revisions(_quotes(spark, data_dir))
+
+
+QUOTE_REVISIONS_SQL = """
+WITH q AS (SELECT DISTINCT source, series_id, field, obs_date, fetched_at, batch_id, row_pos,
+                  CASE WHEN NOT isnan(value) THEN value END AS value FROM quotes),
+r AS (SELECT *, lag(value) OVER w AS old_value, row_number() OVER w AS rn FROM q
+      WINDOW w AS (PARTITION BY source, series_id, field, obs_date ORDER BY fetched_at, batch_id, row_pos))
+SELECT source, series_id, field, obs_date,
+       CAST(row_number() OVER (PARTITION BY source, series_id, field, obs_date ORDER BY rn) AS INTEGER) AS revision_no,
+       old_value, value AS new_value, fetched_at AS revised_at
+FROM r WHERE rn > 1 AND value IS DISTINCT FROM old_value
+"""
+
+
+def consolidated_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One daily history per instrument: its home feed's value, or another feed's where that has none."""
+    return history.consolidate(_quotes(spark, data_dir), read_table(spark, data_dir, "instruments"))
+
+
+CONSOLIDATED_QUOTES_SQL = """
+WITH s AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, series_id, field, obs_date
+                                 ORDER BY fetched_at DESC, batch_id DESC, row_pos DESC) AS rn
+    FROM quotes WHERE value IS NOT NULL AND NOT isnan(value) AND value <> 0) WHERE rn = 1),
+h AS (SELECT s.*, coalesce(s.source = i.home_source, false) AS home FROM s LEFT JOIN instruments i USING (series_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY series_id, field, obs_date
+                                   ORDER BY home DESC, fetched_at DESC, batch_id DESC, row_pos DESC) AS pick,
+        count(*) OVER k AS n_sources, max(value) OVER k - min(value) OVER k AS spread
+      FROM h WINDOW k AS (PARTITION BY series_id, field, obs_date))
+SELECT series_id, field, obs_date, value, source, home AS from_home, n_sources, spread FROM r WHERE pick = 1
+"""

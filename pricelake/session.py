@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +59,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder below the shared folder for the outputs of one run of a job."""
+    return os.path.join(shared_dir(spark), "pricelake", job, uuid.uuid4().hex)
+
+
 def job_dir(spark: SparkSession, job: str, key: str) -> str:
     """A stable folder below the shared folder for one job and one input."""
     import hashlib

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions import dates, html, numbers
 from pricelake.functions.text import NBSP, pick_session
-from pricelake.sources.payloads import is_blank, json_ok, xml_records
+from pricelake.sources.payloads import is_blank, json_ok, table_rows, xml_records
 
 OUT = ("payload_id", "series_id", "field", "obs_date", "value", "row_pos")
 
@@ -254,6 +254,20 @@ def cash_forward_stock(payloads: DataFrame) -> DataFrame:
                       ("payload_id", "series_id", "obs_date", "row_pos")))
 
 
+def settlement_history(payloads: DataFrame) -> DataFrame:
+    """Distinct rows of date, cash, three-month price and stock over every table of every settlement page.
+
+    Headers, rows with a dash and rows without a readable date and three
+    numbers are left out; pages without a series hint yield nothing.
+    """
+    pages = of_feed(payloads, "cash_settlement").where(F.col("series_hint").isNotNull())
+    rows = table_rows(pages, None, keep=("series_hint",))
+    number = lambda k: numbers.to_number(_dash_to_null(_cell(k)), "comma", "dot")
+    return (rows.select(F.col("series_hint").alias("series_id"), dates.to_business_date(_cell(0), [dates.DAY_MONTH_NAME]).alias("obs_date"),
+                        number(1).alias("cash"), number(2).alias("three_month"), number(3).alias("stock"))
+            .dropna().distinct())
+
+
 DUAL_SCHEMA = "struct<data: struct<prices: array<struct<renew_date: string, average: string>>>>"
 
 

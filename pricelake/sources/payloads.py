@@ -22,8 +22,15 @@ def is_blank(body: Column) -> Column:
 
 
 def json_ok(body: Column) -> Column:
-    """True when the body is valid JSON."""
-    return F.try_parse_json(body).isNotNull()
+    """True when the body is one valid JSON value, repeated keys and any size included.
+
+    The body is read as the only element of an array inside an object, which
+    fails on anything cut off or left over.
+    """
+    wrapped = F.concat(F.lit('{"body":['), body, F.lit("]}"))
+    read = F.from_json(wrapped, "body array<string>, _bad string", {
+        "columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false", "maxStringLen": str(2 ** 31 - 1)})
+    return F.coalesce(read["_bad"].isNull() & (F.size(read["body"]) == 1), F.lit(False))
 
 
 def xml_parsed(body: Column) -> Column:

@@ -10,7 +10,7 @@ from pricelake.functions import dates
 from pricelake.operators import history
 from pricelake.operators.fx import clean_currency
 from pricelake.sources import quarantine
-from pricelake.streaming.versioned import VersionedTable
+from pricelake.streaming.versioned import VersionedTable, current_query
 from pricelake.tables import FEED_PAYLOADS, FX_RATES, QUOTES, SPOT_TICKS, OBSERVATIONS
 
 
@@ -229,26 +229,28 @@ def fx_rates_stream_upsert(spark: SparkSession, landing: str, store: str, checkp
 # ---------------------------------------------------------------- payload intake
 
 INGESTED = T.StructType(OBSERVATIONS.fields + [T.StructField("feed", T.StringType()),
-                                               T.StructField("epoch", T.LongType())])
+                                               T.StructField("epoch", T.StringType())])
 
 
 def ingest_handler(out_dir: str, code_map: DataFrame):
     """foreachBatch function: normalise a micro-batch of payloads into observations and rejects.
 
-    Both outputs are partitioned by micro-batch id and that partition is
-    overwritten, so a replayed batch rewrites exactly its own rows.
+    Both outputs are partitioned by a micro-batch id that the query's own id
+    is part of, and that partition is overwritten: a replayed batch rewrites
+    exactly its own rows, and a query with a new checkpoint none of another's.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
+        epoch = f"{current_query(batch.sparkSession)}:{epoch}"
         batch = batch.persist()
         parts = [quarantine.parse(batch, code_map, f).withColumn("feed", F.lit(f)) for f in quarantine.FEEDS]
         obs = parts[0]
         for p in parts[1:]:
             obs = obs.unionByName(p)
-        (obs.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
+        (obs.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(f"{out_dir}/observations"))
         observed = (batch.sparkSession.read.schema(INGESTED).parquet(f"{out_dir}/observations")
                     .where(F.col("epoch") == epoch).select("payload_id"))
-        rej = quarantine.rejects(batch, code_map, observed=observed).withColumn("epoch", F.lit(epoch).cast("long"))
+        rej = quarantine.rejects(batch, code_map, observed=observed).withColumn("epoch", F.lit(epoch))
         (rej.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("epoch").parquet(f"{out_dir}/rejects"))
         batch.unpersist()
@@ -265,7 +267,7 @@ def payload_stream_ingest(spark: SparkSession, landing: str, code_map: DataFrame
 
 
 def read_ingest_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = T.StructType(quarantine.REJECTS.fields + [T.StructField("epoch", T.LongType())])
+    schema = T.StructType(quarantine.REJECTS.fields + [T.StructField("epoch", T.StringType())])
     return spark.read.schema(schema).parquet(f"{out_dir}/rejects")
 
 

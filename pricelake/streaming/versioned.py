@@ -1,13 +1,16 @@
-"""A table kept as immutable versions, one folder per micro-batch, plus a manifest.
+"""A table kept as immutable versions, one new folder per write, plus a manifest.
 
 Writing a new version never touches the files the current version is read
 from, and the manifest is replaced atomically after the data is written: a
-failure in between leaves the previous version current and the retried batch
-writes the same folder again.
+failure in between leaves the previous version current.  The manifest counts
+micro-batches per streaming query, so a query that starts afresh from a new
+checkpoint is not mistaken for a replay.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,19 +30,25 @@ def part_folder(value: str) -> str:
     return PART + "=" + "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
 
 
+def current_query(spark: SparkSession) -> str:
+    """Id of the streaming query whose micro-batch runs now (kept in its checkpoint), or ''."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
 class VersionedTable:
     """Parts (for example one per source or month) each pointing at the version that last rewrote them."""
 
     def __init__(self, root: str, schema: T.StructType):
         self.root = root.rstrip("/")
         self.schema = schema
+        self._made: set[str] = set()      # part folders this object wrote
 
     def manifest(self, spark: SparkSession) -> dict:
-        return sinks.read_manifest(spark, self.root) or {"epoch": -1, "parts": {}}
+        return sinks.read_manifest(spark, self.root) or {"epochs": {}, "parts": {}, "marks": {}}
 
     def applied(self, spark: SparkSession, epoch: int) -> bool:
-        """True when this micro-batch (or a later one) is already part of the table."""
-        return epoch <= self.manifest(spark)["epoch"]
+        """True when this micro-batch of the running query (or a later one) is already part of the table."""
+        return epoch <= self.manifest(spark)["epochs"].get(current_query(spark), -1)
 
     def read(self, spark: SparkSession, parts=None) -> DataFrame:
         """Current rows of the listed parts (all parts when None), as one scan over their folders."""
@@ -50,30 +59,52 @@ class VersionedTable:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(*paths)
 
-    def commit(self, spark: SparkSession, epoch: int, df: DataFrame, parts: list[str] | None,
-               part_col: str | Column | None = None) -> None:
-        """Write ``df`` as version ``epoch`` and make it current for ``parts``.
+    def _write(self, df: DataFrame, part: Column) -> str:
+        folder = f"v{uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).withColumn(PART, part.cast("string")).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
+        return folder
+
+    def commit(self, spark: SparkSession, epoch: int, df: DataFrame, parts: list[str], part_col: str | Column) -> None:
+        """Write ``df`` as a new version and make it current for ``parts``, as micro-batch ``epoch``.
 
-        With ``part_col`` (a column name or an expression over the columns)
-        the version is written in one folder per value of it (the columns stay
-        in the files, so any set of parts
-        reads back as one scan) and each listed part points at its folder;
-        every listed part must have rows in ``df``.  Without it the single
-        part '' is replaced.
+        The version has one folder per value of ``part_col`` (a column name or
+        an expression over the columns; the columns stay in the files), and
+        every listed part must have rows in ``df``.
         """
-        folder = f"v{epoch:012d}"
-        out = df.select(*self.schema.fieldNames())
-        if part_col is not None:
-            part = F.col(part_col) if isinstance(part_col, str) else part_col
-            (out.withColumn(PART, part.cast("string")).write.mode("overwrite")
-                .partitionBy(PART).parquet(f"{self.root}/{folder}"))
-        else:
-            out.write.mode("overwrite").parquet(f"{self.root}/{folder}")
+        folder = self._write(df, F.col(part_col) if isinstance(part_col, str) else part_col)
         m = self.manifest(spark)
-        if part_col is not None:
-            for p in parts or []:
-                m["parts"][p] = f"{folder}/{part_folder(p)}"
-        else:
-            m["parts"] = {"": folder}
-        m["epoch"] = epoch
+        before = set(m["parts"].values())
+        for p in parts:
+            m["parts"][p] = f"{folder}/{part_folder(p)}"
+            m["marks"].pop(p, None)
+            self._made.add(m["parts"][p])
+        m["epochs"][current_query(spark)] = epoch
         sinks.write_manifest(spark, self.root, m)
+        self._drop_unused(spark, before | set(m["parts"].values()))
+
+    def replace(self, spark: SparkSession, df: DataFrame, part_col: str) -> list[str]:
+        """Make ``df`` the whole table; returns the parts that changed, vanished ones included.
+
+        ``df`` is computed and written once.  Parts whose rows equal the stored
+        ones (by count and sum of row hashes) keep their old folder.
+        """
+        folder = self._write(df, F.col(part_col))
+        written = spark.read.schema(T.StructType([*self.schema.fields, T.StructField(PART, T.StringType())])).parquet(f"{self.root}/{folder}")
+        marks = {r[0]: f"{r[1]}:{r[2]}" for r in written.groupBy(PART).agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64(*self.schema.fieldNames()).cast("decimal(38,0)"))).collect()}
+        m = self.manifest(spark)
+        old, new = m["parts"], {p: f"{folder}/{part_folder(p)}" for p in marks}
+        self._made.update(new.values())
+        same = {p for p in marks if p in old and m["marks"].get(p) == marks[p]}
+        changed = sorted((set(marks) | set(old)) - same)
+        if changed:
+            m |= {"parts": {p: old[p] if p in same else new[p] for p in marks}, "marks": marks}
+            sinks.write_manifest(spark, self.root, m)
+        self._drop_unused(spark, set(old.values()) | set(m["parts"].values()))
+        return changed
+
+    def _drop_unused(self, spark: SparkSession, used: set[str]) -> None:
+        """Remove part folders that this object wrote and that neither the current nor the previous version reads."""
+        for path in self._made - used:
+            sinks.remove(spark, f"{self.root}/{path}")
+        self._made &= used

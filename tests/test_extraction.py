@@ -109,3 +109,13 @@ def test_xml_rows_with_any_row_tag(spark):
     got = [tuple(r) for r in P.xml_rows(_pages(spark, bodies), "Item", ("Date", "Code"), ("Sell",))
            .orderBy("payload_id", "rec_pos").collect()]
     assert got == [(1, 0, "05.03.2024", "2", "85,10"), (1, 1, "06.03.2024", "3", None)]
+
+
+def test_long_and_nested_elements(spark):
+    from pricelake.functions import html
+
+    long = "<div class='grid'>" + "<b>x</b>" * 50_000 + "</div>"
+    nested = '<div class="grid a">out <div class="grid">in <div>deep</div></div> end</div><div class="gridlock">no</div>'
+    table = spark.createDataFrame([(1, long), (2, nested), (3, '<div class="grid">cut <div>')], "id long, body string")
+    found = {r.id: r.t for r in table.select("id", F.transform(html.elements(F.col("body"), "div", "grid"), html.markup_text).alias("t")).collect()}
+    assert found == {1: ["x" * 50_000], 2: ["out in deep end", "in deep"], 3: []}

@@ -23,6 +23,8 @@ CASES = [
     (hj.reconcile_mirror_feeds, hj.RECONCILE_MIRROR_FEEDS_SQL),
     (hj.export_history_csv, hj.EXPORT_HISTORY_CSV_SQL),
     (hj.publish_catalog, hj.PUBLISH_CATALOG_SQL),
+    (hj.quote_revisions, hj.QUOTE_REVISIONS_SQL),
+    (hj.consolidated_quotes, hj.CONSOLIDATED_QUOTES_SQL),
     (fj.conform_schema, fj.CONFORM_SCHEMA_SQL),
     (fj.fill_constant, fj.FILL_CONSTANT_SQL),
     (fj.drop_incomplete, fj.DROP_INCOMPLETE_SQL),

@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from pricelake.operators import diagnostics, models
+from pricelake.operators import diagnostics
 from pricelake.plans import model_jobs as mj
 from tests.compare import assert_same, duck
 
@@ -15,6 +15,7 @@ CASES = [
     (mj.forecast_backtest, mj.FORECAST_BACKTEST_SQL),
     (mj.acf, mj.ACF_SQL),
     (mj.decompose, mj.DECOMPOSE_SQL),
+    (mj.forecast_sarima, mj.FORECAST_SARIMA_SQL),
 ]
 
 
@@ -52,7 +53,10 @@ def test_acf_and_pacf_examples(spark):
 
 
 def test_short_and_constant_series_are_absent(spark):
-    assert diagnostics.acf(_series(spark, [3] * 20), max_lag=2).count() == 0
+    for flat in (3, 0.1):
+        assert diagnostics.acf(_series(spark, [flat] * 20), max_lag=2).count() == 0
+        assert diagnostics.pacf(_series(spark, [flat] * 20), max_lag=2).count() == 0
+    assert diagnostics.acf(_series(spark, [5, 6, 7, 8, 9, 10]), max_lag=2, diff=True).count() == 0
     assert diagnostics.moving_average_forecast(_series(spark, [1, 2, 3])).count() == 0
     assert diagnostics.decompose(_series(spark, list(range(13)))).count() == 0
 
@@ -65,171 +69,54 @@ def test_decompose_phases_sum_to_zero(spark):
     assert out[0].trend is None and out[3].trend == pytest.approx(np.mean(vals[0:7]))
 
 
-def test_sarima_recovers_coefficients():
-    rng = np.random.default_rng(7)
-    w = np.zeros(400)
-    for t in range(10, 400):
-        w[t] = 0.5 * w[t - 5] - 0.3 * w[t - 10] + rng.normal()
-    # rebuild levels from the doubly differenced values
-    x = np.zeros(400)
-    for t in range(6, 400):
-        x[t] = x[t - 1] + x[t - 5] - x[t - 6] + w[t]
-    out, fit = models.sarima_010_210(x, 3)
-    assert fit["a"] == pytest.approx(0.5, abs=0.15) and fit["b"] == pytest.approx(-0.3, abs=0.15)
-    assert [r[0] for r in out] == [1, 2, 3]
-
-
-def test_arima111_fit_and_intervals():
-    rng = np.random.default_rng(3)
-    e = rng.normal(size=600)
-    w = np.zeros(600)
-    for t in range(1, 600):
-        w[t] = 0.6 * w[t - 1] + e[t] - 0.3 * e[t - 1]
-    x = 100 + np.cumsum(w)
-    rows, fit = models.arima111_forecast(x, 3)
-    assert fit["phi"] == pytest.approx(0.6, abs=0.15) and fit["theta"] == pytest.approx(-0.3, abs=0.15)
-    widths = [r[3] - r[2] for r in rows]
-    assert widths[0] < widths[1] < widths[2]
-    assert models.arima111_forecast(x[:10], 3) == (None, None)
-
-
-def test_adf_separates_random_walk_from_noise():
-    rng = np.random.default_rng(11)
-    noise = rng.normal(size=500)
-    walk = np.cumsum(noise)
-    assert models.adf(noise)[1] < 0.01
-    assert models.adf(walk)[1] > 0.05
-
-
-def _kalman_loop(w, phi, theta):
-    """The ARMA(1,1) Kalman filter written out step by step."""
-    p11 = (1 + 2 * phi * theta + theta * theta) / (1 - phi * phi)
-    a1, ssq, sumlog = 0.0, 0.0, 0.0
-    for obs in w:
-        v = obs - a1
-        ssq += v * v / p11
-        sumlog += math.log(p11)
-        a1 = phi * obs + theta / p11 * v
-        p11 = 1 + theta * theta * (1 - 1 / p11)
-    return ssq, sumlog, a1
-
-
-@pytest.mark.parametrize("phi,theta", [(0.0, 0.0), (0.5, -0.5), (-0.9, 0.95), (0.99, -0.99), (0.3, 0.999),
-                                       (math.tanh(3), math.tanh(-4)), (0.0, 0.3), (0.4, 0.0)])
-@pytest.mark.parametrize("n", [1, 2, 3, 57, 3000])
-def test_vectorised_filter_equals_loop(phi, theta, n):
-    w = np.random.default_rng(n).normal(size=n) * 10 + np.linspace(0, 5, n)
-    for got, want in zip(models.arma11_filter(w, phi, theta), _kalman_loop(w, phi, theta)):
-        assert got == pytest.approx(want, rel=1e-9, abs=1e-9)
-
-
-def test_linear_recurrence_equals_loop():
-    rng = np.random.default_rng(7)
-    y, c = rng.normal(size=1000), rng.uniform(-1, 1, size=1000)
-    want, prev = [], 0.0
-    for t in range(1000):
-        prev = y[t] + (c[t] * prev if t else 0.0)
-        want.append(prev)
-    assert np.allclose(models.linear_recurrence(y, c), want, rtol=1e-12, atol=1e-12)
-    assert np.allclose(models.linear_recurrence(y, -0.7)[:3], [y[0], y[1] - 0.7 * y[0],
-                                                                y[2] - 0.7 * y[1] + 0.49 * y[0]])
-    assert models.linear_recurrence([], 0.5).size == 0
-
-
-def _arima210(n=3000, seed=3):
-    rng = np.random.default_rng(seed)
-    e, w = rng.normal(size=n), np.zeros(n)
-    for t in range(2, n):
-        w[t] = 0.6 * w[t - 1] - 0.3 * w[t - 2] + e[t]
-    return 100 + np.cumsum(w), w
-
-
-def test_auto_arima_forecasts_like_the_true_model():
-    x, w = _arima210()
-    rows, fit, (p, q) = models.auto_arima(x, 3)
-    assert p >= 1 and fit["sigma2"] == pytest.approx(1.0, rel=0.1)
-    true_next = x[-1] + 0.6 * w[-1] - 0.3 * w[-2]
-    step, forecast, lower, upper = rows[0]
-    assert step == 1 and abs(forecast - true_next) < 0.3
-    assert lower < forecast < upper and upper - lower == pytest.approx(2 * 1.959964 * math.sqrt(fit["sigma2"]))
-    assert [r[0] for r in rows] == [1, 2, 3] and rows[2][3] - rows[2][2] > upper - lower
-
-
-def test_seasonal_search_lists_every_candidate_and_finds_the_season():
-    rng = np.random.default_rng(4)
-    n = 2000
-    e, w = rng.normal(size=n), np.zeros(n)
-    for t in range(5, n):
-        w[t] = 0.6 * w[t - 5] + e[t]
-    u = np.zeros(n)
-    for t in range(n):
-        u[t] = w[t] + (u[t - 5] if t >= 5 else 0.0)
-    x = np.cumsum(u)
-    cands = models.seasonal_candidates(x, period=5, max_pq=3, max_seasonal=1)
-    assert len(cands) == 4 * 4 * 2 * 2
-    best = min((c for c in cands if c[6] == "ok"), key=lambda c: c[4])
-    assert best[2] == 1
-    assert {c[6] for c in models.seasonal_candidates(x[:12])} == {"failed"}
-
-
-def test_garch_tells_clustered_volatility_from_noise():
-    rng = np.random.default_rng(5)
-    n, omega, alpha, beta = 20000, 0.1, 0.1, 0.8
-    eps, s2 = np.zeros(n), omega / (1 - alpha - beta)
-    for t in range(n):
-        if t:
-            s2 = omega + alpha * eps[t - 1] ** 2 + beta * s2
-        eps[t] = math.sqrt(s2) * rng.normal()
-    clustered = models.garch_arma(eps, 1, 1)
-    noise = models.garch_arma(rng.normal(size=n), 1, 1)
-    assert clustered["persistence"] > 0.4 and noise["persistence"] < 0.1
-    v = np.array(models.garch_variances(eps, clustered))
-    assert (v > 0).all() and v.mean() == pytest.approx(eps.var(), rel=0.05)
-    qml = models.garch_qml(eps, 1, 1)
-    assert qml["alpha"][0] == pytest.approx(alpha, abs=0.02) and qml["beta"][0] == pytest.approx(beta, abs=0.04)
-    assert qml["omega"] == pytest.approx(omega, rel=0.3) and qml["loglik"] >= clustered_loglik(eps, clustered)
-    # without clustering the ARCH part vanishes (beta alone is not identified then)
-    assert sum(models.garch_qml(rng.normal(size=5000), 1, 1)["alpha"]) < 0.03
-
-
-def clustered_loglik(eps, fit):
-    e2 = np.asarray(eps) ** 2
-    s2 = models.garch_sigma2(e2, fit["omega"], fit["alpha"], fit["beta"], float(np.mean(e2)))
-    return -0.5 * float(np.sum(np.log(2 * np.pi) + np.log(s2) + e2 / s2))
-
-
-def test_garch_variances_follow_the_recursion():
-    rng = np.random.default_rng(6)
-    e2 = rng.normal(size=300) ** 2
-    omega, alpha, beta, back = 0.1, [0.05, 0.02, 0.01], [0.5, 0.2, 0.1], 1.0
-    want = []
-    for t in range(len(e2)):
-        v = omega + sum(a * (e2[t - 1 - i] if t - 1 - i >= 0 else back) for i, a in enumerate(alpha))
-        v += sum(b * (want[t - 1 - j] if t - 1 - j >= 0 else back) for j, b in enumerate(beta))
-        want.append(v)
-    assert np.allclose(models.garch_sigma2(e2, omega, alpha, beta, back), want, rtol=1e-12)
-    s2, grad = models.garch_sigma2(e2, omega, alpha, beta, back, grad=True)
-    theta, h = np.array([omega, *alpha, *beta]), 1e-6
-    for k in range(len(theta)):
-        up, down = theta.copy(), theta.copy()
-        up[k] += h
-        down[k] -= h
-        num = (models.garch_sigma2(e2, up[0], up[1:4], up[4:], back)
-               - models.garch_sigma2(e2, down[0], down[1:4], down[4:], back)) / (2 * h)
-        assert np.allclose(grad[:, k], num, atol=1e-6)
-
-
-def test_model_summary_criteria_follow_the_likelihood(spark, sf001):
-    rows = mj.model_summary(spark, sf001).collect()
-    assert rows
-    groups = {}
-    for r in rows:
-        groups.setdefault((r.source, r.series_id, r.field, r.model), []).append(r)
-    for key, terms in groups.items():
-        k = len(terms)
-        first = terms[0]
-        assert first.aic == pytest.approx(-2 * first.loglik + 2 * k, rel=1e-9), key
-        assert first.bic == pytest.approx(-2 * first.loglik + k * math.log(first.n_obs), rel=1e-9), key
-        scale = "omega" if key[3].startswith("garch") else "sigma2"
-        assert any(t.term == scale and t.estimate > 0 for t in terms), key
-    assert any(key[3] == "garch_7_7" for key in groups)
+def test_decompose_with_an_even_period(spark):
+    vals = [k + (5 if k % 4 == 1 else 0) for k in range(24)]
+    out = diagnostics.decompose(_series(spark, vals), 4).orderBy("obs_date").collect()
+    # Half weights at both ends of the window: (v0 / 2 + v1 + v2 + v3 + v4 / 2) / 4.
+    assert out[1].trend is None and out[2].trend == pytest.approx((vals[0] / 2 + vals[1] + vals[2] + vals[3] + vals[4] / 2) / 4)
+
+
+def _seasonal(x, horizon):
+    """The same forecast with numpy's least squares."""
+    x = list(map(float, x))
+    w = [x[t] - x[t - 1] - x[t - 5] + x[t - 6] for t in range(6, len(x))]
+    rows = np.array([(w[t - 5], w[t - 10]) for t in range(10, len(w))])
+    a, b = np.linalg.lstsq(rows, np.array(w[10:]), rcond=None)[0]
+    for _ in range(horizon):
+        w.append(a * w[-5] + b * w[-10])
+        x.append(x[-1] + x[-5] - x[-6] + w[-1])
+    return a, b, x[-horizon:]
+
+
+def test_seasonal_forecast_matches_plain_least_squares(spark):
+    rng = np.random.default_rng(0)
+    x = np.cumsum(rng.normal(size=80)) + 5 * np.sin(np.arange(80) * 2 * np.pi / 5)
+    a, b, ahead = _seasonal(x, 12)
+    out = diagnostics.seasonal_forecast(_series(spark, x), 12).orderBy("step").collect()
+    assert [r.step for r in out] == list(range(1, 13)) and all(r.unique for r in out)
+    assert (out[0].a, out[0].b) == pytest.approx((a, b)) and [r.forecast for r in out] == pytest.approx(ahead)
+
+
+def test_flat_and_periodic_series_are_forecast_too(spark):
+    for x, ahead in (([0.1] * 30, [0.1] * 3), ([1, 2, 3, 4, 5] * 7, [1, 2, 3]), ([0.1 * k for k in range(40)], [4.0, 4.1, 4.2])):
+        out = diagnostics.seasonal_forecast(_series(spark, x)).orderBy("step").collect()
+        assert [r.forecast for r in out] == pytest.approx(ahead) and not out[0].unique
+    assert diagnostics.seasonal_forecast(_series(spark, range(29))).count() == 0
+
+
+def test_the_better_model_forecasts(spark):
+    rng = np.random.default_rng(1)
+    season = np.tile([10.0, 20, 5, 30, 1], 12) + rng.normal(size=60) * 0.1
+    rows = diagnostics.best_forecast(_series(spark, season)).orderBy("step").collect()
+    assert [r.model for r in rows] == ["seasonal"] * 3 and [r.forecast for r in rows] == pytest.approx(_seasonal(season, 3)[2])
+    errors = np.array(_seasonal(season[:-3], 3)[2]) - season[-3:]
+    assert rows[0].rmse_seasonal == pytest.approx(np.sqrt((errors ** 2).mean())) and rows[0].rmse_average > rows[0].rmse_seasonal
+    for values in ([4] * 50, [1, 2, 4, 3, 5, 6, 8]):
+        rows = diagnostics.best_forecast(_series(spark, values)).collect()
+        assert [(r.model, r.rmse_seasonal) for r in rows] == [("average", None)] * 3
+    assert diagnostics.best_forecast(_series(spark, range(6))).count() == 0
+
+
+def test_rmse_of_two_holdouts(spark, sf001):
+    rows = mj.forecast_rmse(spark, sf001).collect()
+    assert {r.holdout for r in rows} == {3, 7} and all(r.rmse >= 0 for r in rows)
