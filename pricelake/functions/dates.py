@@ -34,10 +34,6 @@ def local_date(ts: Column, tz: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(shifted / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def instant_from_ms(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
 def whole_second(ms: Column) -> Column:
     """Epoch milliseconds truncated to a whole-second timestamp."""
     return F.timestamp_seconds(F.floor(ms / 1000))

@@ -3,7 +3,7 @@
 Stored pages carry flat tables and ``div`` grids.  Rows and cells are found
 with ``regexp_extract_all`` inside whole-stage code generation; only complete
 elements count, so a body cut off mid-row yields the rows before the cut.
-Nested structures go through :mod:`pricelake.sources.elements` instead.
+Elements inside elements of their own tag go through :func:`elements`.
 """
 
 from __future__ import annotations
@@ -44,19 +44,6 @@ def raw_cells(row: Column, pattern: str = CELL) -> Column:
     return F.regexp_extract_all(row, F.lit(pattern), 1)
 
 
-def class_blocks(body: Column, tag: str, css_class: str) -> Column:
-    """Markup following each opening tag whose class list holds ``css_class``.
-
-    Each element runs to the next such opening tag (or the end of the body);
-    callers take the complete child elements they need from it.
-    """
-    start = rf"(?is)<{tag}\b[^>]*{_class_attr(css_class)}[^>]*>"
-    marked = F.regexp_replace(body, start, "\u0001")
-    parts = F.split(marked, "\u0001")
-    return F.when(F.size(parts) > 1, F.slice(parts, 2, F.size(parts) - 1)).otherwise(
-        F.array().cast("array<string>"))
-
-
 def first_element_text(body: Column, tag: str, css_class: str) -> Column:
     """Inner markup of the first element with the class, up to its closing tag."""
     pattern = (rf"(?is)<{tag}\b[^>]*{_class_attr(css_class)}[^>]*>"

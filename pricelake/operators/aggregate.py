@@ -90,19 +90,3 @@ def duplicate_census(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_distinct"),
         (F.sum("_rows") - F.count(F.lit(1))).cast("bigint").alias("n_repeats"),
         (F.sum("_rows") - F.sum("_full")).cast("bigint").alias("n_exact_repeats"))
-
-
-def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: type, row count and non-null count (NaN counts as present), in one scan."""
-    fields = df.schema.fields
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count(F.col(f"`{f.name}`")).alias(f"_c{i}") for i, f in enumerate(fields)])
-    entries = [F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("col_pos"),
-                        F.lit(f.dataType.simpleString()).alias("data_type"),
-                        F.col(f"_c{i}").alias("n_non_null"))
-               for i, f in enumerate(fields)]
-    return (counts.select(F.col("_rows"), F.explode(F.array(*entries)).alias("_e"))
-                  .select(F.lit(table_name).alias("table_name"), "_e.column_name",
-                          F.col("_e.col_pos").cast("int").alias("col_pos"), "_e.data_type",
-                          F.col("_rows").cast("bigint").alias("n_rows"),
-                          F.col("_e.n_non_null").cast("bigint").alias("n_non_null")))

@@ -191,12 +191,6 @@ def extract_elements(spark: SparkSession, data_dir: str, tag: str = "div", css_c
     return out
 
 
-def extract_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bodies of JSON script tags of HTML payloads, each flagged valid or not."""
-    p = _payloads(spark, data_dir).where(F.col("content_type") == "text/html")
-    return P.embedded_json(p).select("payload_id", F.col("script_pos").cast("int"), "json", "valid")
-
-
 def extract_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element of the price array of each JSON payload (compact JSON text)."""
     p = _payloads(spark, data_dir).where(F.col("content_type") == "application/json")

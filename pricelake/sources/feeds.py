@@ -226,7 +226,7 @@ def _dash_to_null(col: Column) -> Column:
     return F.when(~F.trim(col).isin("-", "–", "—"), col)
 
 
-def cash_settlement(payloads: DataFrame, published_rows: int = 30) -> DataFrame:
+def cash_settlement(payloads: DataFrame, published_rows: int | None = 30) -> DataFrame:
     """Cash settlement as published: the first rows of the yearly table, cash column only."""
     rows = _data_rows(of_feed(payloads, "cash_settlement"), skip=1, drop_header_repeats=True,
                       limit=published_rows)
@@ -310,8 +310,8 @@ SUMMARY_DATE = "metal-block-container__refreshed-on"
 
 def summary_lines(body: Column) -> Column:
     """Non-empty trimmed lines of the first summary block's text."""
-    text = html.element_text(body, "div", SUMMARY_BLOCK)
-    lines = F.transform(F.split(text, r"\r?\n|<br\s*/?>"), lambda s: F.trim(F.regexp_replace(s, r"<[^>]*>", "")))
+    text = F.regexp_replace(html.first_element_text(body, "div", SUMMARY_BLOCK), r"(?s)<!--.*?-->", "")
+    lines = F.transform(F.split(text, r"\r?\n|(?i:<br\s*/?>)"), lambda s: F.trim(F.regexp_replace(s, r"<[^>]*>", "")))
     return F.filter(lines, lambda s: s != "")
 
 
@@ -406,21 +406,3 @@ PARSERS = {
     "bank_report": bank_report,
     "csv_history": csv_history,
 }
-
-
-def observations(payloads: DataFrame, code_map: DataFrame, feeds=None) -> DataFrame:
-    """Observations of every feed, tagged with ``feed``.
-
-    Each branch filters its own feed; with the payload store partitioned by
-    feed each branch reads only its partition.
-    """
-    parts = []
-    for feed, parser in PARSERS.items():
-        if feeds is None or feed in feeds:
-            parts.append(parser(payloads).withColumn("feed", F.lit(feed)))
-    if feeds is None or "fx_xml" in feeds:
-        parts.append(fx_xml(payloads, code_map).withColumn("feed", F.lit("fx_xml")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -39,10 +39,6 @@ def xml_parsed(body: Column) -> Column:
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
 
 
-def xml_ok(body: Column) -> Column:
-    return xml_parsed(body).getField("_corrupt_record").isNull() & ~is_blank(body)
-
-
 def table_rows(payloads: DataFrame, table_index: int | None = 0, keep: tuple[str, ...] = (),
                header_row: int = 0, skip_rows: int = 0) -> DataFrame:
     """One row per table row: payload_id, table_pos, row_pos, cells (plus ``keep`` columns).
@@ -127,7 +123,7 @@ def xml_rows(payloads: DataFrame, row_tag: str = "Record", attributes: tuple[str
                     *[F.col(f"_r.{c}").alias(c) for c in children]))
 
 
-SCRIPT_JSON = r"(?is)<script\b[^>]*type\s*=\s*\"application/(?:ld\+)?json\"[^>]*>(.*?)</script>"
+SCRIPT_JSON = r"(?is)<script\b[^>]*type\s*=\s*[\"']?application/(?:ld\+)?json[\"']?(?=[\s>])[^>]*>(.*?)</script>"
 
 
 def embedded_json(payloads: DataFrame) -> DataFrame:
