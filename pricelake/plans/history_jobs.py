@@ -13,7 +13,9 @@ from pricelake.operators.settle import latest_rows, settle
 from pricelake.operators.series import latest_n
 from pricelake.plans.sql import LATEST_CTE, SETTLED_CTE, with_ctes
 from pricelake.session import job_dir, run_dir
-from pricelake.sources import sinks
+from pricelake.sources import quarantine, sinks
+from pricelake.streaming import payload_history
+from pricelake.streaming.payload_history import MIRROR_PAIRS
 from pricelake.streaming.versioned import VersionedTable
 from pricelake.tables import read_table
 
@@ -279,9 +281,6 @@ SELECT DISTINCT ON (q.batch_id, q.row_pos) q.source, q.series_id, q.field, q.obs
 FROM quotes q JOIN nb ON q.source = nb.source AND q.batch_id = nb.nb
 """
 
-MIRROR_PAIRS = (("exchange_summary", "cash_settlement"), ("fix_grid", "fix_json"))
-
-
 def reconcile_mirror_feeds(spark: SparkSession, data_dir: str, pairs=MIRROR_PAIRS) -> DataFrame:
     """Rows to copy from the leading feed of each mirror pair to the lagging one."""
     return history.reconcile_latest(_quotes(spark, data_dir), list(pairs)).select(
@@ -331,30 +330,22 @@ def refresh_from_payloads(spark: SparkSession, data_dir: str, store: str | None
                           pairs=MIRROR_PAIRS) -> DataFrame:
     """The whole update from stored payloads: normalise, merge by each feed's rule, reconcile mirrors.
 
-    Every stored payload is normalised into observations (broken ones go to
-    the rejects, see :func:`pricelake.plans.feed_jobs.payload_quarantine`);
-    each observation takes its batch and fetch time from its payload (a
-    narrow projection of the payload table, joined on the id) and its feed
-    as source.  The histories are merged under each feed's revision rule and
-    stored, then the lagging feed of each mirror pair receives the leading
-    feed's latest row.  Columns: ``source, series_id, field, obs_date, value,
-    origin_source`` (the feed a row came from; differs from ``source`` only
-    for reconciled rows).
+    Every stored payload is normalised into observations; a landing batch with
+    a rejected payload (see :func:`pricelake.plans.feed_jobs.payload_quarantine`)
+    leaves its feed's history alone.  The merged histories are stored, then the
+    lagging feed of each mirror pair receives the leading feed's latest row.
+    Columns: ``source, series_id, field, obs_date, value, origin_source`` (the
+    feed a row came from; differs from ``source`` only for mirror copies).
     """
-    from pricelake.plans.feed_jobs import normalised_observations
-
-    obs = normalised_observations(spark, data_dir)
-    meta = read_table(spark, data_dir, "feed_payloads").select("payload_id", "batch_id", "fetched_at")
-    landed = obs.join(meta, "payload_id").select(
-        F.col("feed").alias("source"), "series_id", "field", "obs_date", "value",
-        F.lit(None).cast("string").alias("unit"), "batch_id", "row_pos", "fetched_at")
     store = store or job_dir(spark, "payload_refresh", data_dir)
-    stored, _ = refresh_histories(spark, landed, store)
-    copies = history.reconcile_latest(stored, list(pairs))
-    kept = stored.select("source", "series_id", "field", "obs_date", "value", F.col("source").alias("origin_source"))
-    copied = copies.select(F.col("target_source").alias("source"), "series_id", "field", "obs_date", "value",
-                           "origin_source")
-    return kept.unionByName(copied)
+    payloads = read_table(spark, data_dir, "feed_payloads")
+    found = quarantine.normalise(spark, payloads, read_table(spark, data_dir, "code_map"), run_dir(spark, "normalise"))
+    landed = payload_history.landed_rows(quarantine.read_observations(spark, found["observations"]),
+                                         quarantine.read_rejects(spark, found["rejects"]), payloads)
+    own = payload_history.own_table(store)
+    own.replace(spark, history.apply_revision_rules(landed), history.history_part())
+    payload_history.store_copies(own.read(spark), payload_history.copies_table(store), pairs)
+    return payload_history.published(spark, store).withColumnRenamed("origin", "origin_source")
 
 
 def export_history_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -81,11 +81,11 @@ MONTH = "month"
 
 
 def month_of(date_col: str) -> Column:
-    """Partition value of a dated row: its year and month, ``yyyy-MM``."""
-    return F.date_format(F.col(date_col), "yyyy-MM")
+    """Partition value of a row: its year and month, ``yyyy-MM``, or ``undated``."""
+    return F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit("undated"))
 
 
-def _with_month(schema: T.StructType) -> T.StructType:
+def with_month(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(MONTH, T.StringType())])
 
 
@@ -126,8 +126,8 @@ DAILY_CLOSE = T.StructType([
     T.StructField("close", T.DoubleType()), T.StructField("high", T.DoubleType()),
     T.StructField("low", T.DoubleType()), T.StructField("n_ticks", T.LongType()),
 ])
-DAILY_PRICES = _with_month(T.StructType(DAILY_CLOSE.fields[:5]))
-DAILY_COUNTS = _with_month(T.StructType(DAILY_CLOSE.fields[:2] + DAILY_CLOSE.fields[5:]))
+DAILY_PRICES = with_month(T.StructType(DAILY_CLOSE.fields[:5]))
+DAILY_COUNTS = with_month(T.StructType(DAILY_CLOSE.fields[:2] + DAILY_CLOSE.fields[5:]))
 DAY_KEYS = ["series_id", "trading_day"]
 
 
@@ -196,7 +196,7 @@ CURRENT_RATES = T.StructType([
     T.StructField("rate_date", T.DateType()), T.StructField("lot_size", T.IntegerType()),
     T.StructField("rate", T.DoubleType()),
 ])
-CURRENT_RATES_STORE = _with_month(CURRENT_RATES)
+CURRENT_RATES_STORE = with_month(CURRENT_RATES)
 RATE_KEYS = ["bank_code", "currency", "rate_date"]
 
 
@@ -269,5 +269,3 @@ def payload_stream_ingest(spark: SparkSession, landing: str, code_map: DataFrame
 def read_ingest_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = T.StructType(quarantine.REJECTS.fields + [T.StructField("epoch", T.StringType())])
     return spark.read.schema(schema).parquet(f"{out_dir}/rejects")
-
-

@@ -82,13 +82,13 @@ class VersionedTable:
         sinks.write_manifest(spark, self.root, m)
         self._drop_unused(spark, before | set(m["parts"].values()))
 
-    def replace(self, spark: SparkSession, df: DataFrame, part_col: str) -> list[str]:
+    def replace(self, spark: SparkSession, df: DataFrame, part_col: str | Column) -> list[str]:
         """Make ``df`` the whole table; returns the parts that changed, vanished ones included.
 
         ``df`` is computed and written once.  Parts whose rows equal the stored
         ones (by count and sum of row hashes) keep their old folder.
         """
-        folder = self._write(df, F.col(part_col))
+        folder = self._write(df, F.col(part_col) if isinstance(part_col, str) else part_col)
         written = spark.read.schema(T.StructType([*self.schema.fields, T.StructField(PART, T.StringType())])).parquet(f"{self.root}/{folder}")
         marks = {r[0]: f"{r[1]}:{r[2]}" for r in written.groupBy(PART).agg(
             F.count(F.lit(1)), F.sum(F.xxhash64(*self.schema.fieldNames()).cast("decimal(38,0)"))).collect()}
