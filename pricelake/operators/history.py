@@ -104,11 +104,16 @@ def merge_distinct_values(old: DataFrame, new: DataFrame,
     if not consecutive_only:
         out = _pick(both, [*series, value], [date, "batch_id", "row_pos"], arrival_order(), newest=False)
         return out.select(*series, *cols)
-    w = Window.partitionBy(*series).orderBy(date, *ARRIVAL)
-    prev = F.lag(F.col(value)).over(w)
-    first = F.lag(F.lit(1)).over(w).isNull()
-    return (both.withColumn("_keep", first | ~prev.eqNullSafe(F.col(value)))
-                .where("_keep").select(*series, *cols))
+    # A busy series is split by year; the last value of each year is carried over to the next one.
+    both = both.withColumn("_year", F.year(date))
+    last = both.groupBy(*series, "_year").agg(F.max_by(F.struct(F.col(value).alias("v")), F.struct(date, *ARRIVAL)).alias("_last"))
+    by_year = Window.partitionBy(*series).orderBy("_year")
+    carried = last.select(*[F.col(c).alias(f"_{c}_of") for c in (*series, "_year")], F.lag("_last").over(by_year).alias("_carried"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}_of")) for c in (*series, "_year")])
+    w = Window.partitionBy(*series, "_year").orderBy(date, *ARRIVAL)
+    prev = F.lag(F.struct(F.col(value).alias("v"))).over(w)
+    seen = both.withColumn("_prev", prev).join(carried, same).withColumn("_prev", F.coalesce("_prev", "_carried"))
+    return seen.where(F.col("_prev").isNull() | ~F.col("_prev.v").eqNullSafe(F.col(value))).select(*series, *cols)
 
 
 def changed_rows(before: DataFrame, after: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -126,9 +126,10 @@ DAILY_CLOSE = T.StructType([
     T.StructField("close", T.DoubleType()), T.StructField("high", T.DoubleType()),
     T.StructField("low", T.DoubleType()), T.StructField("n_ticks", T.LongType()),
 ])
-DAILY_PRICES = with_month(T.StructType(DAILY_CLOSE.fields[:5]))
-DAILY_COUNTS = with_month(T.StructType(DAILY_CLOSE.fields[:2] + DAILY_CLOSE.fields[5:]))
-DAY_KEYS = ["series_id", "trading_day"]
+DISTINCT_TICKS = with_month(T.StructType([
+    T.StructField("series_id", T.StringType()), T.StructField("trading_day", T.DateType()),
+    T.StructField("event_ms", T.LongType()), T.StructField("px", T.DoubleType()), T.StructField("tick_id", T.LongType()),
+]))
 
 
 def readable_price(price: Column) -> Column:
@@ -144,49 +145,49 @@ def readable_ticks(ticks: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
         "trading_day", dates.local_date(F.timestamp_millis(F.col("event_ms")), tz))
 
 
-def daily_price_updates(ticks: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
-    """Streaming aggregate of close, high and low per series and trading day.
+def distinct_ticks(ticks: DataFrame) -> DataFrame:
+    """One row per series, instant and price, with the smallest id of its deliveries."""
+    return ticks.groupBy("series_id", "trading_day", "event_ms", "px", MONTH).agg(F.min("tick_id").alias("tick_id"))
 
-    A tick delivered again carries the instant and price of the first delivery
-    and a later id, so counting every copy changes neither the high, the low
-    nor the close (latest instant, ties to the smallest id of any copy).  No
-    watermark: a tick counts however late it arrives; the state is one row of
-    three numbers per series and day.
-    """
+
+def daily_closes(ticks: DataFrame) -> DataFrame:
+    """Close, high, low and number of distinct ticks per series and trading day."""
     order = F.struct(F.col("event_ms"), (-F.col("tick_id")).alias("first"))
-    return readable_ticks(ticks, tz).groupBy(*DAY_KEYS).agg(
-        F.max_by("px", order).alias("close"), F.max("px").alias("high"), F.min("px").alias("low"))
+    return ticks.groupBy("series_id", "trading_day", MONTH).agg(
+        F.max_by("px", order).alias("close"), F.max("px").alias("high"), F.min("px").alias("low"), F.count("*").alias("n_ticks"))
 
 
-def daily_count_updates(ticks: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
-    """Streaming count of distinct ticks (series, instant, price) per series and trading day.
+def tick_handler(ticks: VersionedTable, daily: VersionedTable, tz: str = "Asia/Shanghai"):
+    """foreachBatch function: add new ticks to their months and recompute the days of these months.
 
-    The deduplication state holds one key per distinct tick, spread over the
-    state partitions by the hash of that key, so a busy series is not held by
-    one task; the count itself is one number per series and day.
+    A tick counts however late it arrives, so what has been seen is kept as a
+    table by month, not as stream state: a micro-batch reads only the months
+    its ticks fall in.  Adding the same ticks again changes nothing, so a
+    failure between the two tables is mended by the replay.
     """
-    t = readable_ticks(ticks, tz).dropDuplicates(["series_id", "event_ms", "px"])
-    return t.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("n_ticks"))
+    def handle(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        if daily.applied(spark, epoch):
+            return
+        new = readable_ticks(batch, tz).withColumn(MONTH, month_of("trading_day")).select(*DISTINCT_TICKS.fieldNames()).persist()
+        try:
+            months = sorted(r[0] for r in new.select(MONTH).distinct().collect())
+            if not months:
+                return
+            ticks.commit(spark, epoch, distinct_ticks(ticks.read(spark, months).unionByName(new)), months, MONTH)
+            daily.commit(spark, epoch, daily_closes(ticks.read(spark, months)).repartition(MONTH), months, MONTH)
+        finally:
+            new.unpersist()
+
+    return handle
 
 
 def spot_daily_close_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
                             files_per_batch: int = 1) -> DataFrame:
-    """Daily close, high, low and tick count per series from the tick stream; returns the table.
-
-    Two checkpointed streaming aggregations over the same landing folder keep
-    the prices and the distinct-tick counts, each upserted into its own
-    month-partitioned table; the daily table is their join on series and day
-    (both hold exactly the days with a readable tick).
-    """
-    ticks = lambda: landing_stream(spark, landing, SPOT_TICKS, files_per_batch)
-    prices = VersionedTable(f"{store}/prices", DAILY_PRICES)
-    counts = VersionedTable(f"{store}/counts", DAILY_COUNTS)
-    run_available(daily_price_updates(ticks()), upsert_handler(prices, DAY_KEYS, "trading_day"),
-                  f"{checkpoint}/prices", "update")
-    run_available(daily_count_updates(ticks()), upsert_handler(counts, DAY_KEYS, "trading_day"),
-                  f"{checkpoint}/counts", "update")
-    return (prices.read(spark).join(counts.read(spark).drop(MONTH), DAY_KEYS)
-            .select(*DAILY_CLOSE.fieldNames()))
+    """Daily close, high, low and tick count per series from the tick stream; returns the table."""
+    ticks, daily = VersionedTable(f"{store}/ticks", DISTINCT_TICKS), VersionedTable(f"{store}/days", with_month(DAILY_CLOSE))
+    run_available(landing_stream(spark, landing, SPOT_TICKS, files_per_batch), tick_handler(ticks, daily), checkpoint)
+    return daily.read(spark).select(*DAILY_CLOSE.fieldNames())
 
 
 # ---------------------------------------------------------------- current official rates

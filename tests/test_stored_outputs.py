@@ -7,7 +7,7 @@ from pricelake.operators import history
 from pricelake.plans import feed_jobs, history_jobs
 from pricelake.sources import feeds, payloads, quarantine
 from pricelake.streaming import jobs
-from pricelake.tables import FEED_PAYLOADS, QUOTES
+from pricelake.tables import FEED_PAYLOADS, QUOTES, SPOT_TICKS
 
 D, T = dt.date, dt.datetime
 
@@ -114,3 +114,28 @@ def test_stored_exports_keep_their_rows(spark, sf001):
     out = feed_jobs.settlement_history_backfill(spark, sf001)
     assert out.columns == ["series_id", "obs_date", "cash", "three_month", "stock"]
     assert out.count() == feeds.settlement_history(feed_jobs._payloads(spark, sf001)).count() > 0
+
+
+def test_only_consecutive_repeats_are_dropped_across_years(spark):
+    days = [D(2022, 12, 30), D(2022, 12, 31), D(2023, 1, 2), D(2023, 1, 3), D(2023, 1, 4), D(2025, 1, 2), D(2025, 1, 3), D(2026, 1, 2)]
+    values = [1.0, 2.0, 2.0, 1.0, None, None, 3.0, 3.0]
+    rows = [("s", "x", "f", day, v, k, 0, T(2026, 2, 1)) for k, (day, v) in enumerate(zip(days, values))]
+    out = history.merge_distinct_values(_quotes(spark, rows[::2]), _quotes(spark, rows[1::2]), consecutive_only=True)
+    assert sorted(r.batch_id for r in out.collect()) == [0, 1, 3, 4, 6]
+
+
+def test_daily_closes_take_late_and_repeated_ticks(spark, tmp_path):
+    ms = lambda day, hour: int(dt.datetime(2024, 3, day, hour, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    land = lambda *ticks: (spark.createDataFrame([(i, "cu", at, T(2024, 3, 9), price, None, None) for i, at, price in ticks], SPOT_TICKS)
+                           .coalesce(1).write.mode("append").parquet(str(tmp_path / "landing")))
+
+    def run(checkpoint):
+        out = jobs.spot_daily_close_stream(spark, str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / checkpoint))
+        return sorted((r.trading_day.day, r.close, r.high, r.low, r.n_ticks) for r in out.collect())
+
+    land((1, ms(4, 2), "70,100"), (2, ms(4, 5), "70 200"), (3, ms(4, 6), "-"))
+    assert run("first") == [(4, 70200.0, 70200.0, 70100.0, 2)]
+    # Tick 2 comes again; tick 5 is late; tick 6 falls on the next day in Shanghai.
+    land((4, ms(4, 5), "70200"), (5, ms(4, 1), "69000.5"), (6, ms(4, 17), "71000"))
+    final = [(4, 70200.0, 70200.0, 69000.5, 3), (5, 71000.0, 71000.0, 71000.0, 1)]
+    assert run("first") == final and run("second") == final
