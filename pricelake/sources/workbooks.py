@@ -20,6 +20,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -129,9 +130,9 @@ def _parse_batches(batches, sheets):
     ])
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            rows = list(workbook_rows(posixpath.basename(path), content, sheets))
-            for i in range(0, len(rows), 4096):
-                yield pa.RecordBatch.from_pylist(rows[i:i + 4096], schema=arrow_schema)
+            rows = workbook_rows(posixpath.basename(path), content, sheets)
+            while part := list(islice(rows, 4096)):
+                yield pa.RecordBatch.from_pylist(part, schema=arrow_schema)
 
 
 def read_sheet_rows(spark: SparkSession, folder: str, glob: str = "*.xlsx",
