@@ -10,10 +10,11 @@ first of them and are dropped from the others.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from operator import eq
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,8 +23,6 @@ from pyspark.sql import functions as F
 from pricelake.llm.common import as_bytes, write_once
 
 LEADING = 3           # words that choose the leaf, besides their number
-LEADING_IN_FULL = 8   # the same in leaves that would hold more than LEAF_LINES lines
-LEAF_LINES = 1000
 AGREE = 0.8           # share of words that lines of one template have in common
 MIN_DOCUMENTS = 5     # different documents in which a template recurs
 
@@ -55,50 +54,68 @@ def parse(text: bytes) -> list[tuple[int, int, int, int]]:
             for k, line, words in lines]
 
 
-def templates(lines: list[list[bytes]], agree: float = AGREE) -> list[int]:
-    """Template of each line of one leaf: the number of the first line that formed it.
+class Leaf:
+    """Templates of lines with equally many words, one line at a time.
 
-    All lines have equally many words.  A line joins the template that it
-    shares most words with, if these are at least ``agree`` of all; words that
-    differ become wildcards, which agree with nothing.
+    A line joins the template that it shares most words with, if these are at
+    least ``agree`` of all; words that differ become wildcards, which agree
+    with nothing.  A line that differs from a template in at most d words
+    shares one of any d + 1 segments with it, so only templates that have a
+    segment in common with the line are compared, however many there are.
     """
-    names: dict[bytes, int] = {}
-    words = np.array([[names.setdefault(w, len(names)) for w in line] for line in lines])
-    known, owners, found = np.empty_like(words), [], []
-    for k, line in enumerate(words):
-        if owners:
-            same = known[:len(owners)] == line
-            shares = same.mean(1)
-            best = int(shares.argmax())
-            if shares[best] >= agree:
-                known[best][~same[best]] = -1
-                found.append(owners[best])
-                continue
-        known[len(owners)] = line
-        owners.append(k)
-        found.append(k)
+
+    def __init__(self, length: int, agree: float = AGREE):
+        self.least = math.ceil(agree * length - 1e-9)
+        pieces = length - self.least + 1
+        # The leading words are equal in most of a leaf, so they tell nothing apart.
+        start = min(LEADING, length - pieces)
+        self.edges = [start + (length - start) * k // pieces for k in range(pieces + 1)]
+        self.known: list[list[bytes | None]] = []
+        self.holders: dict[tuple, list[int]] = {}
+
+    def place(self, line: list[bytes]) -> int:
+        """Number of the line's template, a new one if it joins none."""
+        segments = [(lo, *line[lo:hi]) for lo, hi in zip(self.edges, self.edges[1:])]
+        best, most = -1, self.least - 1
+        for k in sorted({k for s in segments for k in self.holders.get(s, ())}):
+            same = sum(map(eq, self.known[k], line))
+            if same > most:
+                best, most = k, same
+        if best < 0:
+            best = len(self.known)
+            self.known.append(list(line))
+            for s in segments:
+                self.holders.setdefault(s, []).append(best)
+        elif most < len(line):
+            self.known[best] = [a if a == b else None for a, b in zip(self.known[best], line)]
+        return best
+
+
+def templates(lines: list[list[bytes]], agree: float = AGREE) -> list[int]:
+    """Template of each line of one leaf: the number of the first line that formed it."""
+    leaf, owners, found = Leaf(len(lines[0]), agree), [], []
+    for k, line in enumerate(lines):
+        template = leaf.place(line)
+        if template == len(owners):
+            owners.append(k)
+        found.append(owners[template])
     return found
 
 
 def _leaf_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (leaf, line, words) sorted by leaf and line: the template of each line."""
-    leaf, keys, lines = None, [], []
-
-    def close() -> pa.RecordBatch:
-        owners = templates([line.split(b" ") for line in lines])
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([keys[k] for k in owners], pa.int64())],
-                                          ["line", "template"])
-
+    name, leaf, owners = None, None, []
     for batch in batches:
-        for name, key, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2))):
-            if name != leaf and keys:
-                yield close()
-                keys, lines = [], []
-            leaf = name
-            keys.append(key)
-            lines.append(words)
-    if keys:
-        yield close()
+        found = []
+        for key, line, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2))):
+            words = words.split(b" ")
+            if leaf is None or key != name:
+                name, leaf, owners = key, Leaf(len(words)), []
+            template = leaf.place(words)
+            if template == len(owners):
+                owners.append(line)
+            found.append(owners[template])
+        yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.int64())], ["line", "template"])
 
 
 def recurring_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
@@ -136,22 +153,14 @@ def recurring_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tupl
             for text, wishes in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist()):
                 split = text.split(b"\n")
                 for w in wishes:
-                    line = masked(split[w["number"]])
-                    deeper = _hash(b"%d %s" % (len(line), b" ".join(line[:LEADING_IN_FULL])))
-                    found.append((w["leaf"], deeper, w["line"], b" ".join(line).decode("utf-8", "replace")))
-            columns = zip(*found) if found else [()] * 4
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["leaf", "deeper", "line", "words"])
-
-    worded = write_once(rows.join(wanted, "_row").select("text", "wanted").mapInArrow(
-        words, "leaf long, deeper long, line long, words string"), "busy-lines")
-    # Crowded leaves are parsed deeper; what stays crowded then takes each masked line as its own template.
-    size = lambda key: worded.groupBy(key).agg(F.count("*").alias(f"{key}_lines")).where(F.col(f"{key}_lines") > LEAF_LINES)
-    placed = worded.join(size("leaf"), "leaf", "left").join(size("deeper"), "deeper", "left").select(
-        F.when(F.col("leaf_lines").isNull(), F.col("leaf")).when(F.col("deeper_lines").isNull(), F.col("deeper"))
-        .otherwise(F.col("line")).alias("leaf"), "line", "words")
-    formed = placed.repartition("leaf").sortWithinPartitions("leaf", "line").mapInArrow(_leaf_templates, "line long, template long")
-    formed = write_once(formed.distinct(), "line-templates")
+                    found.append((w["leaf"], w["line"], b" ".join(masked(split[w["number"]])).decode("utf-8", "replace")))
+            columns = zip(*found) if found else [()] * 3
+            kinds = (pa.int64(), pa.int64(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["leaf", "line", "words"])
+
+    worded = rows.join(wanted, "_row").select("text", "wanted").mapInArrow(words, "leaf long, line long, words string")
+    formed = worded.repartition("leaf").sortWithinPartitions("leaf", "line").mapInArrow(_leaf_templates, "line long, template long")
+    formed = write_once(formed, "line-templates")
     recurring = often(seen.select("line", "companion").join(formed, "line"), "template")
     repeated = formed.join(recurring, "template")
     # Documents without an id come last.

@@ -1,5 +1,9 @@
 """Recurring lines with variable fields."""
 
+import random
+
+import pytest
+
 from pricelake.llm import line_templates as t
 
 
@@ -34,10 +38,34 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert t.drop_recurring_lines(table.limit(0)).count() == 0
 
 
-def test_crowded_leaves_are_parsed_deeper(spark, monkeypatch):
-    monkeypatch.setattr(t, "LEAF_LINES", 3)
-    docs = [(k, f"Own opening line of document number {chr(97 + k) * 9} which is long\nRead more about {chr(97 + k) * 3} here")
-            for k in range(8)] + [(50 + k, f"Own other line {chr(97 + k) * 30}\nAll rights reserved.") for k in range(6)]
+def plain_templates(lines):
+    """Every line compared with every template."""
+    known, found = {}, []
+    for k, line in enumerate(lines):
+        same = {j: sum(a == b for a, b in zip(words, line)) for j, words in known.items()}
+        best = max(same, key=same.get, default=None)
+        if best is not None and same[best] / len(line) >= t.AGREE:
+            known[best] = [a if a == b else None for a, b in zip(known[best], line)]
+        else:
+            best, known[k] = k, line
+        found.append(best)
+    return found
+
+
+def test_templates_are_those_of_a_full_comparison():
+    rng = random.Random(5)
+    for length in [*range(1, 16), 20, 31, 50]:
+        forms = [[b"%d" % rng.randrange(4) for _ in range(length)] for _ in range(6)]
+        lines = [[w if rng.random() < 0.88 else b"%d" % rng.randrange(9) for w in rng.choice(forms)] for _ in range(150)]
+        assert t.templates(lines) == plain_templates(lines)
+
+
+@pytest.mark.parametrize("count", [8, 3000])
+def test_lines_recur_alike_in_small_and_large_leaves(spark, count):
+    name = lambda k: "".join(chr(97 + int(c)) for c in str(k))
+    docs = [(k, f"Own opening line of document {name(k) * 9} which is long\nRead more about {name(k)} here") for k in range(count)]
+    docs += [(5000 + k, f"Own other line {chr(97 + k) * 30}\nAll rights reserved.") for k in range(6)]
     table = spark.createDataFrame(docs, "doc_id long, text string")
-    found = {r.doc_id: r.n_dropped for r in t.drop_recurring_lines(table).collect()}
-    assert [found[50 + k] for k in range(6)] == [0, 1, 1, 1, 1, 1]
+    found = {r.doc_id: r.text.split("\n")[1:] for r in t.drop_recurring_lines(table).collect()}
+    assert found[0] == ["Read more about a here"] and not any(found[k] for k in range(1, count))
+    assert [len(found[5000 + k]) for k in range(6)] == [1, 0, 0, 0, 0, 0]
