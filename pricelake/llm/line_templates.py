@@ -41,17 +41,16 @@ def masked(line: bytes) -> list[bytes]:
 
 
 def parse(text: bytes) -> list[tuple[int, int, int, int]]:
-    """(line number, leaf, masked line, companion) of every line with words, the last three as hashes.
+    """(line number, leaf, masked line, document) of every line with words, the last three as hashes.
 
-    The companion of a line is the longest other line of the text.  Copies of
-    a document have the same one, so they don't make its lines recur.
+    The document is known by all its masked lines.  Copies of a document are
+    the same one, so they don't make its lines recur.
     """
-    lines = [(k, line, masked(line)) for k, line in enumerate(text.split(b"\n")) if line.strip()]
-    longest = sorted({line for _, line, _ in lines}, key=lambda x: (len(x), x), reverse=True)[:2] + [b"", b""]
-    companions = {longest[0]: _hash(longest[1])}
-    first = _hash(longest[0])
-    return [(k, _hash(b"%d %s" % (len(words), b" ".join(words[:LEADING]))), _hash(b" ".join(words)), companions.get(line, first))
-            for k, line, words in lines]
+    lines = [(k, masked(line)) for k, line in enumerate(text.split(b"\n")) if line.strip()]
+    whole = [b" ".join(words) for _, words in lines]
+    document = _hash(b"\n".join(whole))
+    return [(k, _hash(b"%d %s" % (len(words), b" ".join(words[:LEADING]))), _hash(line), document)
+            for (k, words), line in zip(lines, whole)]
 
 
 class Leaf:
@@ -121,7 +120,7 @@ def _leaf_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def recurring_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
     """All lines of ``rows`` (_row, _id, text) and the masked lines whose template recurs.
 
-    The first result has _row, _id, number, leaf, line and companion.  The
+    The first result has _row, _id, number, leaf, line and document.  The
     second has line and ``first``, the (_id, _row) of the first document that
     holds the line's template.
     """
@@ -132,13 +131,13 @@ def recurring_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tupl
                 owner, *columns = zip(*found)
                 own = batch.select([0, 1]).take(pa.array(owner)).columns
                 yield pa.RecordBatch.from_arrays([*own, *[pa.array(c, pa.int64()) for c in columns]],
-                                                 ["_row", "_id", "number", "leaf", "line", "companion"])
+                                                 ["_row", "_id", "number", "leaf", "line", "document"])
 
     kind = rows.schema["_id"].dataType.simpleString()
     lines = write_once(rows.select("_row", "_id", "text").mapInArrow(
-        places, f"_row long, _id {kind}, number long, leaf long, line long, companion long"), "lines")
-    seen = lines.select("leaf", "line", "companion").distinct()
-    often = lambda df, key: (df.select(key, "companion").distinct().groupBy(key).agg(F.count("*").alias("n"))
+        places, f"_row long, _id {kind}, number long, leaf long, line long, document long"), "lines")
+    seen = lines.select("leaf", "line", "document").distinct()
+    often = lambda df, key: (df.select(key, "document").distinct().groupBy(key).agg(F.count("*").alias("n"))
                              .where(F.col("n") >= min_documents).select(key))
     busy = write_once(often(seen, "leaf"), "busy-leaves")
 
@@ -161,7 +160,7 @@ def recurring_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tupl
     worded = rows.join(wanted, "_row").select("text", "wanted").mapInArrow(words, "leaf long, line long, words string")
     formed = worded.repartition("leaf").sortWithinPartitions("leaf", "line").mapInArrow(_leaf_templates, "line long, template long")
     formed = write_once(formed, "line-templates")
-    recurring = often(seen.select("line", "companion").join(formed, "line"), "template")
+    recurring = often(seen.select("line", "document").join(formed, "line"), "template")
     repeated = formed.join(recurring, "template")
     # Documents without an id come last.
     first = lines.groupBy("line").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("first"))

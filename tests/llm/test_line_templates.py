@@ -69,3 +69,11 @@ def test_lines_recur_alike_in_small_and_large_leaves(spark, count):
     found = {r.doc_id: r.text.split("\n")[1:] for r in t.drop_recurring_lines(table).collect()}
     assert found[0] == ["Read more about a here"] and not any(found[k] for k in range(1, count))
     assert [len(found[5000 + k]) for k in range(6)] == [1, 0, 0, 0, 0, 0]
+
+
+def test_notices_longer_than_the_text_recur(spark):
+    notice = ["We and our partners keep small files on your device to remember what you chose when you came here last",
+              "You may change your mind on every page and we will then forget all that these small files have told us"]
+    docs = [(k, "\n".join([f"Short story {chr(97 + k) * 5}", *notice])) for k in range(8)]
+    found = {r.doc_id: r.text for r in t.drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {k: text if k == 0 else text.split("\n")[0] for k, text in docs}
