@@ -4,8 +4,8 @@ Lines are parsed like log messages, to a fixed depth: first by their number
 of words, then by their leading words, with fields that hold digits as
 wildcards.  In each leaf, lines that agree on most words form one template,
 in which the differing words become wildcards too.  Templates that recur in
-many different documents (licence notes, navigation, signatures) stay in the
-first of them and are dropped from the others.
+many different documents (licence notes, navigation, signatures), or as long
+passages in two, stay in the first of them and are dropped from the others.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from pricelake.llm.common import as_bytes, write_once
 LEADING = 3           # words that choose the leaf, besides their number
 AGREE = 0.8           # share of words that lines of one template have in common
 MIN_DOCUMENTS = 5     # different documents in which a template recurs
+PASSAGE_WORDS = 50    # lines of so many words are passages, which hardly come twice by chance
+MIN_FOR_PASSAGES = 2  # different documents in which a passage recurs
 
 _DIGIT = re.compile(rb"\d")
 _FIELD = b"<*>"
@@ -34,22 +36,30 @@ def _hash(data: bytes) -> int:
     return int.from_bytes(xxhash.xxh64_digest(data), "big", signed=True)
 
 
+def _mask(words: list[bytes]) -> list[bytes]:
+    return [_FIELD if _DIGIT.search(w) else w for w in words]
+
+
 def masked(line: bytes) -> list[bytes]:
-    """Words of a line, those with digits as wildcards."""
+    """Words of a line, those with digits as wildcards.
+
+    Passages keep their numbers, so that long rows of different figures differ.
+    """
     words = line.split()
-    return [_FIELD if _DIGIT.search(w) else w for w in words] if _DIGIT.search(line) else words
+    return _mask(words) if len(words) < PASSAGE_WORDS and _DIGIT.search(line) else words
 
 
-def parse(text: bytes) -> list[tuple[int, int, int, int]]:
-    """(line number, leaf, masked line, document) of every line with words, the last three as hashes.
+def parse(text: bytes) -> list[tuple[int, int, int, int, bool]]:
+    """(line number, leaf, masked line, document, is a passage) of every line with words.
 
-    The document is known by all its masked lines.  Copies of a document are
-    the same one, so they don't make its lines recur.
+    Leaf, masked line and document are hashes.  The document is known by all
+    its masked lines.  Copies of a document are the same one, so they don't
+    make its lines recur.
     """
     lines = [(k, masked(line)) for k, line in enumerate(text.split(b"\n")) if line.strip()]
     whole = [b" ".join(words) for _, words in lines]
     document = _hash(b"\n".join(whole))
-    return [(k, _hash(b"%d %s" % (len(words), b" ".join(words[:LEADING]))), _hash(line), document)
+    return [(k, _hash(b"%d %s" % (len(words), b" ".join(_mask(words[:LEADING])))), _hash(line), document, len(words) >= PASSAGE_WORDS)
             for (k, words), line in zip(lines, whole)]
 
 
@@ -120,8 +130,8 @@ def _leaf_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def recurring_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
     """All lines of ``rows`` (_row, _id, text) and the masked lines whose template recurs.
 
-    The first result has _row, _id, number, leaf, line and document.  The
-    second has line and ``first``, the (_id, _row) of the first document that
+    The first result has _row, _id, number, leaf, line, document and passage.
+    The second has line and ``first``, the (_id, _row) of the first document that
     holds the line's template.
     """
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,15 +140,17 @@ def recurring_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tupl
             if found:
                 owner, *columns = zip(*found)
                 own = batch.select([0, 1]).take(pa.array(owner)).columns
-                yield pa.RecordBatch.from_arrays([*own, *[pa.array(c, pa.int64()) for c in columns]],
-                                                 ["_row", "_id", "number", "leaf", "line", "document"])
+                yield pa.RecordBatch.from_arrays([*own, *[pa.array(c) for c in columns]],
+                                                 ["_row", "_id", "number", "leaf", "line", "document", "passage"])
 
     kind = rows.schema["_id"].dataType.simpleString()
     lines = write_once(rows.select("_row", "_id", "text").mapInArrow(
-        places, f"_row long, _id {kind}, number long, leaf long, line long, document long"), "lines")
-    seen = lines.select("leaf", "line", "document").distinct()
-    often = lambda df, key: (df.select(key, "document").distinct().groupBy(key).agg(F.count("*").alias("n"))
-                             .where(F.col("n") >= min_documents).select(key))
+        places, f"_row long, _id {kind}, number long, leaf long, line long, document long, passage boolean"), "lines")
+    seen = lines.select("leaf", "line", "document", "passage").distinct()
+    # All lines of a leaf, and so of a template, have equally many words.
+    enough = F.when(F.col("passage"), min(MIN_FOR_PASSAGES, min_documents)).otherwise(min_documents)
+    often = lambda df, key: (df.select(key, "document", "passage").distinct().groupBy(key, "passage").agg(F.count("*").alias("n"))
+                             .where(F.col("n") >= enough).select(key))
     busy = write_once(often(seen, "leaf"), "busy-leaves")
 
     # The words themselves are needed only in leaves that recur, once for each different line.
@@ -160,7 +172,7 @@ def recurring_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tupl
     worded = rows.join(wanted, "_row").select("text", "wanted").mapInArrow(words, "leaf long, line long, words string")
     formed = worded.repartition("leaf").sortWithinPartitions("leaf", "line").mapInArrow(_leaf_templates, "line long, template long")
     formed = write_once(formed, "line-templates")
-    recurring = often(seen.select("line", "document").join(formed, "line"), "template")
+    recurring = often(seen.select("line", "document", "passage").join(formed, "line"), "template")
     repeated = formed.join(recurring, "template")
     # Documents without an id come last.
     first = lines.groupBy("line").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("first"))
@@ -174,7 +186,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A recurring template stays in the document with the smallest id, so no
     content is lost from the table as a whole.  Lines without words stay where
-    they are.  Null texts stay null.
+    they are.  Null texts stay null.  ``min_documents`` is for lines of fewer
+    than 50 words; longer ones recur from two different documents on.
     """
     rows = write_once(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
                       .withColumn("_row", F.monotonically_increasing_id()), "line-documents")

@@ -14,7 +14,7 @@ def test_lines_of_one_form_share_a_template():
 
 
 def test_a_line_is_parsed_to_a_fixed_depth():
-    (_, leaf, line, _), (_, leaf2, line2, _) = t.parse(b"Page 12 of 30 shown\n\nPage 7 of 9 shown")
+    (_, leaf, line, *_), (_, leaf2, line2, *_) = t.parse(b"Page 12 of 30 shown\n\nPage 7 of 9 shown")
     assert leaf == leaf2 and line == line2
 
 
@@ -77,3 +77,11 @@ def test_notices_longer_than_the_text_recur(spark):
     docs = [(k, "\n".join([f"Short story {chr(97 + k) * 5}", *notice])) for k in range(8)]
     found = {r.doc_id: r.text for r in t.drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert found == {k: text if k == 0 else text.split("\n")[0] for k, text in docs}
+
+
+def test_long_passages_recur_from_two_documents_on(spark):
+    passage, short = (" ".join(f"{form}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(n)) for form, n in (("long", 50), ("short", 49)))
+    docs = [(1, f"One story\n{passage}\n{short}"), (2, f"Another story\n{passage}\n{short}"), (3, "copied " * 60), (4, "copied " * 60)]
+    docs += [(k, f"Figures {chr(97 + k)}\n" + " ".join(str(k * 100 + j) for j in range(60))) for k in (5, 6)]
+    found = {r.doc_id: r.text for r in t.drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {**dict(docs), 2: f"Another story\n{short}"}
