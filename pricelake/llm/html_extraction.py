@@ -34,9 +34,10 @@ def _hash(text: str) -> int:
 
 
 def _wanted(blocks: list[Block]) -> list[Block]:
-    """Blocks outside the furniture; only those of the main element if the page has one with text."""
+    """Blocks outside the furniture; only those of the main elements if these hold most of the text."""
     blocks = [b for b in blocks if not b.furniture]
-    return [b for b in blocks if b.main] or blocks
+    main = [b for b in blocks if b.main]
+    return main if 2 * sum(len(b.text) for b in main) > sum(len(b.text) for b in blocks) else blocks
 
 
 def induce_templates(pages: DataFrame, host: Column, html_col: str = "html") -> DataFrame:

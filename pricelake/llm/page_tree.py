@@ -31,6 +31,8 @@ FURNITURE_NAMES = frozenset("""ad ads advert adverts advertisement advertising s
 cookies consent gdpr notice notices alert sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead
 comment comments disqus replies related recommended share sharing social newsletter subscribe signup login popup modal overlay
 widget pagination pager toolbar""".split())
+# Furniture that never wraps the page's content.
+NO_WRAPPERS = frozenset("nav footer header aside menu dialog button".split())
 # Opening one of these ends an open element of the second list.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "option": ("option",)}
 MAX_DEPTH = 60        # deeper elements count as neighbours of the one at this depth
@@ -44,20 +46,49 @@ class Block(NamedTuple):
 
 
 class _Element:
-    __slots__ = ("tag", "label", "children", "furniture", "main", "outline", "place")
+    __slots__ = ("tag", "label", "parent", "children", "named", "hidden", "furniture", "main", "chars", "holds", "outline", "place")
 
-    def __init__(self, tag: str, label: str, furniture: bool, main: bool):
-        self.tag, self.label, self.furniture, self.main, self.children = tag, label, furniture, main, []
+    def __init__(self, tag: str, label: str, parent: _Element | None, named: bool, hidden: bool, main: bool):
+        self.tag, self.label, self.parent, self.named, self.hidden, self.main = tag, label, parent, named, hidden, main
+        self.children, self.chars, self.holds = [], 0, {tag}
 
 
 def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
     names = " ".join(filter(None, (part for found in _NAMES.findall(attributes) for part in found))).lower() if attributes else ""
     words = _WORDS.findall(names)
-    furniture = (parent.furniture or tag in FURNITURE or (tag == "header" and not parent.main)
-                 or (tag not in ("html", "body") and any(w in FURNITURE_NAMES for w in words))
-                 or bool(attributes and _HIDDEN.search(attributes)))
+    named = (tag in FURNITURE or (tag == "header" and not parent.main)
+             or (tag not in ("html", "body") and any(w in FURNITURE_NAMES for w in words)))
     label = ".".join([tag, *words])
-    return _Element(tag, label, furniture, parent.main or tag in MAIN or "main" in words)
+    return _Element(tag, label, parent, named, bool(attributes and _HIDDEN.search(attributes)), parent.main or tag in MAIN or "main" in words)
+
+
+def _inherit(elements: list[_Element]) -> None:
+    for e in elements:
+        e.furniture = e.named or e.hidden or (e.parent is not None and e.parent.furniture)
+
+
+def _mark_furniture(elements: list[_Element], found: list[tuple[_Element, str]]) -> None:
+    """Tell furniture from elements that are named like it but wrap the page's content.
+
+    A layout wrapper may be called "has-sidebar", and a form may enclose the
+    whole page.  ``elements`` has parents before their children.
+    """
+    _inherit(elements)
+    if not any(e.named for e in elements):
+        return
+    for e, text in found:
+        e.chars += len(text)
+    total = sum(e.chars for e in elements)
+    outside = sum(e.chars for e in elements if not e.furniture)
+    for e in reversed(elements):
+        # By now ``chars`` and ``holds`` include what is below the element, without the furniture there.
+        if e.named and e.chars and e.tag not in NO_WRAPPERS:
+            content = e.tag == "form" or not e.holds.isdisjoint(("article", "h1")) or (not outside and 2 * e.chars > total)
+            e.named = not ("main" in e.holds or (content and e.chars > outside))
+        if e.parent is not None and e.chars and not (e.named or e.hidden):
+            e.parent.chars += e.chars
+            e.parent.holds |= e.holds
+    _inherit(elements)
 
 
 def read_page(html: str) -> tuple[str, list[Block]]:
@@ -66,8 +97,8 @@ def read_page(html: str) -> tuple[str, list[Block]]:
     The outline names the block elements with their classes; neighbours with
     equal outlines (paragraphs, list items) count as one element.
     """
-    root = _Element("", "", False, False)
-    stack, pieces, found = [root], [], []
+    root = _Element("", "", None, False, False, False)
+    stack, elements, pieces, found = [root], [root], [], []
 
     def flush() -> None:
         if pieces:
@@ -107,9 +138,11 @@ def read_page(html: str) -> tuple[str, list[Block]]:
                     stack.pop()
                 stack[-1].children.append(element)
                 stack.append(element)
+                elements.append(element)
     if at < len(html) and not in_head:
         pieces.append(html[at:])
     flush()
+    _mark_furniture(elements, found)
     _outline(root)
     _place(root, 0)
     return root.outline, [Block(e.place, text, e.furniture, e.main) for e, text in found]

@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import pytest
+
 from pricelake.llm import html_extraction as h
 from pricelake.llm.page_tree import align, read_page
 
@@ -29,6 +31,23 @@ def test_pages_without_a_main_element_and_broken_pages():
     assert text(deep) == "deep\nafter"
 
 
+@pytest.mark.parametrize("wrapped", [
+    "<div class='content-sidebar-wrap'>{}</div>", "<div class=has-sidebar><main>{}</main></div>", "<form id=page>{}</form>",
+    "<form><div class='has-sidebar'><article>{}</article></div></form>", "<main class='with-header'>{}</main>"])
+def test_wrappers_named_like_furniture_keep_their_content(wrapped):
+    inner = "<p>The story is told here</p><div class=sidebar>Links</div>"
+    assert text(f"<body><nav>Menu</nav>{wrapped.format(inner)}<footer>End</footer></body>") == "The story is told here"
+
+
+def test_long_comments_and_adverts_stay_furniture():
+    page = "<h1>Title</h1><p>Short</p><div class=comments><ol><li>{0}</ol><form>Reply</form></div><div class=ad>{0}</div>"
+    assert text(page.format("many more words " * 9)) == "Title\nShort"
+
+
+def test_a_teaser_is_not_the_main_text():
+    assert text("<div><p>The long story is told here</p></div><article>Read on</article>") == "The long story is told here\nRead on"
+
+
 def test_tree_matching_aligns_what_is_there():
     a = read_page("<body><div class=x><p>1<p>2</div><ul><li>3</ul></body>")[0]
     b = read_page("<body><h1>0</h1><div class=x><p>1</div><hr><ul><li>3<li>4</ul></body>")[0]
