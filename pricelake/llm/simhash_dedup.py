@@ -21,9 +21,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pricelake.llm.bktree import Forest, spanning_links
-from pricelake.llm.common import map_texts, write_once
+from pricelake.llm.common import as_bytes, map_texts, write_once
 from pricelake.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -135,14 +136,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts have equal fingerprints.  Null ids stay in the result but never name
     a group, which has a null name if all its ids are null.
     """
+    return _grouped(docs, id_col, text_col, width, radius).select(id_col, "print", "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, radius: int) -> DataFrame:
+    """Near duplicates with ``root``, a fingerprint that tells groups apart even if an id names several."""
     prints = write_once(fingerprints(docs, id_col, text_col, width), "fingerprints")
     classes = write_once(prints.groupBy("print").agg(F.min(id_col).alias("first")), "fingerprint-classes")
     linked = connected_components(near_links(classes.select("print"), classes.count(), radius))
     member = linked.select(F.col("node").alias("print"), "root").union(linked.select("root", "root").distinct())
     names = member.join(classes, "print").groupBy("root").agg(F.min("first").alias("group_first"))
-    groups = (classes.join(member.join(names, "root").select("print", "group_first"), "print", "left")
-              .select("print", F.coalesce("group_first", "first").alias("component_id")))
-    return prints.join(groups, "print").select(id_col, "print", "component_id")
+    groups = (classes.join(member.join(names, "root").select("print", "group_first", "root"), "print", "left")
+              .select("print", F.coalesce("group_first", "first").alias("component_id"), F.coalesce("root", "print").alias("root")))
+    return prints.join(groups, "print").select(id_col, "print", "component_id", "root")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS,
@@ -150,14 +156,26 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """One document of each group of near duplicates, the one with the smallest id; all columns untouched.
 
     Rows without an id can't be told apart and stay.  Rows that repeat an id
-    count as one document, of which one row stays.
+    are told apart by their fingerprints: one row of each group stays.
     """
-    found = write_once(near_duplicates(docs, id_col, text_col, width, radius), "near-duplicates")
+    found = write_once(_grouped(docs, id_col, text_col, width, radius), "near-duplicates")
     spare = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_id")).distinct()
-    kept = docs.join(spare, docs[id_col] == spare["_id"], "left_anti")
-    twice = found.where(F.col(id_col) == F.col("component_id")).groupBy(id_col).count().where("count > 1")
-    twice = twice.select(F.col(id_col).alias("_id"))
+    twice = found.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).count().where("count > 1").select("_id")
     if twice.isEmpty():
-        return kept
-    return (kept.join(twice, kept[id_col] == twice["_id"], "left_anti")
-            .unionByName(kept.join(twice, kept[id_col] == twice["_id"], "left_semi").dropDuplicates([id_col])))
+        return docs.join(spare, docs[id_col] == spare["_id"], "left_anti")
+    twice = write_once(twice, "repeated-ids")
+    place, names = docs.columns.index(text_col), [*docs.columns, "_print"]
+
+    def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = pa.array([fingerprint(text, width) for text in as_bytes(batch.column(place))], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, prints], names)
+
+    chosen = (found.where(F.col(id_col) == F.col("component_id")).join(twice, F.col(id_col) == F.col("_id"), "left_semi")
+              .groupBy("root").agg(F.min(F.struct(F.col(id_col).alias("_id"), F.col("print").alias("_kept"))).alias("first")).select("first.*"))
+    repeated = (docs.join(twice, docs[id_col] == twice["_id"], "left_semi")
+                .mapInArrow(printed, StructType([*docs.schema.fields, StructField("_print", LongType())])))
+    repeated = repeated.join(chosen, (F.col(id_col) == F.col("_id")) & (F.col("_print") == F.col("_kept")), "left_semi")
+    gone = spare.union(twice)
+    return (docs.join(gone, docs[id_col] == gone["_id"], "left_anti")
+            .unionByName(repeated.dropDuplicates([id_col, "_print"]).drop("_print")))

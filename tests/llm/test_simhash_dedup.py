@@ -98,3 +98,10 @@ def test_groups_and_survivors(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 3, 4, 7]
     assert s.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_an_id_on_different_texts_keeps_one_row_of_each_group(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(300)) for name in ("one", "two", "three"))
+    rows = [(3, one), (7, one), (7, two), (9, two), (7, three), (7, three), (8, three)]
+    kept = s.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(3, one), (7, two), (7, three)])
