@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.session import shared_dir
@@ -36,6 +36,23 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with ``_number``, the place of each row from 1 when sorted by ``order``.
+
+    Rows are sorted in ranges and written; only the ranges' sizes are summed
+    up in one place.  ``df`` must be free of the columns ``_place``, ``_range``
+    and ``_before``.
+    """
+    rows = write_once(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                      .withColumn("_place", F.monotonically_increasing_id()), name)
+    within = F.col("_place").bitwiseAND(F.lit(2 ** 33 - 1))
+    sizes = rows.groupBy(F.shiftright("_place", 33).alias("_range")).agg(F.count("*").alias("n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+    return (rows.join(starts, F.shiftright("_place", 33) == F.col("_range"))
+            .select(*df.columns, (F.col("_before") + within + 1).alias("_number")))
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of a text column, nulls as empty texts.
 

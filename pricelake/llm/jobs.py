@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import (decontamination, html_extraction, language_id, line_templates, personal_data, quality_classifier,
-                           quality_rules, sharding, simhash_dedup, source_mixing)
-from pricelake.llm.common import read
+from pricelake.llm import (decontamination, html_extraction, importance_resampling, language_id, line_templates, personal_data,
+                           quality_classifier, quality_rules, sequence_packing, sharding, simhash_dedup, source_mixing, vector_codes)
+from pricelake.llm.common import read, write_once
 
 SHARDS = 8
 
@@ -76,3 +78,32 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return line_templates.drop_recurring_lines(read(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding as a code of four bytes, with its error and that of its label."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.train(vectors)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = write_once(vector_codes.encode(vectors, books), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(vector_codes.fingerprint(books)).alias("codebooks_sha256")))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where the pieces of every document lie in training sequences of 2,048 tokens.
+
+    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = sequence_packing.tokenize(read(spark, data_dir, "documents"), tokenizer)
+    narrow = write_once(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), "piece-lengths")
+    return sequence_packing.place(narrow)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance weight of every document towards the benchmark texts, and the rank of the drawn twentieth."""
+    return importance_resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
