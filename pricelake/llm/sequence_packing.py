@@ -11,6 +11,7 @@ bins by their number among those of equal length.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,18 +24,25 @@ from pricelake.llm.common import as_bytes, write_once
 
 LENGTH = 2048              # tokens of a sequence
 END = 0                    # id that ends every document
-KEPT_WORDS = 400_000       # words whose ids a Python worker remembers
+KEPT_WORDS = 300_000       # words, and parts of words, whose ids a Python worker remembers
 _NUMBER_BITS = 40          # room for the pieces of one length
 
-# How the vocabulary splits plain lower-case ASCII text between white space.
-_PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+# Printable text up to Latin Extended-B, and how the vocabulary splits it between white space once it is in lower case.
+_LATIN = re.compile(r"[!-~¡-¬®-ɏ]+")
+_NUMERALS = "²³¹¼½¾"
+_PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_{_NUMERALS}]+|[\d{_NUMERALS}]|(?:(?![{_NUMERALS}])[\W_])+")
+
+# The vocabulary spells every byte as one visible character: these stand for themselves, the others follow from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_SPELLING = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 class WordIds(dict):
     """Token ids, as little-endian 32-bit numbers, of texts between ASCII white space.
 
     The vocabulary never joins text across white space, so the ids of a
-    document are those of its words in a row.
+    document are those of its words in a row.  Letters and punctuation of a
+    word are looked up apart, which leaves few new ones to split into tokens.
     """
 
     def __init__(self, path: str):
@@ -43,18 +51,32 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if text.isascii() and text.isprintable() and not any(s in text for s in self.special):
-            ids = [t.id for part in _PLAIN.findall(text.lower()) for t in self.tokenizer.model.tokenize(part)]
+        body = text.rstrip(".,;:!?$%*")
+        letters = body.lower()
+        if letters.isalpha() and max(letters) <= "ɏ":   # most words need no pattern
+            found = self.parts.get(letters) or self.of_part(letters)
+            if len(body) < len(text):
+                marks = text[len(body):]
+                found += self.parts.get(marks) or self.of_part(marks)
+        elif _LATIN.fullmatch(text) and not ("<" in text and any(s in text for s in self.special)):
+            found = b"".join([self.parts.get(part) or self.of_part(part) for part in _PARTS.findall(text.lower())])
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
+            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self) < KEPT_WORDS and len(word) < 64:
             self[word] = found
         return found
 
+    def of_part(self, part: str) -> bytes:
+        spelled = part.encode().decode("latin-1").translate(_SPELLING)
+        found = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
+        if len(self.parts) < KEPT_WORDS and len(part) < 64:
+            self.parts[part] = found
+        return found
+
 
 def tokenize(docs: DataFrame, tokenizer: str, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of at most ``length`` tokens: id, ``piece``, ``start``, ``length`` and ``ids`` (little-endian 32-bit numbers).
@@ -66,7 +88,7 @@ def tokenize(docs: DataFrame, tokenizer: str, length: int = LENGTH, id_col: str
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, task, seen = WordIds(tokenizer), TaskContext.get().partitionId(), [0] * (length + 1)
-        end = np.array([END], "<u4").tobytes()
+        end = array("I", [END]).tobytes()
         for batch in batches:
             rows: list[tuple] = []
             for place, text in enumerate(as_bytes(batch.column(1))):

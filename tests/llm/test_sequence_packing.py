@@ -24,6 +24,8 @@ def test_words_have_the_ids_of_the_whole_text():
     whole, known = Tokenizer.from_file(TOKENIZER), p.WordIds(TOKENIZER)
     rng = random.Random(0)
     texts = [t or "" for t in ODD] + ["".join(rng.choices("abXY'st.,-!9 \n$<|>é", k=200)) for _ in range(200)]
+    texts += ["".join(rng.choices([chr(c) for c in range(1, 0x260)] + ["'s", "'ll", "é", "ß", "a", "b"], k=200)) for _ in range(300)]
+    texts += [" ".join("".join(rng.choices("aBéÖªſİŉʼnǅz", k=4)) + rng.choice(["", ".", ",!?", "²", "$%'"]) for _ in range(20)) for _ in range(100)]
     for text in texts:
         found = b"".join(known[w] for w in text.encode().split())
         assert np.frombuffer(found, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
