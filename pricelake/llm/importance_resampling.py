@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.common import as_bytes, numbered
+from pricelake.llm.common import as_bytes, numbered, write_once
 from pricelake.llm.span_crc import crc32_spans
 
 BUCKETS = 10_000
@@ -130,7 +130,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = PERCENT, min_wor
     """
     gains = bucket_gains(bucket_counts(docs, text_col, buckets), bucket_counts(target, text_col, buckets))
     weighed = weigh(docs, gains, id_col, text_col)
-    scored = weighed.withColumn("score", F.col("weight") + gumbel_noise(F.col(id_col), seed))
+    # Written, since sorting reads its input twice.
+    scored = write_once(weighed.withColumn("score", F.col("weight") + gumbel_noise(F.col(id_col), seed)), "weights")
     long_enough = F.col("n_words") >= min_words
     ranked = numbered(scored, [F.desc(long_enough), F.desc("score"), F.asc_nulls_last(id_col)], "resampled")
     drawn = ranked.agg(F.expr(f"count_if(n_words >= {min_words}) * {percent} div 100")).first()[0]
