@@ -1,16 +1,20 @@
-"""Flat markup extraction with JVM regular expressions.
+"""Markup extraction: JVM regular expressions for flat layouts, a tag scanner for nested ones.
 
-Stored pages carry flat tables and ``div`` grids.  Rows and cells are found
-with ``regexp_extract_all`` inside whole-stage code generation; only complete
+The feeds' own pages carry flat tables and ``div`` grids.  Their rows and
+cells are found with ``regexp_extract_all``, without Python; only complete
 elements count, so a body cut off mid-row yields the rows before the cut.
-Elements inside elements of their own tag go through :func:`elements`.
+:func:`elements`, :func:`child_elements` and :func:`nested_tables` read any
+page, elements inside elements of their own tag included.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
+from pricelake.functions import markup_tree
 from pricelake.functions.text import cell_text
 
 TABLE = r"(?is)<table\b[^>]*>(.*?)(?:</table>|\z)"
@@ -80,25 +84,22 @@ def grid_cells(row: Column) -> Column:
     return F.regexp_extract_all(row, F.lit("(?is)" + _FLAT_DIV), 1)
 
 
-def _class_open(tag: str, css_class: str) -> str:
-    return rf"<{tag}\b[^>]*{_class_attr(css_class)}[^>]*>"
-
+def elements(body: Column, tag: str, css_class: str) -> Column:
+    """Whole markup of every complete element with the tag and class, in document order, at any depth."""
+    @pandas_udf("array<string>")
+    def run(bodies: pd.Series) -> pd.Series:
+        return bodies.map(lambda markup: list(markup_tree.of_class(markup or "", tag.lower(), css_class)))
 
-NESTING = 8
+    return run(body)
 
 
-def elements(body: Column, tag: str, css_class: str) -> Column:
-    """Whole markup of every complete element with the tag and class, in document order.
+def nested_tables(body: Column) -> Column:
+    """Cell texts of every row of every table, with rows and cells complete even if cells hold tables."""
+    @pandas_udf("array<array<array<string>>>")
+    def run(bodies: pd.Series) -> pd.Series:
+        return bodies.map(lambda markup: markup_tree.tables(markup or ""))
 
-    Elements may lie inside each other, up to ``NESTING`` deep in their own
-    tag.  Each match is captured by a look-ahead, so that the search goes on
-    inside it, and all repetitions are possessive, so that long elements need
-    no stack.
-    """
-    inner = rf"(?:[^<]++|<(?!/?{tag}\b))*+"
-    for _ in range(NESTING):
-        inner = rf"(?:[^<]++|<(?!/?{tag}\b)|<{tag}\b[^>]*>{inner}</{tag}>)*+"
-    return F.regexp_extract_all(body, F.lit(rf"(?is)(?=({_class_open(tag, css_class)}{inner}</{tag}>))<"), 1)
+    return F.transform(run(body), lambda table: F.transform(table, lambda row: F.transform(row, cell_text)))
 
 
 def markup_text(markup: Column) -> Column:
@@ -109,8 +110,11 @@ def markup_text(markup: Column) -> Column:
 
 def child_elements(markup: Column) -> Column:
     """Markup of each direct child element of an element."""
-    inner = F.regexp_extract(markup, r"(?is)^<[a-z][a-z0-9]*\b[^>]*>(.*)</[a-z][a-z0-9]*>$", 1)
-    return F.regexp_extract_all(inner, F.lit(r"(?is)<([a-z][a-z0-9]*)\b[^>]*>(?:(?!</?\1\b).)*</\1>"), 0)
+    @pandas_udf("array<string>")
+    def run(elements_: pd.Series) -> pd.Series:
+        return elements_.map(lambda element: list(markup_tree.children(element or "")))
+
+    return run(markup)
 
 
 def element_attribute(markup: Column, name: str) -> Column:

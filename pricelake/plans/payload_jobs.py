@@ -171,8 +171,8 @@ def select_series(spark: SparkSession, data_dir: str, ids: tuple[str, ...] = (),
 def extract_html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every table of every HTML payload, as cell texts."""
     p = _payloads(spark, data_dir).where(F.col("content_type") == "text/html")
-    rows = P.table_rows(p, table_index=None)
-    return rows.select("payload_id", F.col("table_pos").cast("int"), F.col("row_pos").cast("int"), "cells")
+    tables = p.select("payload_id", F.posexplode(html.nested_tables(F.col("body"))).alias("table_pos", "_rows"))
+    return tables.select("payload_id", "table_pos", F.posexplode("_rows").alias("row_pos", "cells"))
 
 
 def extract_elements(spark: SparkSession, data_dir: str, tag: str = "div", css_class: str = "grid",

@@ -119,3 +119,22 @@ def test_long_and_nested_elements(spark):
     table = spark.createDataFrame([(1, long), (2, nested), (3, '<div class="grid">cut <div>')], "id long, body string")
     found = {r.id: r.t for r in table.select("id", F.transform(html.elements(F.col("body"), "div", "grid"), html.markup_text).alias("t")).collect()}
     assert found == {1: ["x" * 50_000], 2: ["out in deep end", "in deep"], 3: []}
+
+
+def test_tables_inside_cells_belong_to_the_cell(spark):
+    from pricelake.functions import html
+
+    page = ("<table><tr><th>a<th>b</tr><tr><td>x <table><tr><td>in</td></tr></table> y</td><td> next </td></tr>"
+            "<!-- <tr><td>no</td></tr> --><tr></tr><TR><td>last</td></TR></table><p><table><tr><td>1</td><td>2</td></tr><tr><td>cut")
+    (row,) = _pages(spark, [(1, page)]).select(html.nested_tables(F.col("body")).alias("t")).collect()
+    assert row.t == [[["a", "b"], ["x in y", "next"], [], ["last"]], [["1", "2"]]]
+
+
+def test_elements_at_any_depth_with_all_children(spark):
+    from pricelake.functions import html
+
+    deep = "<div class='m'>" + "<div>" * 200 + "core" + "</div>" * 200 + "<p>one</p><br><div>a<div>b</div>c</div><script>if (1 < 2) '</div>'</script></div>"
+    m = html.elements(F.col("body"), "div", "m")
+    found = (_pages(spark, [(1, deep), (2, None), (3, "</div><div class=m>")]).select("payload_id", F.explode(m).alias("m"))
+             .select("payload_id", F.transform(html.child_elements(F.col("m")), html.markup_text).alias("c")).collect())
+    assert [(r.payload_id, r.c) for r in found] == [(1, ["core", "one", "", "abc", "if (1 '"])]
