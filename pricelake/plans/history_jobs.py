@@ -265,12 +265,14 @@ def replace_history_snapshot(spark: SparkSession, data_dir: str,
                              store: str | None = None) -> DataFrame:
     """Full-refresh sources: the newest batch of each replaces everything stored for it.
 
-    ``store`` holds one version per run; the newest batch of every listed
-    source becomes the current version as a whole.
+    ``store`` is a Parquet table partitioned by source.  Only the partitions of
+    the listed sources are overwritten and returned; the others stay as they are.
     """
-    table = VersionedTable(store or job_dir(spark, "snapshots", data_dir), HISTORY_SCHEMA)
-    table.replace(spark, history.newest_batch_rows(_quotes(spark, data_dir), sources), "source")
-    return table.read(spark).select(*KEY, "value", "batch_id", "row_pos")
+    store = store or f"{job_dir(spark, 'snapshots', data_dir)}/histories"
+    newest = history.newest_batch_rows(_quotes(spark, data_dir), sources)
+    newest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(store)
+    stored = spark.read.schema(newest.schema).parquet(store).where(F.col("source").isin(*sources))
+    return stored.select(*KEY, "value", "batch_id", "row_pos")
 
 
 REPLACE_HISTORY_SNAPSHOT_SQL = """

@@ -73,3 +73,24 @@ def test_mirror_lag_on_small_rows(spark):
         ("ag", "am"): (d(2024, 3, 5), d(2024, 3, 5), None, 0),
         ("pt", "am"): (None, d(2024, 3, 1), None, None),
     }
+
+
+def test_a_snapshot_leaves_other_sources_alone(spark, tmp_path):
+    from pricelake.plans import history_jobs
+
+    d, t, store = dt.date, dt.datetime, str(tmp_path / "store")
+    schema = "source string, series_id string, field string, obs_date date, value double, unit string, batch_id long, row_pos long, fetched_at timestamp"
+
+    def land(rows):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(str(tmp_path / "data" / "quotes.parquet"))
+
+    metals = [("bank_metals", "au", "sell", d(2024, 5, k), 60.0 + k, "RUB", k, 0, t(2024, 5, k, 9)) for k in (2, 3)]
+    grid = [("fix_grid", "ag", "am", d(2024, 5, 2), None, "USD", 7, k, t(2024, 5, 2, 9)) for k in (0, 1)]
+    land(metals + grid)
+    snapshot = lambda *sources: sorted((r.source, r.batch_id, r.row_pos, r.value) for r in history_jobs.replace_history_snapshot(
+        spark, str(tmp_path / "data"), sources, store).collect())
+    assert snapshot("bank_metals") == [("bank_metals", 3, 0, 63.0)]
+    assert snapshot("fix_grid") == [("fix_grid", 7, 0, None), ("fix_grid", 7, 1, None)]
+    assert {r.source for r in spark.read.parquet(store).collect()} == {"bank_metals", "fix_grid"}
+    land(metals[:1] + [("bank_metals", "pt", "sell", d(2024, 5, 9), 30.0, "RUB", 9, 0, t(2024, 5, 9, 9))])
+    assert snapshot("bank_metals", "fix_grid") == [("bank_metals", 9, 0, 30.0), ("fix_grid", 7, 0, None), ("fix_grid", 7, 1, None)]
