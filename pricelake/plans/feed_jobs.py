@@ -90,8 +90,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 def normalised_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every stored payload of every feed normalised into one observation table, with its feed.
 
-    The same run writes the rejects (see :func:`payload_quarantine`), which
-    also list every payload of a feed whose parser failed.
+    The same run writes the rejects (see :func:`payload_quarantine`).
     """
     from pricelake.session import run_dir
     from pricelake.sources import quarantine

@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pricelake.operators import history
 from pricelake.plans import feed_jobs, history_jobs
+from pricelake.sources import feeds
 from pricelake.streaming import payload_history
 from pricelake.tables import FEED_PAYLOADS
 
@@ -85,3 +88,20 @@ def test_payload_stream_keeps_histories(spark, tmp_path):
     # A new checkpoint reads everything again into the same histories.
     assert run("second") == final
     assert payload_history.rejects_table(store).read(spark).count() == 1
+
+
+def test_a_passing_error_stops_the_stream_and_loses_nothing(spark, tmp_path, monkeypatch):
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    codes = spark.createDataFrame([], "code string, domain string, name string")
+    run = lambda: payload_history.payload_refresh_stream(spark, landing, codes, store, str(tmp_path / "checkpoint"))
+    _land(spark, landing, [(1, "fix_json", "fix_gold", 2, 10, '[{"d": "2024-03-01", "v": [5.0]}]'), (2, "fix_grid", None, 4, 20, "error page")])
+
+    def full_disk(_):
+        raise OSError("no space left, made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setitem(feeds.PARSERS, "fix_json", full_disk)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert [(r.source, r.value) for r in run().collect()] == [("fix_json", 5.0)]
+    assert [(r.payload_id, r.reason) for r in payload_history.rejects_table(store).read(spark).collect()] == [(2, "no_rows")]

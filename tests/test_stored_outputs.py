@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+import pytest
+
 from pricelake.operators import history
 from pricelake.plans import feed_jobs, history_jobs
 from pricelake.sources import feeds, payloads, quarantine
@@ -97,17 +99,19 @@ def test_json_check(spark):
     assert [r[0] for r in table.select(payloads.json_ok(table.body)).collect()] == [True] * len(good) + [False] * len(bad)
 
 
-def test_a_broken_parser_is_reported_and_stops_nothing(spark, tmp_path, monkeypatch):
+def test_a_failing_feed_is_raised_after_the_others_are_stored(spark, tmp_path, monkeypatch):
     def broken(_):
         raise ValueError("made up for the test")
 
     monkeypatch.setitem(feeds.PARSERS, "fix_json", broken)
     body = '[{"d": "2024-01-02", "v": [1.5]}]'
-    pages = _pages(spark, [("fix_json", "gold", "application/json", body), ("spot_chart", "cu", "application/json", "{")])
+    pages = _pages(spark, [("fix_json", "gold", "application/json", body), ("spot_chart", "cu", "application/json", "{"),
+                           ("fix_grid", None, "text/html", "error page")])
     codes = spark.createDataFrame([], "code string, domain string, name string")
-    paths = quarantine.normalise(spark, pages, codes, str(tmp_path / "out"))
-    assert {(r.feed, r.reason) for r in quarantine.read_rejects(spark, paths["rejects"]).collect()} == {
-        ("fix_json", "parser_failed"), ("spot_chart", "malformed")}
+    with pytest.raises(quarantine.FeedsFailed, match="fix_json"):
+        quarantine.normalise(spark, pages, codes, str(tmp_path / "out"))
+    assert {(r.feed, r.reason) for r in quarantine.read_rejects(spark, str(tmp_path / "out/rejects")).collect()} == {
+        ("spot_chart", "malformed"), ("fix_grid", "no_rows")}
 
 
 def test_stored_exports_keep_their_rows(spark, sf001):
