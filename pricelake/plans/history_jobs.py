@@ -16,7 +16,7 @@ from pricelake.session import job_dir, run_dir
 from pricelake.sources import quarantine, sinks
 from pricelake.streaming import payload_history
 from pricelake.streaming.payload_history import MIRROR_PAIRS
-from pricelake.streaming.versioned import VersionedTable
+from pricelake.streaming.stored_table import StoredTable
 from pricelake.tables import read_table
 
 KEY = list(history.KEY)
@@ -209,13 +209,12 @@ def refresh_histories(spark: SparkSession, quotes: DataFrame, store: str,
                       rules=history.DEFAULT_RULES) -> tuple[DataFrame, list[str]]:
     """Apply each source's revision rule and store one history per source.
 
-    The merge is computed and written once, as a new version of the store.  A
-    source whose surviving rows equal what is stored keeps its files; one that
-    has vanished from ``quotes`` leaves the store.  The returned frame reads
-    this version, also after later runs.
+    Only sources whose surviving rows differ from what is stored are written;
+    one that has vanished from ``quotes`` leaves the store.  Returns the stored
+    histories and the sources that changed.
     """
     survivors = history.apply_revision_rules(quotes, rules)
-    table = VersionedTable(store, HISTORY_SCHEMA)
+    table = StoredTable(store, HISTORY_SCHEMA)
     changed = table.replace(spark, survivors, "source")
     return table.read(spark), changed
 

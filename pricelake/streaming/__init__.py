@@ -2,8 +2,7 @@
 
 Every job reads a landing folder with the file source (whose offset log fixes
 the files of each micro-batch, so a replayed batch sees the same rows) and
-applies each micro-batch in ``foreachBatch`` to a table that is versioned by
-micro-batch id.  A manifest names the current version; a batch whose id is
-not newer than the manifest's is skipped, so a replay changes nothing and a
+folds each micro-batch into a stored table in ``foreachBatch``.  Folding the
+same rows in again changes nothing, so a replayed batch does no harm, and a
 restart from the checkpoint resumes without loss or duplication.
 """

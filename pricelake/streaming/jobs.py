@@ -10,7 +10,7 @@ from pricelake.functions import dates
 from pricelake.operators import history
 from pricelake.operators.fx import clean_currency
 from pricelake.sources import quarantine
-from pricelake.streaming.versioned import VersionedTable, current_query
+from pricelake.streaming.stored_table import StoredTable, current_query
 from pricelake.tables import FEED_PAYLOADS, FX_RATES, QUOTES, SPOT_TICKS, OBSERVATIONS
 
 
@@ -32,8 +32,8 @@ def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str
 HISTORY = history.EMPTY_HISTORY
 
 
-def history_table(store: str) -> VersionedTable:
-    return VersionedTable(store, HISTORY)
+def history_table(store: str) -> StoredTable:
+    return StoredTable(store, HISTORY)
 
 
 def refresh_handler(store: str, rules=history.DEFAULT_RULES):
@@ -52,8 +52,6 @@ def refresh_handler(store: str, rules=history.DEFAULT_RULES):
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        if table.applied(spark, epoch):
-            return
         batch = batch.select(*cols).persist()
         try:
             parts = sorted(r[0] for r in batch.select(part.alias("p")).distinct().collect())
@@ -61,7 +59,7 @@ def refresh_handler(store: str, rules=history.DEFAULT_RULES):
                 return
             current = table.read(spark, parts)
             merged = history.apply_revision_rules(current.unionByName(batch), rules)
-            table.commit(spark, epoch, merged.select(*cols), parts, part_col=part)
+            table.update(spark, epoch, merged, part)
         finally:
             batch.unpersist()
 
@@ -89,7 +87,7 @@ def with_month(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(MONTH, T.StringType())])
 
 
-def upsert_handler(table: VersionedTable, keys: list[str], date_col: str):
+def upsert_handler(table: StoredTable, keys: list[str], date_col: str):
     """foreachBatch function: replace the rows of the updated keys, month by month.
 
     The table is partitioned by the month of ``date_col``; a micro-batch reads
@@ -101,8 +99,6 @@ def upsert_handler(table: VersionedTable, keys: list[str], date_col: str):
 
     def handle(updates: DataFrame, epoch: int) -> None:
         spark = updates.sparkSession
-        if table.applied(spark, epoch):
-            return
         updates = updates.withColumn(MONTH, month_of(date_col)).select(*cols).persist()
         try:
             months = sorted(r[0] for r in updates.select(MONTH).distinct().collect())
@@ -110,9 +106,7 @@ def upsert_handler(table: VersionedTable, keys: list[str], date_col: str):
                 return
             current = table.read(spark, months)
             kept = current.join(updates.select(*keys), keys, "left_anti")
-            # one task and one file per month: a month holds one row per key and day
-            merged = kept.unionByName(updates).repartition(MONTH)
-            table.commit(spark, epoch, merged, months, part_col=MONTH)
+            table.update(spark, epoch, kept.unionByName(updates), MONTH)
         finally:
             updates.unpersist()
 
@@ -157,7 +151,7 @@ def daily_closes(ticks: DataFrame) -> DataFrame:
         F.max_by("px", order).alias("close"), F.max("px").alias("high"), F.min("px").alias("low"), F.count("*").alias("n_ticks"))
 
 
-def tick_handler(ticks: VersionedTable, daily: VersionedTable, tz: str = "Asia/Shanghai"):
+def tick_handler(ticks: StoredTable, daily: StoredTable, tz: str = "Asia/Shanghai"):
     """foreachBatch function: add new ticks to their months and recompute the days of these months.
 
     A tick counts however late it arrives, so what has been seen is kept as a
@@ -167,15 +161,13 @@ def tick_handler(ticks: VersionedTable, daily: VersionedTable, tz: str = "Asia/S
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        if daily.applied(spark, epoch):
-            return
         new = readable_ticks(batch, tz).withColumn(MONTH, month_of("trading_day")).select(*DISTINCT_TICKS.fieldNames()).persist()
         try:
             months = sorted(r[0] for r in new.select(MONTH).distinct().collect())
             if not months:
                 return
-            ticks.commit(spark, epoch, distinct_ticks(ticks.read(spark, months).unionByName(new)), months, MONTH)
-            daily.commit(spark, epoch, daily_closes(ticks.read(spark, months)).repartition(MONTH), months, MONTH)
+            ticks.update(spark, epoch, distinct_ticks(ticks.read(spark, months).unionByName(new)), MONTH)
+            daily.update(spark, epoch, daily_closes(ticks.read(spark, months)), MONTH)
         finally:
             new.unpersist()
 
@@ -185,7 +177,7 @@ def tick_handler(ticks: VersionedTable, daily: VersionedTable, tz: str = "Asia/S
 def spot_daily_close_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
                             files_per_batch: int = 1) -> DataFrame:
     """Daily close, high, low and tick count per series from the tick stream; returns the table."""
-    ticks, daily = VersionedTable(f"{store}/ticks", DISTINCT_TICKS), VersionedTable(f"{store}/days", with_month(DAILY_CLOSE))
+    ticks, daily = StoredTable(f"{store}/ticks", DISTINCT_TICKS), StoredTable(f"{store}/days", with_month(DAILY_CLOSE))
     run_available(landing_stream(spark, landing, SPOT_TICKS, files_per_batch), tick_handler(ticks, daily), checkpoint)
     return daily.read(spark).select(*DAILY_CLOSE.fieldNames())
 
@@ -214,8 +206,8 @@ def current_rate_updates(rates: DataFrame) -> DataFrame:
     return picked.select(*RATE_KEYS, "_r.lot_size", "_r.rate")
 
 
-def current_rates_table(store: str) -> VersionedTable:
-    return VersionedTable(store, CURRENT_RATES_STORE)
+def current_rates_table(store: str) -> StoredTable:
+    return StoredTable(store, CURRENT_RATES_STORE)
 
 
 def fx_rates_stream_upsert(spark: SparkSession, landing: str, store: str, checkpoint: str,

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pricelake.operators import history
 from pricelake.sources import quarantine, sinks
 from pricelake.streaming import jobs
-from pricelake.streaming.versioned import VersionedTable
+from pricelake.streaming.stored_table import StoredTable
 from pricelake.tables import FEED_PAYLOADS
 
 MIRROR_PAIRS = (("exchange_summary", "cash_settlement"), ("fix_grid", "fix_json"))
@@ -56,19 +56,19 @@ def landed_rows(observations: DataFrame, rejects: DataFrame, payloads: DataFrame
         "fetched_at", "batch_id", F.col("row_pos").cast("long").alias("row_pos"))
 
 
-def own_table(store: str) -> VersionedTable:
+def own_table(store: str) -> StoredTable:
     return jobs.history_table(f"{store}/own")
 
 
-def copies_table(store: str) -> VersionedTable:
-    return VersionedTable(f"{store}/copies", PUBLISHED)
+def copies_table(store: str) -> StoredTable:
+    return StoredTable(f"{store}/copies", PUBLISHED)
 
 
-def rejects_table(store: str) -> VersionedTable:
-    return VersionedTable(f"{store}/rejects", REJECTS)
+def rejects_table(store: str) -> StoredTable:
+    return StoredTable(f"{store}/rejects", REJECTS)
 
 
-def store_copies(own: DataFrame, table: VersionedTable, pairs: Sequence[tuple[str, str]] = MIRROR_PAIRS) -> None:
+def store_copies(own: DataFrame, table: StoredTable, pairs: Sequence[tuple[str, str]] = MIRROR_PAIRS) -> None:
     """Make the mirror copies that the feeds' own rows call for now the stored ones."""
     copies = history.reconcile_latest(own, list(pairs)).select(
         F.col("target_source").alias("source"), "series_id", "field", "obs_date", "value", F.col("origin_source").alias("origin"))
@@ -96,14 +96,13 @@ def payload_handler(store: str, code_map: DataFrame, rules: Mapping[str, str] =
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        if not own.applied(spark, epoch):
-            folder = f"{store}/intake/{uuid.uuid4().hex}"
-            found = quarantine.normalise(spark, batch, code_map, folder)
-            rejects = quarantine.read_rejects(spark, found["rejects"])
-            add_rejects(rejects, epoch)
-            payloads = spark.read.schema(FEED_PAYLOADS).parquet(found["payloads"])
-            fold(landed_rows(quarantine.read_observations(spark, found["observations"]), rejects, payloads, rules), epoch)
-            sinks.remove(spark, folder)
+        folder = f"{store}/intake/{uuid.uuid4().hex}"
+        found = quarantine.normalise(spark, batch, code_map, folder)
+        rejects = quarantine.read_rejects(spark, found["rejects"])
+        add_rejects(rejects, epoch)
+        payloads = spark.read.schema(FEED_PAYLOADS).parquet(found["payloads"])
+        fold(landed_rows(quarantine.read_observations(spark, found["observations"]), rejects, payloads, rules), epoch)
+        sinks.remove(spark, folder)
         store_copies(own.read(spark), copies, pairs)
 
     return handle

@@ -1,8 +1,11 @@
-"""History storage and mirror checks on small hand-made rows: parts rewritten, manifests, lag."""
+"""History storage and mirror checks on small hand-made rows: parts rewritten, interrupted writes, lag."""
 
 import datetime as dt
+import shutil
 
-from pricelake.streaming import jobs
+import pytest
+
+from pricelake.streaming import jobs, stored_table
 
 COLS = "source string, series_id string, field string, obs_date date, value double, unit string, " \
        "fetched_at timestamp, batch_id long, row_pos long"
@@ -12,6 +15,14 @@ def _rows(spark, rows):
     return spark.createDataFrame(rows, COLS)
 
 
+def _files(spark, table):
+    """Names of the files of each part."""
+    files = {}
+    for r in spark.read.parquet(table.root).select("_part", "_metadata.file_name").distinct().collect():
+        files.setdefault(r[0], set()).add(r[1])
+    return files
+
+
 def test_late_row_rewrites_its_year_only(spark, tmp_path):
     d, t = dt.date, dt.datetime
     handle = jobs.refresh_handler(str(tmp_path / "history"))
@@ -23,32 +34,43 @@ def test_late_row_rewrites_its_year_only(spark, tmp_path):
         ("exchange_summary", "cu", "cash", d(2023, 5, 2), 9.0, "USD", t(2024, 5, 3), 3, 1),
     ])
     handle(first, 0)
-    before = table.manifest(spark)["parts"]
+    before = _files(spark, table)
     assert sorted(before) == ["exchange_summary", "fix_grid/2023", "fix_grid/2024"]
     # a revision of a 2023 fix arrives late, in a batch of its own
     late = _rows(spark, [("fix_grid", "g", "am", d(2023, 5, 2), 10.5, "USD", t(2025, 1, 9), 4, 0)])
     handle(late, 1)
-    after = table.manifest(spark)["parts"]
+    after = _files(spark, table)
     assert {k for k in after if after[k] != before[k]} == {"fix_grid/2023"}
     got = {(r.source, r.obs_date.year): r.value for r in table.read(spark).collect() if r.source == "fix_grid"}
     assert got == {("fix_grid", 2023): 10.5, ("fix_grid", 2024): 11.0}
     # first of each value ignores the date, so the whole source is one part
     assert table.read(spark, ["exchange_summary"]).count() == 1
+    rows = sorted(table.read(spark).collect(), key=str)
     handle(late, 1)
-    assert table.manifest(spark)["parts"] == after
-
+    assert sorted(table.read(spark).collect(), key=str) == rows
 
-def test_interrupted_manifest_write_leaves_the_last_version(spark, tmp_path):
-    from pricelake.sources import sinks
 
-    root = str(tmp_path / "table")
-    sinks.write_manifest(spark, root, {"epoch": 0, "parts": {"a": "v0"}})
-    sinks.write_manifest(spark, root, {"epoch": 1, "parts": {"a": "v1"}})
-    # a writer that died before its rename leaves only a temporary file behind
-    (tmp_path / "table" / sinks.MANIFESTS / "00000000000000000002.json.dead.tmp").write_text("{")
-    assert sinks.read_manifest(spark, root) == {"epoch": 1, "parts": {"a": "v1"}}
-    sinks.write_manifest(spark, root, {"epoch": 2, "parts": {"a": "v2"}})
-    assert sinks.read_manifest(spark, root)["epoch"] == 2
+def test_an_interrupted_overwrite_is_finished_by_the_replay(spark, tmp_path, monkeypatch):
+    d, t = dt.date, dt.datetime
+    monkeypatch.setattr(stored_table, "current_query", lambda _: "query")
+    table = jobs.history_table(str(tmp_path / "history"))
+    handle = jobs.refresh_handler(table.root)
+    row = lambda day, value, batch: ("fix_grid", "g", "am", d(2024, 5, day), value, "USD", t(2024, 6, batch), batch, 0)
+    handle(_rows(spark, [row(2, 10.0, 1)]), 0)
+
+    def cut_short(self, _):
+        # What a driver leaves that dies between removing the old files and moving the new ones in.
+        for part in (tmp_path / "history").glob("_part=*"):
+            shutil.rmtree(part)
+        raise OSError("made up for the test")
+
+    late = _rows(spark, [row(3, 11.0, 2)])
+    with monkeypatch.context() as patched:
+        patched.setattr(stored_table.StoredTable, "_overwrite", cut_short)
+        with pytest.raises(OSError):
+            handle(late, 1)
+    handle(late, 1)
+    assert sorted((r.obs_date.day, r.value) for r in table.read(spark).collect()) == [(2, 10.0), (3, 11.0)]
 
 
 def test_mirror_lag_on_small_rows(spark):

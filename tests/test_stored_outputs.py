@@ -1,4 +1,4 @@
-"""Stored histories and exports over hand-made rows: versions, vanished sources, restarts."""
+"""Stored histories and exports over hand-made rows: vanished sources, restarts."""
 
 import datetime as dt
 import math
@@ -37,7 +37,7 @@ def test_refresh_stores_what_survives_and_drops_vanished_sources(spark, tmp_path
     assert history_jobs.refresh_histories(spark, _quotes(spark, ROWS), store)[1] == []
     second, changed = history_jobs.refresh_histories(spark, _quotes(spark, ROWS[1:]), store)
     assert changed == ["fix_grid"] and {r.source for r in second.collect()} == {"fix_json", "index_history"}
-    assert first.count() == 4          # the frame of an earlier run stays readable
+    assert history_jobs.refresh_histories(spark, _quotes(spark, ROWS), store)[1] == ["fix_grid"]
 
 
 def test_a_new_checkpoint_loses_and_doubles_nothing(spark, tmp_path):
@@ -54,7 +54,7 @@ def test_storage_stays_bounded_over_many_micro_batches(spark, tmp_path):
     handle = jobs.refresh_handler(str(tmp_path / "h"))
     for k in range(8):
         handle(_quotes(spark, [("fix_grid", "au", "am", D(2024, 1, 2), float(k), k, 0, T(2024, 1, 3 + k))]), k)
-    assert len(list((tmp_path / "h").glob("v*/_part=*"))) <= 2
+    assert len(list((tmp_path / "h").glob("**/*.parquet"))) == 1 and not list((tmp_path / "h.staged").glob("*"))
     assert [r.value for r in jobs.history_table(str(tmp_path / "h")).read(spark).collect()] == [7.0]
 
 
