@@ -9,7 +9,6 @@ threshold from the same rows marks predictions that are too unsure.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,6 @@ UNKNOWN = "und"
 PRECISION = 0.99     # of accepted predictions, on the rows kept back
 
 _NOT_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def subwords(text: bytes) -> np.ndarray:
@@ -40,7 +38,7 @@ def subwords(text: bytes) -> np.ndarray:
 
 
 def has_letter(text: bytes) -> bool:
-    return bool(text) and _LETTER.search(text.decode("utf-8", "replace")) is not None
+    return any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
 class LanguageModel:

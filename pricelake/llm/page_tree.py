@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
 # Elements whose content is never text of the page.
-_SILENT = "script|style|template|noscript|iframe|svg|select|textarea|title|object|math|canvas|audio|video"
+_SILENT = "template|noscript|iframe|svg|select|textarea|title|object|canvas|audio|video"
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<silent>{_SILENT})\b.*?(?:</(?P=silent)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    rf"|<(?P<code>script|style)(?=[\s/>]).*?(?:</(?P=code)\s*>|\Z)"
+    # One that closes itself has no content; one that is never closed is passed over like any other tag.
+    rf"|<(?P<silent>{_SILENT})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|>.*?</(?P=silent)\s*>)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{_ATTRIBUTES})>"
     r"|</?[a-z][^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none", re.I)
@@ -31,6 +35,11 @@ FURNITURE_NAMES = frozenset("""ad ads advert adverts advertisement advertising s
 cookies consent gdpr notice notices alert sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead
 comment comments disqus replies related recommended share sharing social newsletter subscribe signup login popup modal overlay
 widget pagination pager toolbar""".split())
+# Words that may stand beside those in a name. With any other word ("share-price") the name says something else.
+PLAIN_NAMES = frozenset("""js site page main top bottom left right upper lower first last primary secondary global local mobile desktop
+box bar block blocks row col column columns wrap wrapper container inner outer area section region zone slot unit item items list group
+link links icon icons button buttons form text title image content body post posts article articles story stories entry entries user
+users policy has with is no fixed sticky""".split())
 # Furniture that never wraps the page's content.
 NO_WRAPPERS = frozenset("nav footer header aside menu dialog button".split())
 # Opening one of these ends an open element of the second list.
@@ -56,12 +65,19 @@ class _Element:
 def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
     names = " ".join(filter(None, (part for found in _NAMES.findall(attributes) for part in found))).lower() if attributes else ""
     words = _WORDS.findall(names)
+    # The header of an article is its title.
+    known = FURNITURE_NAMES - {"header"} if parent.main else FURNITURE_NAMES
     named = (tag in FURNITURE or (tag == "header" and not parent.main)
-             or (tag not in ("html", "body") and any(w in FURNITURE_NAMES for w in words)))
+             or (tag not in ("html", "body") and not known.isdisjoint(words) and any(_is_furniture(n, known) for n in names.split())))
     label = ".".join([tag, *words])
     return _Element(tag, label, parent, named, bool(attributes and _HIDDEN.search(attributes)), parent.main or tag in MAIN or "main" in words)
 
 
+def _is_furniture(name: str, known: frozenset[str]) -> bool:
+    words = set(_WORDS.findall(name))
+    return not known.isdisjoint(words) and words <= known | PLAIN_NAMES
+
+
 def _inherit(elements: list[_Element]) -> None:
     for e in elements:
         e.furniture = e.named or e.hidden or (e.parent is not None and e.parent.furniture)
@@ -98,13 +114,18 @@ def read_page(html: str) -> tuple[str, list[Block]]:
     equal outlines (paragraphs, list items) count as one element.
     """
     root = _Element("", "", None, False, False, False)
-    stack, elements, pieces, found = [root], [root], [], []
+    stack, elements, pieces, found = [("", root)], [root], [], []
+    opened: Counter[str] = Counter()
+
+    def pop(depth: int) -> None:
+        opened.subtract(tag for tag, _ in stack[depth:])
+        del stack[depth:]
 
     def flush() -> None:
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                found.append((stack[-1], text))
+                found.append((stack[-1][1], text))
             pieces.clear()
 
     at, in_head = 0, False
@@ -122,22 +143,22 @@ def read_page(html: str) -> tuple[str, list[Block]]:
         elif tag in BLOCKS:
             flush()
             if token["close"]:
-                for k in range(len(stack) - 1, 0, -1):
-                    if stack[k].tag == tag:
-                        del stack[k:]
-                        break
+                if opened[tag]:
+                    pop(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
                 continue
-            if stack[-1].tag == "p":
-                stack.pop()
-            ends = ENDS.get(tag, ())
-            if stack[-1].tag in ends:
-                stack.pop()
-            element = _opened(tag, token["attributes"], stack[-1])
+            if stack[-1][0] == "p":
+                pop(-1)
+            if stack[-1][0] in ENDS.get(tag, ()):
+                pop(-1)
+            around = stack[-1][1]
+            parent = stack[MAX_DEPTH - 2][1] if len(stack) >= MAX_DEPTH else around
+            element = _opened(tag, token["attributes"], parent)
+            if around is not parent:
+                element.named, element.hidden = element.named or around.named, element.hidden or around.hidden
             if tag not in VOID:
-                if len(stack) == MAX_DEPTH:
-                    stack.pop()
-                stack[-1].children.append(element)
-                stack.append(element)
+                parent.children.append(element)
+                stack.append((tag, element))
+                opened[tag] += 1
                 elements.append(element)
     if at < len(html) and not in_head:
         pieces.append(html[at:])

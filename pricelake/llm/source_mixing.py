@@ -99,6 +99,8 @@ def mix(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str =
 def mixed_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", source_col: str = "source",
                     weights: tuple[int, ...] = WEIGHTS, max_repeat: int = MAX_REPEAT) -> DataFrame:
     """The mix itself: each document as many times as it was drawn, columns untouched; sizes are words."""
-    drawn = mix(docs, word_count(F.col(text_col)), id_col, source_col, weights, max_repeat)
-    names = [c for c in docs.columns if c in drawn.columns]
-    return drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*names)
+    # The documents travel whole, so none of their columns can clash with those of the mix.
+    packed = docs.select(F.struct("*").alias("_doc"), F.col(id_col).alias("_id"), F.col(source_col).alias("_from"),
+                         word_count(F.col(text_col)).alias("_words"))
+    drawn = mix(packed, F.col("_words"), "_id", "_from", weights, max_repeat)
+    return drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("_doc.*")

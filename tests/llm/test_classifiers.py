@@ -71,3 +71,8 @@ def test_votes_match_a_plain_neighbour_search():
         near = sorted(((float(q @ v), y) for v, y in zip(voters.latent, labels)), reverse=True)[:quality_classifier.NEIGHBOURS]
         weights = [max(0.0, s) ** quality_classifier.SHARPNESS for s, _ in near]
         assert score == pytest.approx(sum(w * y for w, (_, y) in zip(weights, near)) / sum(weights), abs=1e-3)
+
+
+def test_numerals_are_not_letters():
+    assert not any(language_id.has_letter(t.encode()) for t in ("", "½ ² ①", "12 _ -"))
+    assert language_id.has_letter("1 ª".encode()) and language_id.has_letter("中".encode())

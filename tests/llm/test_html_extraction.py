@@ -1,9 +1,11 @@
 """Main text of made-up pages."""
 
+import random
+
 import pytest
 
 from pricelake.llm import html_extraction as h
-from pricelake.llm.page_tree import align, read_page
+from pricelake.llm.page_tree import _parse, align, read_page
 
 
 def text(html):
@@ -71,3 +73,42 @@ def test_text_shared_by_a_hosts_pages_is_template(spark):
     assert found[200] == "No host\ny\nFollow the river home"
     assert found[201] == found[202] == found[None] == ""
     assert h.extract_main_text(pages.limit(0)).count() == 0
+
+
+def article(*parts):
+    return "<body><article>" + "".join(parts) + "</article></body>"
+
+
+@pytest.mark.parametrize("html, wanted", [
+    (article("<p>One <svg/> two</p><p>three</p>"), "One two\nthree"),
+    (article("<p>One <svg-icon></svg-icon> two</p><video-player src='x'></video-player><p>three</p>"), "One two\nthree"),
+    (article("<p>One</p><video><source src='x'>", "<p>two</p>"), "One\ntwo"),
+    (article("<p>One</p><svg><text>no</text></svg><script>no</script><p>two</p>"), "One\ntwo"),
+    (article("<div>" * 70 + "deep" + "</div>" * 70, "<p>after</p>"), "deep\nafter"),
+    (article("<div class='entry-header'><h1>Title</h1></div><p>Body</p>"), "Title\nBody"),
+    (article("<p>Body</p><section id='related-work'><p>Earlier studies</p></section><p class='share-price'>Shares rose</p>"),
+     "Body\nEarlier studies\nShares rose"),
+    (article("<p>Let <math><mi>x</mi></math> be one</p>"), "Let x be one"),
+    (article("<p>Body</p><div class='share-buttons'>Send</div><div class='related-posts'>More</div><ul class='comment-list'><li>First!</li></ul>"),
+     "Body"),
+])
+def test_nothing_of_the_article_is_lost(html, wanted):
+    assert text(html) == wanted
+
+
+def plain_match(a, b):
+    """Size of the largest match of two trees, by trying to leave out or pair the last children."""
+    if a[0] != b[0]:
+        return 0
+    best = lambda x, y: 0 if not x or not y else max(best(x[:-1], y), best(x, y[:-1]), best(x[:-1], y[:-1]) + plain_match(x[-1], y[-1]))
+    return 1 + best(a[2], b[2])
+
+
+def test_alignment_matches_as_much_as_a_plain_search():
+    rng = random.Random(1)
+    tree = lambda depth: f"{rng.choice('ab')}({''.join(tree(depth - 1) for _ in range(rng.randint(0, 3) if depth else 0))})"
+    for _ in range(200):
+        one, other = f"r({tree(2)}{tree(2)})", f"r({tree(2)}{tree(2)})"
+        found = align(one, other)
+        assert len(found) == plain_match(_parse(one), _parse(other)) or one == other
+        assert len(set(found.values())) == len(found)

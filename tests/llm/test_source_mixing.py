@@ -52,3 +52,10 @@ def test_mix_meets_targets_and_is_repeatable(spark):
     mixed = m.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in first)
     assert m.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_mixed_documents_keep_columns_named_like_those_of_the_mix(spark):
+    rows = [(k, "ab"[k % 2], "word " * (k % 7), 777, 9, "x") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, Size int, copies int, target string")
+    mixed = m.mixed_documents(docs)
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) <= set(rows)
