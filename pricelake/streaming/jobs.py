@@ -14,10 +14,19 @@ from pricelake.streaming.stored_table import StoredTable, current_query
 from pricelake.tables import FEED_PAYLOADS, FX_RATES, QUOTES, SPOT_TICKS, OBSERVATIONS
 
 
-def landing_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream of the Parquet files of a landing folder, oldest first, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(landing))
+BYTES_PER_BATCH = 1 << 30
+
+
+def landing_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the Parquet files of a landing folder, oldest first.
+
+    A micro-batch takes up to ``BYTES_PER_BATCH`` of files.  Each one plans
+    its jobs and rewrites stored parts anew, so a backlog of many small files
+    should not become as many micro-batches.  ``files_per_batch`` limits the
+    number of files instead.
+    """
+    limit = ("maxBytesPerTrigger", BYTES_PER_BATCH) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).option("latestFirst", "false").parquet(landing)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -67,7 +76,7 @@ def refresh_handler(store: str, rules=history.DEFAULT_RULES):
 
 
 def refresh_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """Apply all newly landed quote files to the stored history; returns the history."""
     run_available(landing_stream(spark, landing, QUOTES, files_per_batch), refresh_handler(store), checkpoint)
     return history_table(store).read(spark)
@@ -175,7 +184,7 @@ def tick_handler(ticks: StoredTable, daily: StoredTable, tz: str = "Asia/Shangha
 
 
 def spot_daily_close_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Daily close, high, low and tick count per series from the tick stream; returns the table."""
     ticks, daily = StoredTable(f"{store}/ticks", DISTINCT_TICKS), StoredTable(f"{store}/days", with_month(DAILY_CLOSE))
     run_available(landing_stream(spark, landing, SPOT_TICKS, files_per_batch), tick_handler(ticks, daily), checkpoint)
@@ -211,7 +220,7 @@ def current_rates_table(store: str) -> StoredTable:
 
 
 def fx_rates_stream_upsert(spark: SparkSession, landing: str, store: str, checkpoint: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Current table of official rates kept from the rate stream; returns the table."""
     table = current_rates_table(store)
     updates = current_rate_updates(landing_stream(spark, landing, FX_RATES, files_per_batch))
@@ -252,7 +261,7 @@ def ingest_handler(out_dir: str, code_map: DataFrame):
 
 
 def payload_stream_ingest(spark: SparkSession, landing: str, code_map: DataFrame, out_dir: str,
-                          checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                          checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Normalise newly landed payloads exactly once; returns all observations so far."""
     run_available(landing_stream(spark, landing, FEED_PAYLOADS, files_per_batch),
                   ingest_handler(out_dir, code_map), checkpoint)

@@ -109,7 +109,7 @@ def payload_handler(store: str, code_map: DataFrame, rules: Mapping[str, str] =
 
 
 def payload_refresh_stream(spark: SparkSession, landing: str, code_map: DataFrame, store: str, checkpoint: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Fold all newly landed payload files into the stored histories; returns these with their mirror copies.
 
     Each file must hold whole landing batches.

@@ -66,7 +66,7 @@ def test_payload_stream_keeps_histories(spark, tmp_path):
     codes = spark.createDataFrame([], "code string, domain string, name string")
 
     def run(checkpoint):
-        out = payload_history.payload_refresh_stream(spark, landing, codes, store, str(tmp_path / checkpoint))
+        out = payload_history.payload_refresh_stream(spark, landing, codes, store, str(tmp_path / checkpoint), files_per_batch=1)
         return sorted((r.source, r.series_id, r.obs_date.day, r.value, r.origin) for r in out.where("value is not null").collect())
 
     fix = lambda day, value: f'[{{"d": "2024-03-0{day}", "v": [{value}]}}]'
@@ -93,7 +93,7 @@ def test_payload_stream_keeps_histories(spark, tmp_path):
 def test_a_passing_error_stops_the_stream_and_loses_nothing(spark, tmp_path, monkeypatch):
     landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
     codes = spark.createDataFrame([], "code string, domain string, name string")
-    run = lambda: payload_history.payload_refresh_stream(spark, landing, codes, store, str(tmp_path / "checkpoint"))
+    run = lambda: payload_history.payload_refresh_stream(spark, landing, codes, store, str(tmp_path / "checkpoint"), files_per_batch=1)
     _land(spark, landing, [(1, "fix_json", "fix_gold", 2, 10, '[{"d": "2024-03-01", "v": [5.0]}]'), (2, "fix_grid", None, 4, 20, "error page")])
 
     def full_disk(_):

@@ -43,13 +43,21 @@ def test_refresh_stores_what_survives_and_drops_vanished_sources(spark, tmp_path
 def test_a_new_checkpoint_loses_and_doubles_nothing(spark, tmp_path):
     landing, store = str(tmp_path / "in"), str(tmp_path / "h")
     _quotes(spark, ROWS[:1]).write.parquet(f"{landing}/a")
-    jobs.refresh_stream(spark, f"{landing}/*", store, str(tmp_path / "c1"))
+    jobs.refresh_stream(spark, f"{landing}/*", store, str(tmp_path / "c1"), files_per_batch=1)
     _quotes(spark, ROWS[1:]).write.parquet(f"{landing}/b")
     out = jobs.refresh_stream(spark, f"{landing}/*", store, str(tmp_path / "c2"), files_per_batch=100)
     want = history.apply_revision_rules(_quotes(spark, ROWS))
     assert sorted(r.source for r in out.collect()) == sorted(r.source for r in want.collect())
 
 
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, tmp_path):
+    for k, row in enumerate(ROWS):
+        _quotes(spark, [row]).coalesce(1).write.parquet(str(tmp_path / f"in/{k}"))
+    out = jobs.refresh_stream(spark, str(tmp_path / "in/*"), str(tmp_path / "h"), str(tmp_path / "c"))
+    assert out.count() == history.apply_revision_rules(_quotes(spark, ROWS)).count()
+    assert [f.name for f in (tmp_path / "c/commits").glob("[0-9]*")] == ["0"]
+
+
 def test_storage_stays_bounded_over_many_micro_batches(spark, tmp_path):
     handle = jobs.refresh_handler(str(tmp_path / "h"))
     for k in range(8):
@@ -134,7 +142,7 @@ def test_daily_closes_take_late_and_repeated_ticks(spark, tmp_path):
                            .coalesce(1).write.mode("append").parquet(str(tmp_path / "landing")))
 
     def run(checkpoint):
-        out = jobs.spot_daily_close_stream(spark, str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / checkpoint))
+        out = jobs.spot_daily_close_stream(spark, str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / checkpoint), files_per_batch=1)
         return sorted((r.trading_day.day, r.close, r.high, r.low, r.n_ticks) for r in out.collect())
 
     land((1, ms(4, 2), "70,100"), (2, ms(4, 5), "70 200"), (3, ms(4, 6), "-"))
