@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,9 +31,9 @@ def landing_stream(spark: SparkSession, landing: str, schema: T.StructType, file
     return spark.readStream.schema(schema).option(*limit).option("latestFirst", "false").parquet(landing)
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything landed so far, micro-batch by micro-batch, then stop."""
-    q = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(handler).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -96,9 +98,12 @@ def with_month(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(MONTH, T.StringType())])
 
 
-def upsert_handler(table: StoredTable, keys: list[str], date_col: str):
+def upsert_handler(table: StoredTable, keys: list[str], date_col: str, choose: Callable[[DataFrame], DataFrame] | None = None):
     """foreachBatch function: replace the rows of the updated keys, month by month.
 
+    With ``choose``, which picks one row per key, stored and new rows compete
+    instead, so a late row need not win.
+
     The table is partitioned by the month of ``date_col``; a micro-batch reads
     and rewrites only the months its updates fall in, so its cost follows the
     late data it carries, not the size of the table.  Only the list of those
@@ -114,8 +119,11 @@ def upsert_handler(table: StoredTable, keys: list[str], date_col: str):
             if not months:
                 return
             current = table.read(spark, months)
-            kept = current.join(updates.select(*keys), keys, "left_anti")
-            table.update(spark, epoch, kept.unionByName(updates), MONTH)
+            if choose:
+                merged = choose(current.unionByName(updates)).withColumn(MONTH, month_of(date_col))
+            else:
+                merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+            table.update(spark, epoch, merged, MONTH)
         finally:
             updates.unpersist()
 
@@ -198,12 +206,12 @@ CURRENT_RATES = T.StructType([
     T.StructField("rate_date", T.DateType()), T.StructField("lot_size", T.IntegerType()),
     T.StructField("rate", T.DoubleType()),
 ])
-CURRENT_RATES_STORE = with_month(CURRENT_RATES)
+CURRENT_RATES_STORE = with_month(T.StructType([*CURRENT_RATES.fields, FX_RATES["fetched_at"], FX_RATES["batch_id"]]))
 RATE_KEYS = ["bank_code", "currency", "rate_date"]
 
 
 def current_rate_updates(rates: DataFrame) -> DataFrame:
-    """Streaming aggregate: per (bank, currency, day) the row of the newest fetch.
+    """Per (bank, currency, day) the row of the newest fetch.
 
     Ties inside one fetch prefer a present rate, then the larger rate and lot
     size, so the result does not depend on how rows are split into batches.
@@ -211,8 +219,8 @@ def current_rate_updates(rates: DataFrame) -> DataFrame:
     r = rates.withColumn("currency", clean_currency("currency"))
     order = F.struct("fetched_at", "batch_id", F.col("rate").isNotNull().alias("has_rate"), "rate",
                      F.col("lot_size").isNotNull().alias("has_lot"), "lot_size")
-    picked = r.groupBy(*RATE_KEYS).agg(F.max_by(F.struct("lot_size", "rate"), order).alias("_r"))
-    return picked.select(*RATE_KEYS, "_r.lot_size", "_r.rate")
+    picked = r.groupBy(*RATE_KEYS).agg(F.max_by(F.struct("lot_size", "rate", "fetched_at", "batch_id"), order).alias("_r"))
+    return picked.select(*RATE_KEYS, "_r.*")
 
 
 def current_rates_table(store: str) -> StoredTable:
@@ -221,10 +229,14 @@ def current_rates_table(store: str) -> StoredTable:
 
 def fx_rates_stream_upsert(spark: SparkSession, landing: str, store: str, checkpoint: str,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Current table of official rates kept from the rate stream; returns the table."""
+    """Current table of official rates kept from the rate stream; returns the table.
+
+    The table keeps when each rate was fetched, so late rows are judged
+    against it and no stream state is needed.
+    """
     table = current_rates_table(store)
-    updates = current_rate_updates(landing_stream(spark, landing, FX_RATES, files_per_batch))
-    run_available(updates, upsert_handler(table, RATE_KEYS, "rate_date"), checkpoint, "update")
+    rates = landing_stream(spark, landing, FX_RATES, files_per_batch).withColumn("currency", clean_currency("currency"))
+    run_available(rates, upsert_handler(table, RATE_KEYS, "rate_date", current_rate_updates), checkpoint)
     return table.read(spark).select(*CURRENT_RATES.fieldNames())
 
 

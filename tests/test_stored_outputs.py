@@ -9,7 +9,7 @@ from pricelake.operators import history
 from pricelake.plans import feed_jobs, history_jobs
 from pricelake.sources import feeds, payloads, quarantine
 from pricelake.streaming import jobs
-from pricelake.tables import FEED_PAYLOADS, QUOTES, SPOT_TICKS
+from pricelake.tables import FEED_PAYLOADS, FX_RATES, QUOTES, SPOT_TICKS
 
 D, T = dt.date, dt.datetime
 
@@ -58,6 +58,14 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark, tmp_path):
     assert [f.name for f in (tmp_path / "c/commits").glob("[0-9]*")] == ["0"]
 
 
+def test_an_old_rate_that_lands_late_does_not_replace_a_newer_one(spark, tmp_path):
+    for k, (rate, day) in enumerate([(2.0, 5), (1.0, 3), (3.0, 6)]):
+        row = ("bank", "RUB", D(2024, 1, 2), " usd", 1, rate, k, T(2024, 1, day))
+        spark.createDataFrame([row], FX_RATES).write.parquet(str(tmp_path / f"in/{k}"))
+        out = jobs.fx_rates_stream_upsert(spark, str(tmp_path / f"in/{k}"), str(tmp_path / "rates"), str(tmp_path / f"c{k}"))
+        assert [(r.currency, r.rate) for r in out.collect()] == [("USD", max(rate, 2.0))]
+
+
 def test_storage_stays_bounded_over_many_micro_batches(spark, tmp_path):
     handle = jobs.refresh_handler(str(tmp_path / "h"))
     for k in range(8):
