@@ -1,40 +1,64 @@
-"""ARIMA(1,1,1) by exact maximum likelihood, as column expressions over one array per series."""
+"""ARIMA(1,1,1) by exact maximum likelihood, over one array per series."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
-from pricelake.operators.fitting import differences, let, lowest, series_arrays
+from pricelake.operators.fitting import differences, series_arrays
 from pricelake.operators.settle import SERIES_KEYS
 
 Z95 = 1.959964
 EDGE = 0.9995   # largest size of phi and theta
+TOGETHER = 64
 
 
-def _filtered(w: Column, theta: Column) -> Column:
-    """Sums over u, the changes freed of their moving average, that hold the likelihood of every phi.
+def lowest(cost: Callable[[np.ndarray], dict[str, np.ndarray]], shape: tuple[int, ...], points: int, rounds: int) -> dict[str, np.ndarray]:
+    """What ``cost`` gives at the number between -EDGE and EDGE with the smallest ``cost``, for each place of ``shape``.
 
-    With u[t] = w[t] - theta * u[t-1], the errors that follow from a zero start
-    are u[t] - phi * u[t-1].  The unknown start adds a multiple of b[t] =
-    (-theta) ** (t - 1) to them.
+    ``cost`` takes numbers ``at`` along a last axis.  A grid of ``points``
+    numbers is searched first; each round then looks at four numbers around
+    the best one, a third as far apart.
     """
-    zero = F.lit(0.0)
-    start = F.struct(zero.alias("u"), zero.alias("before"), F.lit(1.0).alias("b"), zero.alias("uu"), zero.alias("uv"),
-                     zero.alias("vv"), zero.alias("ub"), zero.alias("vb"), zero.alias("bb"))
+    def best(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        least = found["cost"].min(axis=-1, keepdims=True)
+        at = np.where(found["cost"] == least, found["at"], np.inf).argmin(axis=-1)[..., None]
+        return {name: np.take_along_axis(v, at, -1) for name, v in found.items()}
 
-    def step(s: Column, value: Column) -> Column:
-        return let(value - theta * s["u"], lambda u: F.struct(
-            u.alias("u"), s["u"].alias("before"), (s["b"] * -theta).alias("b"), (s["uu"] + u * u).alias("uu"),
-            (s["uv"] + u * s["u"]).alias("uv"), (s["vv"] + s["u"] * s["u"]).alias("vv"), (s["ub"] + u * s["b"]).alias("ub"),
-            (s["vb"] + s["u"] * s["b"]).alias("vb"), (s["bb"] + s["b"] * s["b"]).alias("bb")))
+    step = 2 * EDGE / (points - 1)
+    found = best(cost(np.broadcast_to(-EDGE + np.arange(points) * step, (*shape, points))))
+    for k in range(rounds):
+        near = cost(np.clip(found["at"] + np.array([-2.0, -1.0, 1.0, 2.0]) * (step / 3 ** (k + 1)), -EDGE, EDGE))
+        found = best({name: np.concatenate([v, near[name]], axis=-1) for name, v in found.items()})
+    return {name: v[..., 0] for name, v in found.items()}
 
-    return F.aggregate(w, start, step)
 
+def _filtered(w: np.ndarray, sizes: np.ndarray, theta: np.ndarray) -> dict[str, np.ndarray]:
+    """Sums over u, the changes freed of their moving average, that hold the likelihood of every phi.
 
-def _likelihood(s: Column, n: Column, theta: Column, phi: Column) -> Column:
+    With u[t] = w[t] - theta * u[t-1], the errors that follow from a zero start
+    are u[t] - phi * u[t-1].  The unknown start adds a multiple of b[t] =
+    (-theta) ** (t - 1) to them.  Longer series come first in ``w``, so those
+    that still have a change at t are its first rows.
+    """
+    u, before, uu, uv, vv, ub, vb, bb = np.zeros((8, *theta.shape))
+    b = np.ones(theta.shape)
+    for t, left in enumerate(np.searchsorted(-sizes, -np.arange(w.shape[1]))):
+        old, start = u[:left].copy(), b[:left]
+        new = w[:left, t, None] - theta[:left] * old
+        for total, a, c in ((uu, new, new), (uv, new, old), (vv, old, old), (ub, new, start), (vb, old, start), (bb, start, start)):
+            total[:left] += a * c
+        u[:left], before[:left] = new, old
+        b[:left] *= -theta[:left]
+    return {"u": u, "before": before, "b": b, "uu": uu, "uv": uv, "vv": vv, "ub": ub, "vb": vb, "bb": bb}
+
+
+def _likelihood(s: dict[str, np.ndarray], n: np.ndarray, theta: np.ndarray, phi: np.ndarray) -> dict[str, np.ndarray]:
     """Minus twice the log likelihood without constants (``cost``), for the best error variance (``variance``).
 
     ``start`` is the expected part of the first change that the unseen past explains.
@@ -42,23 +66,47 @@ def _likelihood(s: Column, n: Column, theta: Column, phi: Column) -> Column:
     spread = (phi + theta) * (phi + theta) / (1 - phi * phi)   # variance of the start in units of the error's
     crossed = s["ub"] - phi * s["vb"]
     seen = s["bb"] * spread + 1
-    squares = s["uu"] - 2 * phi * s["uv"] + phi * phi * s["vv"] - crossed * crossed * spread / seen
-    return F.struct(F.coalesce(n * F.log(squares / n) + F.log(seen), F.lit(float("inf"))).alias("cost"), phi.alias("at"),
-                    (squares / n).alias("variance"), (crossed * spread / seen).alias("start"))
+    variance = (s["uu"] - 2 * phi * s["uv"] + phi * phi * s["vv"] - crossed * crossed * spread / seen) / n
+    cost = np.where(variance > 0, n * np.log(variance) + np.log(seen), np.inf)
+    return {"cost": np.where(np.isnan(cost), np.inf, cost), "at": phi, "variance": variance, "start": crossed * spread / seen}
 
 
-def fit(w: Column) -> Column:
-    """The best theta (``at``) with its phi, error variance and last expected error."""
-    n = F.size(w)
+def _fits(series: list[np.ndarray]) -> dict[str, np.ndarray]:
+    """Fits of several series, the longest first."""
+    sizes = np.array([len(x) for x in series])
+    w = np.zeros((len(series), sizes[0]))
+    for row, x in zip(w, series):
+        row[:len(x)] = x
 
-    def best_phi(theta: Column) -> Column:
-        return let(_filtered(w, theta), lambda s: let(
-            lowest(lambda phi: _likelihood(s, n, theta, phi), -EDGE, EDGE, 21, 7),
-            lambda f: F.struct(f["cost"].alias("cost"), theta.alias("at"), f["at"].alias("phi"), f["variance"].alias("variance"),
-                               (s["u"] - f["at"] * s["before"] + s["b"] / theta * f["start"]).alias("error"))))
+    def best_phi(theta: np.ndarray) -> dict[str, np.ndarray]:
+        s = _filtered(w, sizes, theta)
+        sums = {name: v[..., None] for name, v in s.items()}
+        f = lowest(lambda phi: _likelihood(sums, sizes[:, None, None], theta[..., None], phi), theta.shape, 21, 7)
+        return {"cost": f["cost"], "at": theta, "phi": f["at"], "variance": f["variance"],
+                "error": s["u"] - f["at"] * s["before"] + s["b"] / theta * f["start"]}
 
     # An even number of points keeps theta away from zero, which the last term divides by.
-    return lowest(best_phi, -EDGE, EDGE, 20, 7)
+    with np.errstate(all="ignore"):
+        return lowest(best_phi, (len(series),), 20, 7)
+
+
+def fit(w: Column) -> Column:
+    """The best theta (``at``) with its phi, error variance and last expected error; nulls where ``w`` is null.
+
+    Series are fitted ``TOGETHER`` at a time, since numpy steps through many as fast as through one.
+    """
+    @pandas_udf("cost double, at double, phi double, variance double, error double")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = pd.DataFrame(np.nan, index=range(len(batch)), columns=["cost", "at", "phi", "variance", "error"])
+            order = sorted((k for k, x in enumerate(batch) if x is not None and len(x)), key=lambda k: -len(batch.iloc[k]))
+            for first in range(0, len(order), TOGETHER):
+                some = order[first:first + TOGETHER]
+                found = _fits([batch.iloc[k] for k in some])
+                out.iloc[some] = np.column_stack([found[c] for c in out.columns])
+            yield out
+
+    return run(w)
 
 
 def arima_forecast(df: DataFrame, horizon: int = 3, min_values: int = 20, keys: Sequence[str] = SERIES_KEYS,
@@ -71,7 +119,7 @@ def arima_forecast(df: DataFrame, horizon: int = 3, min_values: int = 20, keys:
     """
     series = series_arrays(df, keys, date, value).withColumn("_w", differences(F.col("x")))
     usable = (F.size("x") >= min_values) & F.exists("_w", lambda w: w != 0)
-    fitted = series.withColumn("_f", F.when(usable, fit(F.col("_w"))))
+    fitted = series.withColumn("_f", fit(F.when(usable, F.col("_w"))))
     phi, theta, last = F.col("_f.phi"), F.col("_f.at"), F.element_at("x", -1)
     first = phi * F.element_at("_w", -1) + theta * F.col("_f.error")
 

@@ -212,3 +212,12 @@ def test_summaries(spark, named):
     for key in ("flat", "short"):
         for model in ("arima", "seasonal"):
             assert [(r.term, r.estimate, r.aic, r.status) for r in rows[key, model].values()] == [(None, None, None, "failed")]
+
+
+def test_arima_fits_do_not_depend_on_the_series_fitted_beside_them():
+    draw = np.random.default_rng(5)
+    series = [draw.normal(size=n) for n in (60, 41, 41, 19)]
+    together = arima._fits(series)
+    for k, w in enumerate(series):
+        alone = arima._fits([w])
+        assert {name: v[k] for name, v in together.items()} == pytest.approx({name: v[0] for name, v in alone.items()})
