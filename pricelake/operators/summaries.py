@@ -44,7 +44,7 @@ def model_summary(df: DataFrame, min_arima: int = 20, min_seasonal: int = 30, ke
     """
     rows = series_arrays(df, keys, date, value).withColumn("_w", differences(F.col("x")))
     rows = rows.withColumn("_changed", F.exists("_w", lambda w: w != 0)).withColumn("_s", differences(F.col("_w"), 5))
-    rows = rows.withColumn("_f", F.when((F.size("x") >= min_arima) & F.col("_changed"), arima.fit(F.col("_w"))))
+    rows = rows.withColumn("_f", arima.fit(F.when((F.size("x") >= min_arima) & F.col("_changed"), F.col("_w"))))
     rows = rows.withColumn("_m", F.when((F.size("x") >= min_seasonal) & F.col("_changed"), _seasonal_products(F.col("_s"))))
     n, days = F.size("_w"), F.size("_s") - 10
     left = F.col("_m")[2][2]
