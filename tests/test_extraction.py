@@ -138,3 +138,9 @@ def test_elements_at_any_depth_with_all_children(spark):
     found = (_pages(spark, [(1, deep), (2, None), (3, "</div><div class=m>")]).select("payload_id", F.explode(m).alias("m"))
              .select("payload_id", F.transform(html.child_elements(F.col("m")), html.markup_text).alias("c")).collect())
     assert [(r.payload_id, r.c) for r in found] == [(1, ["core", "one", "", "abc", "if (1 '"])]
+
+
+def test_every_page_of_a_long_list_keeps_its_own_tables(spark):
+    pages = [(k, f"<table><tr><td>{k}</td></tr></table>") for k in range(2 * html.PAGES_AT_ONCE + 3)]
+    rows = _pages(spark, pages).coalesce(1).select("payload_id", html.nested_tables(F.col("body")).alias("t")).collect()
+    assert {r.payload_id: r.t for r in rows} == {k: [[[str(k)]]] for k, _ in pages}
