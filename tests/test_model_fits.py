@@ -5,8 +5,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pricelake.operators import arima, orders, summaries, volatility
+from pricelake.operators import arima, fitting, orders, summaries, volatility
 from pricelake.operators import stationarity as st
 
 
@@ -221,3 +222,22 @@ def test_arima_fits_do_not_depend_on_the_series_fitted_beside_them():
     for k, w in enumerate(series):
         alone = arima._fits([w])
         assert {name: v[k] for name, v in together.items()} == pytest.approx({name: v[0] for name, v in alone.items()})
+
+
+def test_lag_products_align_series_at_their_ends(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0, 4.0, 7.0], [3.0, 5.0, 6.0]), (2, None, [3.0, 5.0, 6.0])],
+                                 "id int, x array<double>, y array<double>")
+    products = fitting.lag_products(F.size("x") - 2, (F.col("x"), F.array(F.lit(2), F.lit(0))), (F.col("y"), F.array(F.lit(1))))
+    found = {r.id: r.m for r in rows.withColumn("m", products).withColumn("m", F.transform("m", lambda row: row)).collect()}
+    terms = [(1.0, 2.0), (4.0, 7.0), (3.0, 5.0)]
+    assert found == {1: [[sum(p * q for p, q in zip(a, b)) for b in terms] for a in terms], 2: None}
+
+
+def test_variances_of_series_fitted_together_do_not_depend_on_each_other(spark):
+    rows = [(k, [((7 * t * t + k) % 11) / 10 + 0.1 for t in range(60 + 25 * k)], 53 + 25 * k) for k in range(4)]
+    together = spark.createDataFrame(rows, "id int, x array<double>, n int").coalesce(1)
+    fitted = lambda df: {r.id: r.v for r in df.select("id", volatility.variances_ahead(F.col("x"), F.col("n"), 7, 50).alias("v")).collect()}
+    found = fitted(together)
+    assert {len(v) for v in found.values()} == {7}
+    for k in found:
+        assert fitted(together.where(F.col("id") == k))[k] == pytest.approx(found[k], rel=1e-9)
