@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators import arima
-from pricelake.operators.fitting import cross_products, differences, let, normal_cdf, series_arrays, sweep
+from pricelake.operators.fitting import differences, lag_products, let, normal_cdf, series_arrays, sweep
 from pricelake.operators.settle import SERIES_KEYS
 
 
@@ -26,13 +26,6 @@ def _arima_terms(fit: Column, n: Column) -> Column:
     return F.array(_term("phi", phi, error(other)), _term("theta", theta, error(own)))
 
 
-def _seasonal_products(w: Column) -> Column:
-    """Least squares of w[t] on w[t-5] and w[t-10]."""
-    days = F.size(w) - 10
-    columns = F.array(F.slice(w, 6, days), F.slice(w, 1, days), F.slice(w, 11, days))
-    return F.aggregate(F.array(F.lit(0), F.lit(1)), cross_products(columns), lambda m, k: sweep(m, k))
-
-
 def model_summary(df: DataFrame, min_arima: int = 20, min_seasonal: int = 30, keys: Sequence[str] = SERIES_KEYS,
                   date: str = "obs_date", value: str = "value") -> DataFrame:
     """Summary of the ARIMA(1,1,1) fit (``arima``) and the seasonal regression (``seasonal``) of every series.
@@ -45,8 +38,11 @@ def model_summary(df: DataFrame, min_arima: int = 20, min_seasonal: int = 30, ke
     rows = series_arrays(df, keys, date, value).withColumn("_w", differences(F.col("x")))
     rows = rows.withColumn("_changed", F.exists("_w", lambda w: w != 0)).withColumn("_s", differences(F.col("_w"), 5))
     rows = rows.withColumn("_f", arima.fit(F.when((F.size("x") >= min_arima) & F.col("_changed"), F.col("_w"))))
-    rows = rows.withColumn("_m", F.when((F.size("x") >= min_seasonal) & F.col("_changed"), _seasonal_products(F.col("_s"))))
+    # Least squares of each change on those 5 and 10 places before.
+    rows = rows.withColumn("_s", F.when((F.size("x") >= min_seasonal) & F.col("_changed"), F.col("_s")))
     n, days = F.size("_w"), F.size("_s") - 10
+    rows = rows.withColumn("_m", lag_products(days, (F.col("_s"), F.array(F.lit(5), F.lit(10), F.lit(0)))))
+    rows = rows.withColumn("_m", F.aggregate(F.array(F.lit(0), F.lit(1)), F.col("_m"), lambda m, k: sweep(m, k)))
     left = F.col("_m")[2][2]
     error = lambda k: F.sqrt(-F.col("_m")[k][k] * left / (days - 2))
     model = lambda name, terms, cost, size: F.struct(F.lit(name).alias("model"), terms.alias("terms"), cost.alias("cost"), size.alias("n_obs"))
