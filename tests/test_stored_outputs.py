@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import threading
 
 import pytest
 
@@ -159,3 +160,16 @@ def test_daily_closes_take_late_and_repeated_ticks(spark, tmp_path):
     land((4, ms(4, 5), "70200"), (5, ms(4, 1), "69000.5"), (6, ms(4, 17), "71000"))
     final = [(4, 70200.0, 70200.0, 69000.5, 3), (5, 71000.0, 71000.0, 71000.0, 1)]
     assert run("first") == final and run("second") == final
+
+
+def test_feeds_are_read_at_once(spark, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    for feed in ("fix_json", "spot_chart"):
+        monkeypatch.setitem(feeds.PARSERS, feed, lambda p, parse=feeds.PARSERS[feed]: (both.wait(), parse(p))[1])
+    pages = _pages(spark, [("fix_json", "gold", "application/json", '[{"d": "2024-01-02", "v": [5.5]}]'),
+                           ("spot_chart", "cu", "application/json", "{"), ("unheard_of", "x", "text/html", "error page")])
+    # Each parser also judges the payloads without a hint, so both meet twice.
+    found = quarantine.normalise(spark, pages, spark.createDataFrame([], "code string, domain string, name string"), str(tmp_path / "out"))
+    assert [(r.feed, r.value) for r in quarantine.read_observations(spark, found["observations"]).collect()] == [("fix_json", 5.5)]
+    assert sorted((r.feed, r.reason) for r in quarantine.read_rejects(spark, found["rejects"]).collect()) == [
+        ("spot_chart", "malformed"), ("unheard_of", "no_rows")]
