@@ -55,7 +55,9 @@ def refresh_handler(store: str, rules=history.DEFAULT_RULES):
     whatever the split of rows into micro-batches.  The history is stored in
     parts (a year of a source under a date-keyed rule, else the whole source)
     and only the parts the micro-batch touches are read and rewritten; only
-    the list of those parts reaches the driver.
+    the list of those parts reaches the driver.  The micro-batch is read again
+    rather than cached: its files are small beside its rows in memory, which
+    the merge needs for sorting.
     """
     table = history_table(store)
     part = history.history_part(rules)
@@ -63,16 +65,13 @@ def refresh_handler(store: str, rules=history.DEFAULT_RULES):
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch = batch.select(*cols).persist()
-        try:
-            parts = sorted(r[0] for r in batch.select(part.alias("p")).distinct().collect())
-            if not parts:
-                return
-            current = table.read(spark, parts)
-            merged = history.apply_revision_rules(current.unionByName(batch), rules)
-            table.update(spark, epoch, merged, part)
-        finally:
-            batch.unpersist()
+        batch = batch.select(*cols)
+        parts = sorted(r[0] for r in batch.select(part.alias("p")).distinct().collect())
+        if not parts:
+            return
+        current = table.read(spark, parts)
+        merged = history.apply_revision_rules(current.unionByName(batch), rules)
+        table.update(spark, epoch, merged, part)
 
     return handle
 
