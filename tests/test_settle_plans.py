@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from pricelake.operators import history
+from pricelake.operators import diagnostics, history, settle
 from pricelake.tables import QUOTES
 
 
@@ -23,6 +23,14 @@ def below_exchange(df):
     return parts[1]
 
 
+def test_series_are_dealt_once_and_sorted_afterwards(quotes):
+    settled = settle.settle(quotes)
+    for df in (settled, settle.latest_rows(quotes), diagnostics.acf(settled), diagnostics.decompose(settled)):
+        plan = below_exchange(df)
+        assert "Sort" not in plan and "Aggregate" not in plan
+    assert {(r.obs_date.day, r.value) for r in settled.collect()} == {(d, d + 2.0) for d in range(1, 21)}
+
+
 def test_revision_rules_sort_after_the_exchange(quotes):
     kept = history.apply_revision_rules(quotes, {"feed": history.NEWEST_LAST})
     plan = below_exchange(kept)
