@@ -62,10 +62,12 @@ class StoredTable:
     def replace(self, spark: SparkSession, df: DataFrame, part: str | Column) -> list[str]:
         """Make ``df``, which must not read this table, all its rows; returns the parts that changed, vanished ones included.
 
-        Parts are compared by the count and the sum of row hashes first, so
-        only changed ones are written.
+        The rows are written beside the table once.  Parts are then compared by
+        the count and the sum of row hashes, so only changed ones are overwritten.
         """
-        rows = self._with_part(df, part)
+        staged = f"{self.root}.staged/{uuid.uuid4().hex}"
+        self._with_part(df, part).write.parquet(staged)
+        rows = spark.read.schema(self._stored).parquet(staged)
         marks = lambda table: {r[0]: tuple(r[1:]) for r in table.groupBy(PART).agg(
             F.count("*"), F.sum(F.xxhash64(*self.schema.fieldNames()).cast("decimal(38,0)"))).collect()}
         old, new = marks(self._all(spark)), marks(rows)
@@ -76,4 +78,5 @@ class StoredTable:
         for folder in {r[0] for r in self._all(spark).where(F.col(PART).isin(gone)).select("_metadata.file_path").distinct().collect()} if gone else ():
             # A part without rows is an empty file in its folder.
             spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(folder.rsplit("/", 1)[0])
+        sinks.remove(spark, staged)
         return sorted([*changed, *gone])

@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.operators import diagnostics, history, settle
+from pricelake.streaming.stored_table import StoredTable
 from pricelake.tables import QUOTES
 
 
@@ -36,3 +38,17 @@ def test_revision_rules_sort_after_the_exchange(quotes):
     plan = below_exchange(kept)
     assert "Sort" not in plan and "Aggregate" not in plan
     assert {r.batch_id for r in kept.collect()} == {2} and kept.count() == 40
+
+
+def test_replacing_a_table_computes_its_rows_once(spark, quotes, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    table = StoredTable(str(tmp_path / "t"), QUOTES)
+    assert table.replace(spark, quotes.mapInArrow(count, QUOTES), F.col("source")) == ["feed"]
+    assert seen.value == table.read(spark).count() == 80
+    assert not list((tmp_path / "t.staged").iterdir())
