@@ -16,7 +16,7 @@ PREFERRED_SOURCE = "cash_settlement"
 
 def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = read_table(spark, data_dir, "quotes").where(F.col("field").isin(list(FIELDS)))
-    return align.prefer_source(settle(quotes), PREFERRED_SOURCE)
+    return align.prefer_source(settle(quotes, deal_by=("series_id", "obs_date")), PREFERRED_SOURCE)
 
 
 def align_outer(spark: SparkSession, data_dir: str) -> DataFrame:

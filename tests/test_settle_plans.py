@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.operators import diagnostics, history, settle
+from pricelake.operators import align, diagnostics, history, settle
 from pricelake.streaming.stored_table import StoredTable
 from pricelake.tables import QUOTES
 
@@ -33,6 +33,13 @@ def test_series_are_dealt_once_and_sorted_afterwards(quotes):
     assert {(r.obs_date.day, r.value) for r in settled.collect()} == {(d, d + 2.0) for d in range(1, 21)}
 
 
+def test_fields_are_aligned_with_one_exchange(quotes):
+    settled = settle.settle(quotes, deal_by=("series_id", "obs_date"))
+    wide = align.align(align.prefer_source(settled, "feed"), ("cash", "stock"), "inner")
+    assert "Aggregate" not in below_exchange(wide)
+    assert wide.count() == 20
+
+
 def test_revision_rules_sort_after_the_exchange(quotes):
     kept = history.apply_revision_rules(quotes, {"feed": history.NEWEST_LAST})
     plan = below_exchange(kept)
