@@ -1,11 +1,13 @@
 """Settling and history merges sort shuffle partitions, not whole scan tasks, and deal their rows once."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricelake.operators import align, diagnostics, history, settle
+from pricelake.plans import model_jobs
 from pricelake.streaming.stored_table import StoredTable
 from pricelake.tables import QUOTES
 
@@ -33,6 +35,25 @@ def test_series_are_dealt_once_and_sorted_afterwards(quotes):
     assert {(r.obs_date.day, r.value) for r in settled.collect()} == {(d, d + 2.0) for d in range(1, 21)}
 
 
+@pytest.fixture
+def stored(spark, quotes, tmp_path, monkeypatch):
+    """A folder with the quotes in a file that counts as a table of many partitions."""
+    quotes.coalesce(1).write.parquet(str(tmp_path / "quotes.parquet"))
+    size = next((tmp_path / "quotes.parquet").glob("*.parquet")).stat().st_size
+    monkeypatch.setattr(settle, "BYTES_PER_PARTITION", size // 50)
+    return str(tmp_path)
+
+
+def dealt_into(df):
+    """Number of partitions of the plan's only exchange."""
+    return int(re.search(r"hashpartitioning\(.*?, (\d+)\)", below_exchange(df)).group(1))
+
+
+def test_partitions_follow_the_size_of_the_table(spark, stored):
+    assert dealt_into(model_jobs.acf(spark, stored)) >= 50
+    assert model_jobs.acf(spark, stored).count() == 22
+
+
 def test_fields_are_aligned_with_one_exchange(quotes):
     settled = settle.settle(quotes, deal_by=("series_id", "obs_date"))
     wide = align.align(align.prefer_source(settled, "feed"), ("cash", "stock"), "inner")
