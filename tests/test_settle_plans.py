@@ -54,6 +54,11 @@ def test_partitions_follow_the_size_of_the_table(spark, stored):
     assert model_jobs.acf(spark, stored).count() == 22
 
 
+def test_partial_autocorrelations_are_dealt_by_size_too(spark, stored):
+    assert dealt_into(model_jobs.pacf(spark, stored)) >= 50
+    assert model_jobs.pacf(spark, stored).count() == 22
+
+
 def test_fields_are_aligned_with_one_exchange(quotes):
     settled = settle.settle(quotes, deal_by=("series_id", "obs_date"))
     wide = align.align(align.prefer_source(settled, "feed"), ("cash", "stock"), "inner")
