@@ -58,24 +58,29 @@ def moving_average_forecast(df: DataFrame, window: int = 3, horizon: int = 3,
                       (F.col("_m") + F.col("step") * (F.col("_m") - F.col("_m1"))).alias("forecast"))
 
 
-def holdout_forecasts(df: DataFrame, holdout: int, window: int = 3, keys: Sequence[str] = SERIES_KEYS,
+def holdout_forecasts(df: DataFrame, holdout: int | Sequence[int], window: int = 3, keys: Sequence[str] = SERIES_KEYS,
                       date: str = "obs_date", value: str = "value") -> DataFrame:
     """Test rows (the last ``holdout`` values) with the moving-average forecast beside the actual.
 
     The model sees only the training part: ``m`` is the mean of the last
     ``window`` training values and ``m1`` the same one row earlier.  Series
-    with fewer than ``holdout + window + 1`` values are absent.
+    with fewer than ``holdout + window + 1`` values are absent.  Several
+    lengths share one pass over the series and are told apart by a column
+    ``holdout``; only the last rows of a series are repeated for them.
     """
+    several = not isinstance(holdout, int)
+    lengths = list(holdout) if several else [holdout]
     x = positioned(df, keys, date).withColumn("_m", trailing_mean(value, window, keys, date))
-    whole = _whole(keys, date)
-    cut = F.col("n") - holdout
+    x = x.where(F.col("pos") >= F.col("n") - max(lengths) - 1)
+    x = x.withColumn("holdout", F.explode(F.array(*[F.lit(n) for n in lengths])))
+    whole = Window.partitionBy(*keys, "holdout")
+    cut = F.col("n") - F.col("holdout")
     x = (x.withColumn("_mT", F.max(F.when(F.col("pos") == cut, F.col("_m"))).over(whole))
           .withColumn("_mT1", F.max(F.when(F.col("pos") == cut - 1, F.col("_m"))).over(whole)))
-    test = x.where((F.col("pos") > cut) & (F.col("n") >= holdout + window + 1))
+    test = x.where((F.col("pos") > cut) & (F.col("n") >= F.col("holdout") + window + 1))
     step = (F.col("pos") - cut).cast("int")
-    return test.select(*keys, date, step.alias("step"), F.col(value).alias("actual"),
-                       (F.col("_mT") + step * (F.col("_mT") - F.col("_mT1"))).alias("forecast"),
-                       (F.col("n") - holdout).cast("long").alias("n_train"))
+    return test.select(*keys, *["holdout"] * several, date, step.alias("step"), F.col(value).alias("actual"),
+                       (F.col("_mT") + step * (F.col("_mT") - F.col("_mT1"))).alias("forecast"), cut.cast("long").alias("n_train"))
 
 
 def rmse(side_by_side: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

@@ -59,6 +59,15 @@ def test_partial_autocorrelations_are_dealt_by_size_too(spark, stored):
     assert model_jobs.pacf(spark, stored).count() == 22
 
 
+def test_all_holdouts_share_one_pass(spark, stored):
+    scored = model_jobs.forecast_rmse(spark, stored)
+    assert dealt_into(scored) >= 50
+    side = diagnostics.holdout_forecasts(settle.settle(spark.read.parquet(f"{stored}/quotes.parquet")), 7)
+    alone = {(r.field, 7): r.rmse for r in diagnostics.rmse(side).collect()}
+    assert len(alone) == 2 and {(r.field, r.holdout): r.rmse for r in scored.where("holdout = 7").collect()} == alone
+    assert scored.count() == 4
+
+
 def test_fields_are_aligned_with_one_exchange(quotes):
     settled = settle.settle(quotes, deal_by=("series_id", "obs_date"))
     wide = align.align(align.prefer_source(settled, "feed"), ("cash", "stock"), "inner")
