@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.operators import align, diagnostics, history, settle
-from pricelake.plans import model_jobs
+from pricelake.plans import align_jobs, model_jobs
 from pricelake.streaming.stored_table import StoredTable
 from pricelake.tables import QUOTES
 
@@ -75,6 +75,11 @@ def test_fields_are_aligned_with_one_exchange(quotes):
     assert wide.count() == 20
 
 
+def test_partitions_of_left_aligned_fields_follow_the_size(spark, stored):
+    assert dealt_into(align_jobs.align_left(spark, stored)) >= 50
+    assert align_jobs.align_left(spark, stored).count() == 20
+
+
 def test_revision_rules_sort_after_the_exchange(quotes):
     kept = history.apply_revision_rules(quotes, {"feed": history.NEWEST_LAST})
     plan = below_exchange(kept)
