@@ -80,6 +80,11 @@ def test_partitions_of_left_aligned_fields_follow_the_size(spark, stored):
     assert align_jobs.align_left(spark, stored).count() == 20
 
 
+def test_partitions_of_outer_aligned_fields_follow_the_size(spark, stored):
+    assert dealt_into(align_jobs.align_outer(spark, stored)) >= 50
+    assert align_jobs.align_outer(spark, stored).count() == 20
+
+
 def test_revision_rules_sort_after_the_exchange(quotes):
     kept = history.apply_revision_rules(quotes, {"feed": history.NEWEST_LAST})
     plan = below_exchange(kept)
